@@ -10,6 +10,11 @@ from pyspark.sql.types import DataType, DateType, TimestampNTZType, TimestampTyp
 # an optional fraction (or a bare fraction), optional exponent.
 DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The characters such a number may contain.  Text made only of these that
+# Spark's cast accepts is exactly a decimal number in the pattern above: the
+# cast's other forms need letters (type suffixes, hex, names) or spaces.
+DECIMAL_NUMBER_CHARS = "0123456789+-.eE"
+
 # Texts that name non-finite values; they parse, and are then treated as
 # unusable readings by is_usable_temperature.
 NON_FINITE_TEXTS = ["NaN", "Infinity", "+Infinity", "-Infinity"]
@@ -53,13 +58,21 @@ def decimal_number(text: Column) -> Column:
     give null; ``NaN`` and ``-Infinity`` give NaN and negative infinity.
     Never raises, whatever the session's ANSI setting.
     """
-    readable = text.rlike(DECIMAL_NUMBER_PATTERN) | text.isin(NON_FINITE_TEXTS)
+    only_number_chars = F.translate(text, DECIMAL_NUMBER_CHARS, "") == F.lit("")
+    readable = only_number_chars | text.isin(NON_FINITE_TEXTS)
     return F.when(readable, text.try_cast("double"))
 
 
 def is_usable_temperature(t: Column) -> Column:
-    """True for a temperature that is present, not NaN and finite."""
-    return t.isNotNull() & ~F.isnan(t) & (F.abs(t) < F.lit(float("inf")))
+    """True for a temperature that is present, not NaN and finite; else false or null.
+
+    One comparison covers all three cases: Spark orders NaN above positive
+    infinity, so ``abs(NaN) < Infinity`` is false, as it is for both
+    infinities, and a null compares as null, which filters and ``CASE WHEN``
+    treat as false.  Referencing the value once keeps pushed-down filters
+    from repeating the parsing that produced it.
+    """
+    return F.abs(t) < F.lit(float("inf"))
 
 
 def utc_date(ts: Column, dtype: DataType) -> Column:

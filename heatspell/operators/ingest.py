@@ -111,23 +111,40 @@ def daily_max_from_raw(
 
     Files, folders, repeated lines and late delivery do not matter: the
     maximum ignores duplicates and order.
+
+    Each field is parsed once per line (see ``series.daily_max``).
     """
-    return daily_max(observations_from_lines(lines, layout, stations).select(*OBSERVATION_FIELDS))
+    obs = parse_fixed_width(lines, layout)
+    if stations is not None:
+        obs = filter_station(obs, stations)
+    return daily_max(obs.select(*OBSERVATION_FIELDS))
 
 
 def classify_lines(lines: DataFrame, layout: FixedWidthLayout = DEFAULT_LAYOUT) -> DataFrame:
-    """Every line with ``reason``: why it is rejected, or null when it is kept."""
+    """Every line with ``reason``: why it is rejected, or null when it is kept.
+
+    The fields are parsed in one projection and the reason is derived from
+    the parsed columns in a second one, so each field is parsed once per
+    line and the generated code stays small enough to be compiled.
+    """
     value = F.col("value")
     f = _fields(value, layout)
+    parsed = lines.select(
+        "*",
+        f["obs_date"].alias("_obs_date"),
+        f["temperature_text"].alias("_temperature_text"),
+        f["temperature"].alias("_temperature"),
+    )
+    t = F.col("_temperature")
     reason = (
         F.when(is_comment(value, layout.comment_prefix), F.lit("comment"))
         .when(F.length(value) == 0, F.lit("empty"))
-        .when(f["obs_date"].isNull(), F.lit("bad_date"))
-        .when(f["temperature_text"] == "", F.lit("missing_temperature"))
-        .when(f["temperature"].isNull(), F.lit("bad_temperature"))
-        .when(~is_usable_temperature(f["temperature"]), F.lit("non_finite"))
+        .when(F.col("_obs_date").isNull(), F.lit("bad_date"))
+        .when(F.col("_temperature_text") == "", F.lit("missing_temperature"))
+        .when(t.isNull(), F.lit("bad_temperature"))
+        .when(~is_usable_temperature(t), F.lit("non_finite"))
     )
-    return lines.select("*", reason.alias("reason"))
+    return parsed.select(*lines.columns, reason.alias("reason"))
 
 
 def raw_line_rejects(lines: DataFrame, layout: FixedWidthLayout = DEFAULT_LAYOUT) -> DataFrame:

@@ -46,13 +46,19 @@ def daily_max(observations: DataFrame, keys: tuple[str, ...] = ("station",)) ->
     """One row per key and day: the day's largest usable temperature.
 
     Rows without a date or with an unusable temperature are ignored, so the
-    result does not depend on duplicates or input order.
+    result does not depend on duplicates or input order.  Such rows are
+    turned into nulls (which ``max`` skips) rather than filtered out first:
+    a filter would be pushed below the projections that parse the fields and
+    make Spark evaluate the parsing twice.  Station-days left without any
+    usable value are dropped after the partial aggregate.
     """
     t = F.col("temperature")
+    usable = F.when(F.col("obs_date").isNotNull() & is_usable_temperature(t), t)
     return (
-        observations.where(F.col("obs_date").isNotNull() & is_usable_temperature(t))
+        observations.select(*keys, "obs_date", usable.alias("temperature"))
         .groupBy(*keys, "obs_date")
-        .agg(F.max(t).alias("max_temperature"))
+        .agg(F.max("temperature").alias("max_temperature"))
+        .where(F.col("max_temperature").isNotNull())
     )
 
 

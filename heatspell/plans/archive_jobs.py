@@ -308,7 +308,7 @@ def archive_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_sources_daily_max(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One daily series per station from the raw lines and the feed together."""
-    raw_obs = ingest.observations_from_lines(read_table(spark, tables_dir, "raw_lines"))
+    raw_obs = ingest.parse_fixed_width(read_table(spark, tables_dir, "raw_lines"))
     feed_obs = series.observations_from_readings(read_table(spark, tables_dir, "readings"))
     return series.combine_daily_max(raw_obs, feed_obs)
 
