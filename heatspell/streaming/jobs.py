@@ -117,8 +117,10 @@ def watermarked_daily_max(readings: DataFrame, delay: str = "2 days") -> DataFra
 
     State for a day is kept until the watermark (latest reading time seen
     minus ``delay``) passes the day's end; the day is then emitted once and
-    its state dropped.  Readings older than the watermark are dropped, which
-    bounds the state to the days still open.
+    its state dropped.  A reading that arrives after its day was emitted is
+    dropped; one older than the watermark whose day is still held in state
+    may still be counted, as Spark guarantees only the first.  The state is
+    bounded by the days still open.
     """
     ts_type = readings.schema["obs_ts"].dataType
     usable = readings.where(is_usable_temperature(F.col("temperature")))
