@@ -53,12 +53,13 @@ def run_daily_max_stream(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    compact_every: int | None = 25,
 ) -> StreamingQuery:
     """Keep the daily maximum per station and UTC day current from a stream of feed rows.
 
     Late rows are never dropped: a day's maximum absorbs any later reading.
     """
-    table = DailyMaxTable(table_root)
+    table = DailyMaxTable(table_root, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.add_batch(series.observations_from_readings(batch), batch_id)
@@ -73,9 +74,10 @@ def run_records_stream(
     rule: EpisodeRule = DEFAULT_RULE,
     available_now: bool = True,
     processing_time: str = "1 minute",
+    compact_every: int | None = 25,
 ) -> StreamingQuery:
     """Keep episode records current from a stream of feed rows, revising them as late rows arrive."""
-    table = StationRecordsTable(table_root, rule)
+    table = StationRecordsTable(table_root, rule, compact_every)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.process_batch(series.observations_from_readings(batch), batch_id)
@@ -94,6 +96,7 @@ def run_archive_build_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "10 minutes",
+    compact_every: int | None = 25,
 ) -> StreamingQuery:
     """Keep the archive current as raw gzip files arrive under ``root``.
 
@@ -102,7 +105,7 @@ def run_archive_build_stream(
     revises the records of every station its new lines touch, from that
     station's full daily series.
     """
-    table = StationRecordsTable(table_root, rule)
+    table = StationRecordsTable(table_root, rule, compact_every)
     lines = stream_gzip_text(spark, root, pattern, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -40,19 +40,28 @@ SNAPSHOT_POINTER = "_SNAPSHOT"
 
 
 class DailyMaxTable:
-    """Daily maxima per station, merged on read from per-batch partial maxima."""
+    """Daily maxima per station, merged on read from per-batch partial maxima.
 
-    def __init__(self, root: str):
+    With ``compact_every`` set, every that many batches the stored batches
+    are folded into a snapshot, so a read touches one snapshot plus at most
+    that many batch folders however long the stream has run.
+    """
+
+    def __init__(self, root: str, compact_every: int | None = 25):
         self.root = root.rstrip("/")
         self.batches = f"{self.root}/batches"
         self.snapshots = f"{self.root}/snapshots"
+        self.compact_every = compact_every
 
     def add_batch(self, observations: DataFrame, batch_id: int) -> DataFrame:
         """Store the batch's partial daily maxima under its id; returns them (lazily re-read)."""
         partial = series.daily_max(observations.select("station", "obs_date", "temperature"))
         target = f"{self.batches}/batch_id={int(batch_id)}"
         partial.write.mode("overwrite").parquet(target)
-        return observations.sparkSession.read.schema(DAILY_SCHEMA).parquet(target)
+        spark = observations.sparkSession
+        if self.compact_every and int(batch_id) > 0 and int(batch_id) % self.compact_every == 0:
+            self.compact(spark)
+        return spark.read.schema(DAILY_SCHEMA).parquet(target)
 
     def _snapshot(self, spark: SparkSession) -> dict | None:
         text = fs.read_text(spark, f"{self.root}/{SNAPSHOT_POINTER}")
@@ -88,6 +97,10 @@ class DailyMaxTable:
         """Fold every stored batch into a new snapshot and point readers at it.
 
         Batch folders stay on disk; readers skip those the snapshot covers.
+        The pointer is replaced only after the snapshot is complete, and a
+        replayed batch rewrites the same snapshot, so a failure at any point
+        leaves a consistent table.  Run it from the stream's own batches (as
+        ``compact_every`` does) or between runs, not beside a running stream.
         """
         if not fs.has_data_files(spark, self.batches):
             return
@@ -97,10 +110,10 @@ class DailyMaxTable:
             .agg(F.max("batch_id"))
             .first()[0]
         )
-        if upto is None:
+        snap = self._snapshot(spark)
+        if upto is None or (snap is not None and snap["upto_batch"] >= upto):
             return
         batches = spark.read.schema(PARTIAL_SCHEMA).parquet(self.batches)
-        snap = self._snapshot(spark)
         parts = batches.where(F.col("batch_id") <= F.lit(upto))
         if snap is not None:
             parts = parts.where(F.col("batch_id") > F.lit(snap["upto_batch"]))
@@ -121,10 +134,10 @@ MARKER_SCHEMA = StructType([StructField("station", StringType()), StructField("b
 class StationRecordsTable:
     """Episode records per station, recomputed for the stations each batch touches."""
 
-    def __init__(self, root: str, rule: EpisodeRule = DEFAULT_RULE):
+    def __init__(self, root: str, rule: EpisodeRule = DEFAULT_RULE, compact_every: int | None = 25):
         self.root = root.rstrip("/")
         self.rule = rule
-        self.daily = DailyMaxTable(f"{self.root}/daily")
+        self.daily = DailyMaxTable(f"{self.root}/daily", compact_every)
         self.records = f"{self.root}/records"
         self.touched = f"{self.root}/touched"
 

@@ -76,7 +76,10 @@ def test_records_stream_survives_restarts_and_revises_late_rows(spark, scratch):
     early = {(r.station, r.from_inclusive) for r in StationRecordsTable(table).read(spark).collect()}
     assert ("a", dt.date(2019, 7, 2)) in early and ("b", dt.date(2019, 7, 2)) not in early
     _deliver(source, files[1:], 1)
-    run_records_stream(stream_readings(spark, source, _schema(spark), 1), table, ckpt).awaitTermination()
+    # Compacting after every batch must not change the result.
+    run_records_stream(
+        stream_readings(spark, source, _schema(spark), 1), table, ckpt, compact_every=1
+    ).awaitTermination()
     got = sorted(tuple(r) for r in StationRecordsTable(table).read(spark).collect())
     assert got == _batch_records(spark, files)
     assert got == [("b", dt.date(2019, 7, 2), dt.date(2019, 7, 6), 5, 5, 34.0)]
