@@ -22,6 +22,23 @@ def yearly_heatwave_summary(records: DataFrame) -> DataFrame:
     )
 
 
+def monthly_heatwave_days(heatwave_days: DataFrame) -> DataFrame:
+    """Per station and calendar month: observed days inside a heatwave, and the tropical ones.
+
+    Takes the output of ``runs.heatwave_days``; a record spanning two months
+    counts its days in each month they fall in.
+    """
+    return heatwave_days.groupBy(
+        "station",
+        F.year("obs_date").cast("int").alias("year"),
+        F.month("obs_date").cast("int").alias("month"),
+    ).agg(
+        F.count(F.lit(1)).alias("heatwave_days"),
+        F.count_if("tropical").alias("tropical_days"),
+        F.count_distinct("from_inclusive").alias("records"),
+    )
+
+
 def yearly_day_counts(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
     """Per station and calendar year: observed, warm and tropical days, and the hottest maximum."""
     t = F.col(T)

@@ -153,6 +153,11 @@ def feed_yearly_heatwave_summary(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.yearly_heatwave_summary(feed_heatwave_records(spark, tables_dir))
 
 
+def feed_monthly_heatwave_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and month: days inside heatwaves, tropical ones, and records touching the month."""
+    return reports.monthly_heatwave_days(feed_heatwave_days(spark, tables_dir))
+
+
 def feed_yearly_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and year: observed, warm and tropical days and the hottest maximum."""
     return reports.yearly_day_counts(readings_daily_max(spark, tables_dir))
