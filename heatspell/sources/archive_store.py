@@ -64,7 +64,9 @@ def write_manifest(spark: SparkSession, path: str, params: dict) -> None:
 
 
 def invalidate_manifest(spark: SparkSession, path: str) -> None:
-    fs.delete_file(spark, f"{path.rstrip('/')}/{MANIFEST_NAME}")
+    """Mark a build as in progress, so an interrupted rebuild is never taken as complete."""
+    if fs.exists(spark, path):
+        fs.write_text(spark, f"{path.rstrip('/')}/{MANIFEST_NAME}", json.dumps({"state": "building"}))
 
 
 def store_with_manifest(spark: SparkSession, records: DataFrame, path: str, params: dict) -> DataFrame:

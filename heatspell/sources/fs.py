@@ -66,7 +66,8 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically: to a hidden temporary name, then rename."""
+    """Write a small text file atomically: to a hidden temporary name, then an
+    overwriting rename, so readers see the old or the new content, never a part."""
     fs, p = _jvm_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{uuid.uuid4().hex}.tmp")
@@ -75,10 +76,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise OSError(f"could not move {tmp.toString()} to {path}")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    rename_options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+    rename_options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+    context.rename(tmp, p, rename_options)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
@@ -94,13 +97,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_file(spark: SparkSession, path: str) -> None:
-    """Remove one marker file this library wrote (never a folder)."""
-    fs, p = _jvm_path(spark, path)
-    if fs.exists(p) and fs.getFileStatus(p).isFile():
-        fs.delete(p, False)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder (empty when it does not exist)."""
     fs, p = _jvm_path(spark, path)
