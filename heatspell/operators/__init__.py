@@ -11,4 +11,5 @@ Modules, by the shape of the data they work on:
 * ``reports``    summaries over records and daily series
 * ``requests``   validation and answering of logged range requests
 * ``ordering``   a distributed global rank
+* ``reshape``    renaming, keeping, dropping and adding constant columns
 """

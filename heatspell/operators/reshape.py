@@ -1,0 +1,34 @@
+"""Column reshaping: rename, keep, drop, and add constant columns in one projection."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def reshape_columns(
+    table: DataFrame,
+    rename: Mapping[str, str] | None = None,
+    keep: Iterable[str] | None = None,
+    drop: Iterable[str] = (),
+    constants: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """One ``select``: rename columns, keep some (in the given order) or drop some, add constants.
+
+    ``keep`` names columns after renaming; without it every column not
+    dropped is kept in its original order.  Being a single projection, it
+    costs nothing at run time and never blocks column pruning.
+    """
+    rename = dict(rename or {})
+    renamed = [(c, rename.get(c, c)) for c in table.columns]
+    by_new = {new: old for old, new in renamed}
+    dropped = set(drop)
+    names = list(keep) if keep is not None else [new for _, new in renamed if new not in dropped]
+    missing = [n for n in names if n not in by_new]
+    if missing:
+        raise ValueError(f"unknown columns: {missing}")
+    cols = [F.col(by_new[n]).alias(n) for n in names]
+    cols += [F.lit(v).alias(k) for k, v in (constants or {}).items()]
+    return table.select(*cols)

@@ -95,7 +95,7 @@ def summarize_marked(
             F.min("obs_date").alias("from_inclusive"),
             F.max("obs_date").alias("to_inclusive"),
             F.count(F.lit(1)).alias("duration"),
-            F.count_if(t >= th.tropical).alias("number_tropical_days"),
+            count_tropical_days(th.tropical).alias("number_tropical_days"),
             F.max(t).alias(T),
             F.coalesce(F.bool_or(F.col("next_max") < th.warm), F.lit(False)).alias("closed_after"),
         )
@@ -118,6 +118,18 @@ def all_warm_runs(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFra
     return warm_runs(daily, rule).select(*RECORD_COLUMNS, "closed_before", "closed_after")
 
 
+def count_tropical_days(tropical: float | Column = 30.0) -> Column:
+    """Aggregate: the number of days in the group whose maximum reaches ``tropical``."""
+    threshold = tropical if isinstance(tropical, Column) else F.lit(float(tropical))
+    return F.count_if(F.col(T) >= threshold)
+
+
+def having_tropical_days(runs: DataFrame, min_tropical: int | Column = 3) -> DataFrame:
+    """Runs with at least ``min_tropical`` tropical days (the HAVING step of detection)."""
+    limit = min_tropical if isinstance(min_tropical, Column) else F.lit(int(min_tropical))
+    return runs.where(F.col("number_tropical_days") >= limit)
+
+
 def _closed_long(runs: DataFrame, th: _Thresholds) -> DataFrame:
     return runs.where(
         F.col("closed_before") & F.col("closed_after") & (F.col("duration") >= th.min_days)
@@ -141,9 +153,7 @@ def heatwave_records(
     """
     th = _Thresholds.of(rule)
     runs = _closed_long(warm_runs(daily, rule, keys), th)
-    return runs.where(F.col("number_tropical_days") >= th.min_tropical).select(
-        *keys, *RECORD_COLUMNS[1:]
-    )
+    return having_tropical_days(runs, th.min_tropical).select(*keys, *RECORD_COLUMNS[1:])
 
 
 def candidate_runs(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
@@ -245,5 +255,5 @@ def heatwave_records_by_rule(
     carry = ("warm", "tropical", "min_days", "min_tropical")
     marked = mark_warm_days(per_rule, th.warm, keys)
     runs = summarize_marked(marked, th, keys, carry)
-    records = _closed_long(runs, th).where(F.col("number_tropical_days") >= th.min_tropical)
+    records = having_tropical_days(_closed_long(runs, th), th.min_tropical)
     return records.select("rule_id", *RECORD_COLUMNS)

@@ -126,3 +126,16 @@ def test_windows_count_observed_rows_not_calendar_days(spark):
     assert prev[d + dt.timedelta(days=5)] == 20.0
     fwd = {r.obs_date: r.forward_min for r in series.forward_rolling_min(daily).collect()}
     assert fwd[d] == 20.0 and fwd[d + dt.timedelta(days=6)] == 27.0
+
+
+def test_reshape_columns(spark):
+    from heatspell.operators.reshape import reshape_columns
+
+    df = spark.createDataFrame([("s", dt.date(2019, 7, 1), 20.0)], DAILY_DDL)
+    out = reshape_columns(df, rename={"obs_date": "start_date"}, drop=["max_temperature"], constants={"interval_id": -1})
+    assert out.columns == ["station", "start_date", "interval_id"]
+    assert tuple(out.first()) == ("s", dt.date(2019, 7, 1), -1)
+    kept = reshape_columns(df, keep=["max_temperature", "station"])
+    assert kept.columns == ["max_temperature", "station"]
+    with pytest.raises(ValueError):
+        reshape_columns(df, keep=["nope"])
