@@ -5,6 +5,7 @@ import gzip
 import os
 
 import pandas as pd
+import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -142,3 +143,30 @@ def test_archive_build_resumes_over_new_files(spark, scratch):
     assert got == [("s", dt.date(2019, 7, 2), dt.date(2019, 7, 6), 5, 5, 35.5)]
     run_archive_build_stream(spark, root, table, ckpt).awaitTermination()
     assert [tuple(r) for r in StationRecordsTable(table).read(spark).collect()] == got
+
+
+def test_a_batch_that_fails_halfway_is_redone_on_restart(spark, scratch, monkeypatch):
+    from pyspark.errors import StreamingQueryException
+
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    files = _arrivals()
+    _deliver(source, files, 0)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    original = StationRecordsTable.process_batch
+    failed = []
+
+    def fails_once_after_partial_work(self, observations, batch_id):
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            self.daily.add_batch(observations, batch_id)
+            raise RuntimeError("simulated loss in the middle of a batch")
+        return original(self, observations, batch_id)
+
+    monkeypatch.setattr(StationRecordsTable, "process_batch", fails_once_after_partial_work)
+    with pytest.raises(StreamingQueryException):
+        run_records_stream(stream_readings(spark, source, _schema(spark), 1), table, ckpt).awaitTermination()
+    assert failed == [1]
+    run_records_stream(stream_readings(spark, source, _schema(spark), 1), table, ckpt).awaitTermination()
+    got = sorted(tuple(r) for r in StationRecordsTable(table).read(spark).collect())
+    assert got == _batch_records(spark, files)
