@@ -22,6 +22,32 @@ def yearly_heatwave_summary(records: DataFrame) -> DataFrame:
     )
 
 
+def rule_sensitivity(records_by_rule: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule: how many records and stations it yields, their days and the longest record.
+
+    Takes the output of ``runs.heatwave_records_by_rule``; rules that yield
+    nothing appear with zero counts, so rule definitions can be compared.
+    """
+    per_rule = records_by_rule.groupBy("rule_id").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_distinct("station").alias("stations"),
+        F.sum("duration").cast("bigint").alias("heatwave_days"),
+        F.max("duration").alias("longest"),
+    )
+    return (
+        rules.select(F.col("rule_id").cast("bigint").alias("rule_id"), "rule_name")
+        .join(per_rule, "rule_id", "left")
+        .select(
+            "rule_id",
+            "rule_name",
+            F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+            F.coalesce("stations", F.lit(0)).cast("bigint").alias("stations"),
+            F.coalesce("heatwave_days", F.lit(0)).cast("bigint").alias("heatwave_days"),
+            "longest",
+        )
+    )
+
+
 def monthly_heatwave_days(heatwave_days: DataFrame) -> DataFrame:
     """Per station and calendar month: observed days inside a heatwave, and the tropical ones.
 

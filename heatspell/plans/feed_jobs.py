@@ -56,6 +56,13 @@ def feed_records_by_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_rule_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per rule of ``episode_rules``: records, stations, heatwave days and the longest record."""
+    rules = read_table(spark, tables_dir, "episode_rules")
+    by_rule = runs.heatwave_records_by_rule(readings_daily_max(spark, tables_dir), rules)
+    return reports.rule_sensitivity(by_rule, rules)
+
+
 def feed_records_as_of(
     spark: SparkSession,
     tables_dir: str,
