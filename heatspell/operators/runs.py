@@ -220,36 +220,49 @@ def heatwave_days(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFra
     ).select("station", "obs_date", T, "from_inclusive", (t >= th.tropical).alias("tropical"))
 
 
-MAX_BROADCAST_RULES = 10_000
+MAX_RULES = 1_000
 
 
-def heatwave_records_by_rule(
-    daily: DataFrame, rules: DataFrame, max_broadcast_rules: int = MAX_BROADCAST_RULES
-) -> DataFrame:
+def heatwave_records_by_rule(daily: DataFrame, rules: DataFrame, max_rules: int = MAX_RULES) -> DataFrame:
     """Records under every rule of a rule table at once, one set per ``rule_id``.
 
     Each rule needs its own run segmentation (runs break below that rule's
-    ``warm``), so every day meets every rule: the work is days x rules by
-    definition.  The rule table is a small parameter table; its size is
-    checked before it is broadcast.  The daily series is partitioned by
-    station first, which the per-(rule, station) window accepts as it is, so
-    only daily rows cross the network, not their copies per rule.  Rules are
-    applied as written, even when inconsistent.
+    ``warm``), so every day is looked at once per rule.  The rule table is a
+    parameter table: it is read like any job parameter, after checking that
+    it holds at most ``max_rules`` rows, and each daily row is expanded into
+    one row per rule by ``explode`` inside the generated code, so no join is
+    needed.  The daily series is partitioned by station first, which the
+    per-(rule, station) window accepts as it is, so only daily rows cross
+    the network, not their copies per rule.  Rules are applied as written,
+    even when inconsistent.
     """
-    rule_table = rules.select(
-        F.col("rule_id").cast("bigint"),
-        F.col("warm").cast("double"),
-        F.col("tropical").cast("double"),
-        F.col("min_days").cast("bigint"),
-        F.col("min_tropical").cast("bigint"),
+    params = rules.select(
+        F.col("rule_id").cast("bigint").alias("rule_id"),
+        F.col("warm").cast("double").alias("warm"),
+        F.col("tropical").cast("double").alias("tropical"),
+        F.col("min_days").cast("bigint").alias("min_days"),
+        F.col("min_tropical").cast("bigint").alias("min_tropical"),
     )
-    n_rules = rule_table.count()
-    if n_rules > max_broadcast_rules:
-        raise ValueError(
-            f"{n_rules} rules exceed the broadcast bound of {max_broadcast_rules}; "
-            "split the rule table and run it in parts"
+    rows = params.limit(max_rules + 1).collect()
+    if len(rows) > max_rules:
+        raise ValueError(f"more than {max_rules} rules; split the rule table and run it in parts")
+    if not rows:
+        return daily.sparkSession.createDataFrame(
+            [],
+            "rule_id bigint, station string, from_inclusive date, to_inclusive date, "
+            "duration bigint, number_tropical_days bigint, max_temperature double",
         )
-    per_rule = daily.repartition("station").join(F.broadcast(rule_table), how="cross")
+    rule_values = F.array(
+        *[
+            F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in params.schema])
+            for r in rows
+        ]
+    )
+    per_rule = (
+        daily.repartition("station")
+        .select(*daily.columns, F.explode(rule_values).alias("_rule"))
+        .select(*daily.columns, "_rule.*")
+    )
     th = _Thresholds.from_columns()
     keys = ("rule_id", "station")
     carry = ("warm", "tropical", "min_days", "min_tropical")
