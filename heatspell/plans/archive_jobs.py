@@ -257,8 +257,8 @@ def merge_into_legacy_archive(
     )
     merged = new.unionByName(kept)
     root = table_root or fs.fresh_dir(spark, "merged-archive")
-    path = versioned.publish(merged, root)
-    return spark.read.parquet(path)
+    versioned.publish(merged, root)
+    return versioned.read_current(spark, root)
 
 
 def archive_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,11 +95,3 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder (empty when it does not exist)."""
-    fs, p = _jvm_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))

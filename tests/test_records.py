@@ -159,3 +159,17 @@ def test_range_requests(spark, two):
     assert answers == [(1, A[1]), (1, B[1]), (2, B[1]), (11, A[1])]
     counts = {r.request_id: (r.records, r.first_from) for r in requests.range_request_counts(reqs, two).collect()}
     assert counts == {1: (2, A[1]), 2: (1, B[1]), 3: (0, None), 11: (1, A[1])}
+
+
+def test_published_versions_switch_at_once(spark, two, scratch):
+    from heatspell.sources import versioned
+
+    root = os.path.join(scratch, "table")
+    with pytest.raises(FileNotFoundError):
+        versioned.read_current(spark, root)
+    first = versioned.publish(two, root)
+    assert versioned.read_current(spark, root).count() == 2
+    second = versioned.publish(two.limit(1), root)
+    assert first != second
+    assert versioned.read_current(spark, root).count() == 1
+    assert spark.read.parquet(first).count() == 2
