@@ -9,19 +9,38 @@ stay cheap as batches accumulate.
 
 ``StationRecordsTable``: episode records per station.  A late reading can
 extend, split, join or cancel a run, so whenever a batch carries readings of
-a station, that station's records are recomputed from its full daily series
-and stored under the batch id, together with a marker naming the station.
-The current records of a station are those of the latest batch that touched
-it; records from earlier, incomplete states never survive.
+a station, that station's complete set of records is revised and stored
+under the batch id, followed by a marker naming the station.  The current
+records of a station are those of the latest batch that marked it; records
+from earlier, incomplete states never survive.
+
+Revision does not reread a station's whole history.  A new reading can only
+raise a day's maximum or add a day, so every day before the station's
+earliest changed date keeps its value.  Let the *anchor* be the last cool
+day before that date: runs ending before the anchor cannot change, and runs
+after it depend only on days from the anchor on.  So only days from the
+anchor are read (a look-back window finds it), the records after it are
+recomputed, and the earlier records are carried over from the previous
+state.  A station with no cool day inside the look-back window is
+recomputed from its full series.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from heatspell.operators import runs, series
 from heatspell.params import DEFAULT_RULE, EpisodeRule
@@ -36,6 +55,7 @@ DAILY_SCHEMA = StructType(
     ]
 )
 PARTIAL_SCHEMA = StructType(DAILY_SCHEMA.fields + [StructField("batch_id", LongType())])
+SNAPSHOT_SCHEMA = StructType(DAILY_SCHEMA.fields + [StructField("obs_year", IntegerType())])
 SNAPSHOT_POINTER = "_SNAPSHOT"
 
 
@@ -44,7 +64,8 @@ class DailyMaxTable:
 
     With ``compact_every`` set, every that many batches the stored batches
     are folded into a snapshot, so a read touches one snapshot plus at most
-    that many batch folders however long the stream has run.
+    that many batch folders however long the stream has run.  The snapshot
+    is partitioned by year, so reads of recent days skip older years.
     """
 
     def __init__(self, root: str, compact_every: int | None = 25):
@@ -67,8 +88,8 @@ class DailyMaxTable:
         text = fs.read_text(spark, f"{self.root}/{SNAPSHOT_POINTER}")
         return None if text is None else json.loads(text)
 
-    def partials(self, spark: SparkSession) -> DataFrame:
-        """Every stored partial maximum not yet folded into the snapshot, plus the snapshot."""
+    def partials(self, spark: SparkSession, since: dt.date | None = None) -> DataFrame:
+        """Every stored partial maximum (from ``since`` on, if given) not yet folded, plus the snapshot."""
         snap = self._snapshot(spark)
         parts = []
         if fs.has_data_files(spark, self.batches):
@@ -77,18 +98,23 @@ class DailyMaxTable:
                 batches = batches.where(F.col("batch_id") > F.lit(snap["upto_batch"]))
             parts.append(batches.select("station", "obs_date", "max_temperature"))
         if snap is not None:
-            parts.append(spark.read.schema(DAILY_SCHEMA).parquet(snap["path"]))
+            snapshot = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snap["path"])
+            if since is not None:
+                snapshot = snapshot.where(F.col("obs_year") >= F.lit(since.year))
+            parts.append(snapshot.select("station", "obs_date", "max_temperature"))
         if not parts:
             return spark.createDataFrame([], DAILY_SCHEMA)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
+        if since is not None:
+            out = out.where(F.col("obs_date") >= F.lit(since))
         return out
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current daily series: one maximum per station and day."""
+    def read(self, spark: SparkSession, since: dt.date | None = None) -> DataFrame:
+        """The current daily series (from ``since`` on, if given): one maximum per station and day."""
         return (
-            self.partials(spark)
+            self.partials(spark, since)
             .groupBy("station", "obs_date")
             .agg(F.max("max_temperature").alias("max_temperature"))
         )
@@ -119,53 +145,95 @@ class DailyMaxTable:
             parts = parts.where(F.col("batch_id") > F.lit(snap["upto_batch"]))
         merged = parts.select("station", "obs_date", "max_temperature")
         if snap is not None:
-            merged = merged.unionByName(spark.read.schema(DAILY_SCHEMA).parquet(snap["path"]))
+            previous = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snap["path"])
+            merged = merged.unionByName(previous.select("station", "obs_date", "max_temperature"))
         merged = merged.groupBy("station", "obs_date").agg(F.max("max_temperature").alias("max_temperature"))
         path = f"{self.snapshots}/upto={int(upto)}"
-        merged.write.mode("overwrite").parquet(path)
+        (
+            merged.withColumn("obs_year", F.year("obs_date"))
+            .repartition("obs_year")
+            .sortWithinPartitions("station", "obs_date")
+            .write.mode("overwrite")
+            .partitionBy("obs_year")
+            .parquet(path)
+        )
         fs.write_text(
             spark, f"{self.root}/{SNAPSHOT_POINTER}", json.dumps({"upto_batch": int(upto), "path": path})
         )
 
 
 MARKER_SCHEMA = StructType([StructField("station", StringType()), StructField("batch_id", LongType())])
+STORED_RECORD_SCHEMA = StructType(RECORD_SCHEMA.fields + [StructField("batch_id", LongType())])
+RECORD_NAMES = [f.name for f in RECORD_SCHEMA]
 
 
 class StationRecordsTable:
-    """Episode records per station, recomputed for the stations each batch touches."""
-
-    def __init__(self, root: str, rule: EpisodeRule = DEFAULT_RULE, compact_every: int | None = 25):
+    """Episode records per station, revised for the stations each batch touches."""
+
+    def __init__(
+        self,
+        root: str,
+        rule: EpisodeRule = DEFAULT_RULE,
+        compact_every: int | None = 25,
+        lookback_days: int = 62,
+    ):
         self.root = root.rstrip("/")
         self.rule = rule
         self.daily = DailyMaxTable(f"{self.root}/daily", compact_every)
         self.records = f"{self.root}/records"
         self.touched = f"{self.root}/touched"
+        self.lookback_days = lookback_days
 
     def process_batch(self, observations: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of observations in and revise the touched stations."""
         spark = observations.sparkSession
-        partial = self.daily.add_batch(observations, batch_id)
-        touched = partial.select("station").distinct()
         bid = int(batch_id)
-        touched.select("station", F.lit(bid).cast("bigint").alias("batch_id")).write.mode(
+        partial = self.daily.add_batch(observations, bid)
+        changed = partial.groupBy("station").agg(F.min("obs_date").alias("changed_from"))
+        earliest = changed.agg(F.min("changed_from")).first()[0]
+        if earliest is None:
+            revised = spark.createDataFrame([], RECORD_SCHEMA)
+        else:
+            revised = self._revise(spark, changed, earliest - dt.timedelta(days=self.lookback_days), bid)
+        revised.select(*RECORD_NAMES).write.mode("overwrite").parquet(f"{self.records}/batch_id={bid}")
+        changed.select("station", F.lit(bid).cast("bigint").alias("batch_id")).write.mode(
             "overwrite"
         ).parquet(f"{self.touched}/batch_id={bid}")
-        history = self.daily.read(spark).join(touched, "station", "left_semi")
-        revised = runs.heatwave_records(history, self.rule)
-        revised.write.mode("overwrite").parquet(f"{self.records}/batch_id={bid}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current records: per station, those of the latest batch that touched it."""
-        if not fs.has_data_files(spark, self.touched):
-            return spark.createDataFrame([], RECORD_SCHEMA)
-        latest = (
-            spark.read.schema(MARKER_SCHEMA)
-            .parquet(self.touched)
+    def _revise(self, spark: SparkSession, changed: DataFrame, since: dt.date, bid: int) -> DataFrame:
+        warm = F.lit(float(self.rule.warm))
+        recent = self.daily.read(spark, since).join(changed, "station")
+        anchors = (
+            recent.where((F.col("max_temperature") < warm) & (F.col("obs_date") < F.col("changed_from")))
             .groupBy("station")
-            .agg(F.max("batch_id").alias("batch_id"))
+            .agg(F.max("obs_date").alias("anchor"))
+        )
+        from_anchor = (
+            recent.join(anchors, "station")
+            .where(F.col("obs_date") >= F.col("anchor"))
+            .select("station", "obs_date", "max_temperature")
         )
-        stored_schema = StructType(RECORD_SCHEMA.fields + [StructField("batch_id", LongType())])
-        stored = spark.read.schema(stored_schema).parquet(self.records)
-        return stored.join(latest, ["station", "batch_id"], "left_semi").select(
-            *[f.name for f in RECORD_SCHEMA]
+        unanchored = changed.join(anchors, "station", "left_anti").select("station")
+        whole = self.daily.read(spark).join(unanchored, "station", "left_semi")
+        fresh = runs.heatwave_records(from_anchor.unionByName(whole), self.rule)
+        kept = (
+            self.read(spark, before_batch=bid)
+            .join(anchors, "station")
+            .where(F.col("to_inclusive") < F.col("anchor"))
+            .select(*RECORD_NAMES)
         )
+        return fresh.select(*RECORD_NAMES).unionByName(kept)
+
+    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        """Current records: per station, those of the latest batch that marked it.
+
+        With ``before_batch``, the state as it was before that batch.
+        """
+        if not fs.has_data_files(spark, self.touched):
+            return spark.createDataFrame([], RECORD_SCHEMA)
+        markers = spark.read.schema(MARKER_SCHEMA).parquet(self.touched)
+        if before_batch is not None:
+            markers = markers.where(F.col("batch_id") < F.lit(int(before_batch)))
+        latest = markers.groupBy("station").agg(F.max("batch_id").alias("batch_id"))
+        stored = spark.read.schema(STORED_RECORD_SCHEMA).parquet(self.records)
+        return stored.join(latest, ["station", "batch_id"], "left_semi").select(*RECORD_NAMES)

@@ -170,3 +170,29 @@ def test_a_batch_that_fails_halfway_is_redone_on_restart(spark, scratch, monkeyp
     run_records_stream(stream_readings(spark, source, _schema(spark), 1), table, ckpt).awaitTermination()
     got = sorted(tuple(r) for r in StationRecordsTable(table).read(spark).collect())
     assert got == _batch_records(spark, files)
+
+
+@pytest.mark.parametrize("lookback", [1, 62])
+def test_incremental_revision_equals_a_full_recompute_after_every_batch(spark, scratch, lookback):
+    import random
+
+    rng = random.Random(lookback)
+    first = dt.date(2019, 6, 1)
+    rows = []
+    for station in ["a", "b", "c"]:
+        for d in range(70):
+            if rng.random() < 0.85:
+                for _ in range(rng.randint(1, 3)):
+                    rows.append((station, first + dt.timedelta(days=d), rng.choice([20.0, 26.0, 28.0, 31.0, 31.0, 33.0])))
+    rng.shuffle(rows)
+    batches = [rows[i::6] for i in range(6)]
+    table = StationRecordsTable(os.path.join(scratch, "t"), compact_every=2, lookback_days=lookback)
+    ddl = "station string, obs_date date, temperature double"
+    seen = []
+    for i, batch in enumerate(batches):
+        table.process_batch(spark.createDataFrame(batch, ddl), i)
+        seen += batch
+        want = runs.heatwave_records(series.daily_max(spark.createDataFrame(seen, ddl)))
+        got = sorted(tuple(r) for r in table.read(spark).collect())
+        assert got == sorted(tuple(r) for r in want.collect()), f"after batch {i}"
+    assert got
