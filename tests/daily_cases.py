@@ -1,4 +1,4 @@
-"""Small daily series with known episodes under the default rule.
+"""Small daily series, made up for the tests, with known episodes under the default rule.
 
 Each case is one station's daily maxima from a first date, one value per
 day; None marks a day without readings.  Expected records are

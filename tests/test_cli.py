@@ -10,6 +10,7 @@ from heatspell.plans import cli
 
 
 def _line(day, temperature):
+    """An observation line made up for the test, in the fixed-width layout."""
     return f"2019-07-{day:02d} 12:00:00  {'260_T_a':<20}{'':268}{temperature:<20}"
 
 

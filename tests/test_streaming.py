@@ -120,6 +120,7 @@ def test_watermark_drops_readings_that_arrive_too_late(spark, scratch):
 
 
 def _line(day, temperature, station="s"):
+    """An observation line made up for the test, in the fixed-width layout."""
     ts = (dt.datetime(2019, 7, 1) + dt.timedelta(days=day)).strftime("%Y-%m-%d 12:00:00")
     return f"{ts:<21}{station:<20}{'':268}{temperature:<20}"
 
