@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from heatspell.operators import runs
+from heatspell.operators import series as series_ops
 from heatspell.params import EpisodeRule
 
 DAILY_DDL = "station string, obs_date date, max_temperature double"
@@ -54,8 +55,9 @@ def test_spark_matches_python_run_finder(spark, series, seed, rule_pick):
     rng.shuffle(rows)
     rows += rows[: len(rows) // 5]  # repeated rows must not change anything
     df = spark.createDataFrame(rows, DAILY_DDL).repartition(3)
-    from heatspell.operators import series as series_ops
-
     obs = df.withColumnRenamed("max_temperature", "temperature")
     got = sorted(tuple(r) for r in runs.heatwave_records(series_ops.daily_max(obs), rule).collect())
     assert got == sorted(expected)
+    for earlier, later in zip(got, got[1:]):
+        if earlier[0] == later[0]:
+            assert earlier[2] < later[1], "records of one station overlap"
