@@ -158,3 +158,17 @@ def run_watermarked_daily_max(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def processed_files(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """The files a file-source stream has committed, read from its checkpoint.
+
+    The streaming file source records every processed file in the query's
+    checkpoint (``sources/0``); this is the durable list that lets a
+    restarted build skip finished files.  One row per file path.
+    """
+    log = spark.read.text(f"{checkpoint_dir.rstrip('/')}/sources/0/*")
+    entries = log.where(F.col("value").startswith("{")).select(
+        F.from_json("value", "path string, timestamp long, batchId long").alias("e")
+    )
+    return entries.groupBy(F.col("e.path").alias("path")).agg(F.min("e.batchId").alias("batch_id"))

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from heatspell.operators import runs, series
 from heatspell.streaming.jobs import (
+    processed_files,
     run_archive_build_stream,
     run_daily_max_stream,
     run_records_stream,
@@ -144,6 +145,8 @@ def test_archive_build_resumes_over_new_files(spark, scratch):
     assert got == [("s", dt.date(2019, 7, 2), dt.date(2019, 7, 6), 5, 5, 35.5)]
     run_archive_build_stream(spark, root, table, ckpt).awaitTermination()
     assert [tuple(r) for r in StationRecordsTable(table).read(spark).collect()] == got
+    done = sorted(r.path.rsplit("/", 1)[-1] for r in processed_files(spark, ckpt).collect())
+    assert done == ["a.gz", "b.gz"]
 
 
 def test_a_batch_that_fails_halfway_is_redone_on_restart(spark, scratch, monkeypatch):
