@@ -49,7 +49,12 @@ def records_from_files(
     layout: FixedWidthLayout = DEFAULT_LAYOUT,
     pattern: str = OBSERVATION_GLOB,
 ) -> DataFrame:
-    """Records of every (or the named) station, from the gzip files under ``root``."""
+    """Records of every (or the named) station, from the gzip files under ``root``.
+
+    ``pattern`` may narrow the folders read, but a narrower set of months
+    turns runs that cross its edges into open runs, which are not records;
+    narrow the records, not the input, to query a period.
+    """
     lines = scan_gzip_text(spark, root, pattern)
     return runs.heatwave_records(ingest.daily_max_from_raw(lines, layout, stations), rule)
 
@@ -133,6 +138,26 @@ def convert_raw_to_parquet(
     )
 
 
+def records_from_observations(
+    spark: SparkSession,
+    observations_path: str,
+    stations: Iterable[str] | None = None,
+    rule: EpisodeRule = DEFAULT_RULE,
+) -> DataFrame:
+    """Records from the typed observation table written by ``convert_raw_to_parquet``.
+
+    The fast path for repeated builds: the Parquet scan is splittable and
+    reads three typed columns instead of parsing text, and a station list
+    becomes a pushed filter.  The whole table is read on purpose: cutting
+    the observations to a date range before detection would turn closed
+    runs at the cut into open ones; filter the records instead.
+    """
+    obs = spark.read.parquet(observations_path).select("station", "obs_date", "temperature")
+    if stations is not None:
+        obs = obs.where(F.col("station").isin(list(stations)))
+    return runs.heatwave_records(series.daily_max(obs), rule)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the table of raw lines
 
