@@ -60,11 +60,7 @@ class _Thresholds:
         return cls(F.col("warm"), F.col("tropical"), F.col("min_days"), F.col("min_tropical"))
 
 
-def mark_warm_days(
-    daily: DataFrame,
-    warm: Column,
-    keys: tuple[str, ...] = ("station",),
-) -> DataFrame:
+def mark_warm_days(daily: DataFrame, warm: Column, keys: tuple[str, ...] = ("station",)) -> DataFrame:
     """Warm days with ``run_id`` (cool days seen so far) and ``next_max``.
 
     Every input column is kept.  Both window columns share one partitioning
@@ -113,9 +109,14 @@ def warm_runs(
     return summarize_marked(mark_warm_days(daily, th.warm, keys), th, keys)
 
 
-def all_warm_runs(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
+Keys = tuple[str, ...]
+STATION: Keys = ("station",)
+RUN_COLUMNS = RECORD_COLUMNS[1:]
+
+
+def all_warm_runs(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
     """Every maximal warm run with its summary and whether cool days bound it."""
-    return warm_runs(daily, rule).select(*RECORD_COLUMNS, "closed_before", "closed_after")
+    return warm_runs(daily, rule, keys).select(*keys, *RUN_COLUMNS, "closed_before", "closed_after")
 
 
 def count_tropical_days(tropical: float | Column = 30.0) -> Column:
@@ -136,36 +137,32 @@ def _closed_long(runs: DataFrame, th: _Thresholds) -> DataFrame:
     )
 
 
-def summarize_runs(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
+def summarize_runs(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
     """Closed runs of at least ``min_days`` days, before any tropical-day condition."""
     th = _Thresholds.of(rule)
-    return _closed_long(warm_runs(daily, rule), th).select(*RECORD_COLUMNS)
+    return _closed_long(warm_runs(daily, rule, keys), th).select(*keys, *RUN_COLUMNS)
 
 
-def heatwave_records(
-    daily: DataFrame,
-    rule: EpisodeRule = DEFAULT_RULE,
-    keys: tuple[str, ...] = ("station",),
-) -> DataFrame:
+def heatwave_records(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
     """Episode records: closed runs long enough and with enough tropical days.
 
     ``keys`` names the series key columns; the record columns follow them.
     """
     th = _Thresholds.of(rule)
     runs = _closed_long(warm_runs(daily, rule, keys), th)
-    return having_tropical_days(runs, th.min_tropical).select(*keys, *RECORD_COLUMNS[1:])
+    return having_tropical_days(runs, th.min_tropical).select(*keys, *RUN_COLUMNS)
 
 
-def candidate_runs(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
-    """Closed runs of at least ``min_days`` days, numbered per station from 0 by start.
+def candidate_runs(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
+    """Closed runs of at least ``min_days`` days, numbered per key from 0 by start.
 
     The numbering window reuses the partitioning of the detection window, so
     it adds a local sort and no shuffle.
     """
-    runs = summarize_runs(daily, rule)
-    by_start = Window.partitionBy("station").orderBy("from_inclusive")
+    runs = summarize_runs(daily, rule, keys)
+    by_start = Window.partitionBy(*keys).orderBy("from_inclusive")
     return runs.select(
-        "station",
+        *keys,
         F.col("from_inclusive").alias("start_date"),
         F.col("to_inclusive").alias("end_date"),
         (F.row_number().over(by_start) - 1).cast("bigint").alias("interval_id"),
@@ -173,41 +170,41 @@ def candidate_runs(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFr
     )
 
 
-def ongoing_heatwaves(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
-    """Per station, the warm run holding its last observed day, if it already meets the rule.
+def ongoing_heatwaves(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
+    """Per key, the warm run holding its last observed day, if it already meets the rule.
 
     The run has no observed day after it (it is still going); whether a cool
-    day precedes it does not matter.  At most one row per station.
+    day precedes it does not matter.  At most one row per key.
     """
     th = _Thresholds.of(rule)
-    runs = warm_runs(daily, rule)
+    runs = warm_runs(daily, rule, keys)
     return runs.where(
         ~F.col("closed_after")
         & (F.col("duration") >= th.min_days)
         & (F.col("number_tropical_days") >= th.min_tropical)
-    ).select(*RECORD_COLUMNS)
+    ).select(*keys, *RUN_COLUMNS)
 
 
-def heatwave_days(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
+def heatwave_days(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
     """The observed days of every record, each with its record's first day.
 
-    Run statistics are computed as window aggregates over ``(station,
-    run_id)`` instead of a group-by joined back to the days; the data is
-    already partitioned by station, so no join and no extra shuffle is needed.
-    Each record yields exactly ``duration`` rows.
+    Run statistics are computed as window aggregates over ``(key, run_id)``
+    instead of a group-by joined back to the days; the data is already
+    partitioned by key, so no join and no extra shuffle is needed.  Each
+    record yields exactly ``duration`` rows.
     """
     th = _Thresholds.of(rule)
     t = F.col(T)
-    marked = mark_warm_days(daily, th.warm)
-    run = Window.partitionBy("station", "run_id")
+    marked = mark_warm_days(daily, th.warm, keys)
+    run = Window.partitionBy(*keys, "run_id")
     with_run = marked.select(
-        "station",
+        *keys,
         "obs_date",
         T,
         "run_id",
         F.min("obs_date").over(run).alias("from_inclusive"),
         F.count(F.lit(1)).over(run).alias("duration"),
-        F.count_if(t >= th.tropical).over(run).alias("number_tropical_days"),
+        count_tropical_days(th.tropical).over(run).alias("number_tropical_days"),
         F.coalesce(F.bool_or(F.col("next_max") < th.warm).over(run), F.lit(False)).alias(
             "closed_after"
         ),
@@ -217,7 +214,7 @@ def heatwave_days(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFra
         & F.col("closed_after")
         & (F.col("duration") >= th.min_days)
         & (F.col("number_tropical_days") >= th.min_tropical)
-    ).select("station", "obs_date", T, "from_inclusive", (t >= th.tropical).alias("tropical"))
+    ).select(*keys, "obs_date", T, "from_inclusive", (t >= th.tropical).alias("tropical"))
 
 
 MAX_RULES = 1_000

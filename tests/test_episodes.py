@@ -139,3 +139,18 @@ def test_reshape_columns(spark):
     assert kept.columns == ["max_temperature", "station"]
     with pytest.raises(ValueError):
         reshape_columns(df, keep=["nope"])
+
+
+def test_any_key_columns_can_name_a_series(spark):
+    rows = [(1, "north", d, t) for (_, d, t) in daily_rows({"basic": CASES["basic"]})]
+    rows += [(1, "south", d, t) for (_, d, t) in daily_rows({"two_runs": CASES["two_runs"]})]
+    df = spark.createDataFrame(rows, "site long, sensor string, obs_date date, max_temperature double")
+    keys = ("site", "sensor")
+    recs = sorted((r.sensor, r.from_inclusive) for r in runs.heatwave_records(df, keys=keys).collect())
+    assert recs == [("north", dt.date(2019, 7, 2)), ("south", dt.date(2019, 7, 2)), ("south", dt.date(2019, 7, 8))]
+    cands = runs.candidate_runs(df, keys=keys)
+    assert cands.columns[:2] == ["site", "sensor"]
+    assert sorted((r.sensor, r.interval_id) for r in cands.collect()) == [("north", 0), ("south", 0), ("south", 1)]
+    days = runs.heatwave_days(df, keys=keys).groupBy("sensor").count()
+    assert {r.sensor: r["count"] for r in days.collect()} == {"north": 5, "south": 11}
+    assert runs.all_warm_runs(df, keys=keys).columns[:2] == ["site", "sensor"]
