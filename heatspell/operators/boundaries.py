@@ -23,13 +23,17 @@ from heatspell.params import DEFAULT_RULE, EpisodeRule
 T = "max_temperature"
 
 
-def _boundary_marks(daily: DataFrame, rule: EpisodeRule) -> DataFrame:
-    w = series_window()
+Keys = tuple[str, ...]
+STATION: Keys = ("station",)
+
+
+def _boundary_marks(daily: DataFrame, rule: EpisodeRule, keys: Keys) -> DataFrame:
+    w = series_window(keys)
     t = F.col(T)
     warm = F.lit(float(rule.warm))
     n = rule.min_days
     return daily.select(
-        "station",
+        *keys,
         "obs_date",
         T,
         F.lag(t).over(w).alias("previous_max"),
@@ -42,58 +46,58 @@ def _boundary_marks(daily: DataFrame, rule: EpisodeRule) -> DataFrame:
     )
 
 
-def _starts(marks: DataFrame, rule: EpisodeRule) -> DataFrame:
+def _starts(marks: DataFrame, rule: EpisodeRule, keys: Keys) -> DataFrame:
     warm = F.lit(float(rule.warm))
     return marks.where(
         (F.col(T) >= warm) & (F.col("previous_max") < warm) & (F.col("forward_min") >= warm)
-    ).select("station", F.col("obs_date").alias("start_date"), "run_id")
+    ).select(*keys, F.col("obs_date").alias("start_date"), "run_id")
 
 
-def _ends(marks: DataFrame, rule: EpisodeRule) -> DataFrame:
+def _ends(marks: DataFrame, rule: EpisodeRule, keys: Keys) -> DataFrame:
     warm = F.lit(float(rule.warm))
     return marks.where(
         (F.col(T) >= warm) & (F.col("next_max") < warm) & (F.col("trailing_min") >= warm)
-    ).select("station", F.col("obs_date").alias("end_date"), "run_id")
+    ).select(*keys, F.col("obs_date").alias("end_date"), "run_id")
 
 
-def run_starts(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
+def run_starts(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
     """Days that may start an episode.
 
     A warm day whose previous observed day exists and is cool, and whose
     next ``min_days - 1`` observed days are warm too (fewer at the end of
     the series, so a run reaching the last day qualifies at any length).
     """
-    return _starts(_boundary_marks(daily, rule), rule).select("station", "start_date")
+    return _starts(_boundary_marks(daily, rule, keys), rule, keys).select(*keys, "start_date")
 
 
-def run_ends(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
+def run_ends(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
     """Days that may end an episode: the mirror image of ``run_starts``."""
-    return _ends(_boundary_marks(daily, rule), rule).select("station", "end_date")
+    return _ends(_boundary_marks(daily, rule, keys), rule, keys).select(*keys, "end_date")
 
 
-def number_run_boundaries(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
-    """Every run start with ``interval_id``: the number of earlier starts of its station."""
-    by_start = Window.partitionBy("station").orderBy("start_date")
-    return run_starts(daily, rule).select(
-        "station",
+def number_run_boundaries(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
+    """Every run start with ``interval_id``: the number of earlier starts of its key."""
+    by_start = Window.partitionBy(*keys).orderBy("start_date")
+    return run_starts(daily, rule, keys).select(
+        *keys,
         "start_date",
         (F.row_number().over(by_start) - 1).cast("bigint").alias("interval_id"),
     )
 
 
-def pair_run_boundaries(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
+def pair_run_boundaries(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
     """Intervals: each start joined to the end of the same warm run.
 
     Starts and ends without a partner (runs open at an edge of the series)
     give no row.  Equals the intervals of the candidate runs.
     """
-    marks = _boundary_marks(daily, rule)
-    starts = _starts(marks, rule)
-    ends = _ends(marks, rule)
-    return starts.join(ends, ["station", "run_id"]).select("station", "start_date", "end_date")
+    marks = _boundary_marks(daily, rule, keys)
+    starts = _starts(marks, rule, keys)
+    ends = _ends(marks, rule, keys)
+    return starts.join(ends, [*keys, "run_id"]).select(*keys, "start_date", "end_date")
 
 
-def _candidate_days(daily: DataFrame, rule: EpisodeRule) -> DataFrame:
+def _candidate_days(daily: DataFrame, rule: EpisodeRule, keys: Keys) -> DataFrame:
     """Warm days with their run's candidate flag and, for candidates, interval_id.
 
     Run statistics are window aggregates over ``(station, run_id)`` and the
@@ -101,10 +105,10 @@ def _candidate_days(daily: DataFrame, rule: EpisodeRule) -> DataFrame:
     needs neither a range join nor a join back to the runs.
     """
     warm = F.lit(float(rule.warm))
-    marked = mark_warm_days(daily, warm)
-    run = Window.partitionBy("station", "run_id")
+    marked = mark_warm_days(daily, warm, keys)
+    run = Window.partitionBy(*keys, "run_id")
     flagged = marked.select(
-        "station",
+        *keys,
         "obs_date",
         T,
         (
@@ -118,10 +122,10 @@ def _candidate_days(daily: DataFrame, rule: EpisodeRule) -> DataFrame:
         F.col("candidate") & (F.col("obs_date") == F.col("run_start")), 1
     ).otherwise(0)
     running = F.sum(first_of_candidate).over(
-        series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        series_window(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return flagged.select(
-        "station",
+        *keys,
         "obs_date",
         T,
         "candidate",
@@ -129,11 +133,11 @@ def _candidate_days(daily: DataFrame, rule: EpisodeRule) -> DataFrame:
     )
 
 
-def label_days_by_interval(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
+def label_days_by_interval(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
     """Every warm day with the id of the candidate interval holding it, else null."""
-    return _candidate_days(daily, rule).select("station", "obs_date", T, "interval_id")
+    return _candidate_days(daily, rule, keys).select(*keys, "obs_date", T, "interval_id")
 
 
-def days_in_intervals(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
+def days_in_intervals(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
     """The daily maxima that fall inside some candidate interval, each day once."""
-    return _candidate_days(daily, rule).where(F.col("candidate")).select("station", "obs_date", T)
+    return _candidate_days(daily, rule, keys).where(F.col("candidate")).select(*keys, "obs_date", T)

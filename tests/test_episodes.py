@@ -154,3 +154,13 @@ def test_any_key_columns_can_name_a_series(spark):
     days = runs.heatwave_days(df, keys=keys).groupBy("sensor").count()
     assert {r.sensor: r["count"] for r in days.collect()} == {"north": 5, "south": 11}
     assert runs.all_warm_runs(df, keys=keys).columns[:2] == ["site", "sensor"]
+
+
+def test_boundary_operators_take_key_columns(spark):
+    rows = [(1, "north", d, t) for (_, d, t) in daily_rows({"two_runs": CASES["two_runs"]})]
+    df = spark.createDataFrame(rows, "site long, sensor string, obs_date date, max_temperature double")
+    keys = ("site", "sensor")
+    pairs = sorted(tuple(r) for r in boundaries.pair_run_boundaries(df, keys=keys).collect())
+    assert pairs == [(1, "north", dt.date(2019, 7, 2), dt.date(2019, 7, 6)), (1, "north", dt.date(2019, 7, 8), dt.date(2019, 7, 13))]
+    labels = boundaries.label_days_by_interval(df, keys=keys)
+    assert {r.interval_id for r in labels.collect()} == {0, 1}
