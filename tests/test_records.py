@@ -173,3 +173,46 @@ def test_published_versions_switch_at_once(spark, two, scratch):
     assert first != second
     assert versioned.read_current(spark, root).count() == 1
     assert spark.read.parquet(first).count() == 2
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_request_counts_equal_a_brute_force_count(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    base = D(2019, 1, 1)
+    recs = []
+    for i in range(60):
+        start = base + dt.timedelta(days=rng.randint(0, 400))
+        recs.append((rng.choice("abc"), start, start + dt.timedelta(days=rng.randint(0, 25)), 5, 3, 30.0))
+    def day(k):
+        return None if k is None else (base + dt.timedelta(days=k)).isoformat()
+    reqs = []
+    for i in range(120):
+        lo = rng.choice([None, rng.randint(-40, 440)])
+        hi = rng.choice([None, rng.randint(-40, 440)])
+        if lo is not None and hi is not None and lo >= hi:
+            lo, hi = hi - 1 if hi == lo else hi, lo
+        station = rng.choice([None, None, None, "a", "z"])
+        reqs.append((i, station, day(lo), day(hi)))
+    rdf = spark.createDataFrame(recs, REC_DDL)
+    qdf = spark.createDataFrame(reqs, "request_id long, station string, from_inclusive string, to_inclusive string")
+    got = {r.request_id: (r.records, r.first_from) for r in requests.range_request_counts(qdf, rdf).collect()}
+    want = {}
+    for rid, station, f, t in reqs:
+        fd = None if f is None else D.fromisoformat(f)
+        td = None if t is None else D.fromisoformat(t)
+        if fd is not None and td is not None and fd >= td:
+            continue
+        hits = [r for r in recs if (station is None or r[0] == station)
+                and (fd is None or r[1] >= fd) and (td is None or r[2] <= td)]
+        want[rid] = (len(hits), min((r[1] for r in hits), default=None))
+    assert got == want
+
+
+def test_request_counts_with_no_records(spark):
+    empty = spark.createDataFrame([], REC_DDL)
+    qdf = spark.createDataFrame([(1, None, None, None), (2, "a", "2019-01-01", None)],
+                                "request_id long, station string, from_inclusive string, to_inclusive string")
+    got = sorted(tuple(r) for r in requests.range_request_counts(qdf, empty).collect())
+    assert got == [(1, 0, None), (2, 0, None)]
