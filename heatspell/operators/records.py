@@ -52,7 +52,9 @@ def records_between(
 
     The range is checked before any data is touched.  ``position`` ranks by
     start date, then station, across all stations; it is computed without
-    funnelling rows through a single task.
+    funnelling rows through a single task.  Computing it checkpoints the
+    range-partitioned rows when this function is called (see
+    ``ordering.global_position``), so the session needs a checkpoint folder.
     """
     s, e = check_range(start, end)
     kept = records
