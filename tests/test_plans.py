@@ -45,3 +45,17 @@ def test_raw_parsing_reads_only_the_line_text(spark):
     plan = _plan(raw_jobs.raw_daily_max(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<value:string>" in plan
     assert "StringStartsWith(value,#)" in plan
+
+
+def test_rules_are_applied_without_a_join(spark):
+    plan = _plan(feed_jobs.feed_records_by_rule(spark, data_dir("sf0.001")))
+    assert "Join" not in plan and "CartesianProduct" not in plan
+    assert "Generate" in plan
+
+
+def test_range_requests_use_equi_joins_only(spark):
+    from heatspell.plans import archive_jobs
+
+    for job in (archive_jobs.answer_logged_requests, archive_jobs.logged_request_counts):
+        plan = _plan(job(spark, data_dir("sf0.001")))
+        assert "NestedLoop" not in plan and "CartesianProduct" not in plan
