@@ -1,4 +1,3 @@
-import os
 import tempfile
 
 import pytest
@@ -27,7 +26,3 @@ def spark():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="heatspell-test-")
-
-
-def pytest_configure(config):
-    os.environ["TEST_DATA_DIR"]  # fail early and clearly when the data folder is not named
