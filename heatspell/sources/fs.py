@@ -42,10 +42,14 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_root(spark)}/heatspell/{purpose}-{uuid.uuid4().hex}"
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of a path, as Spark reports file locations."""
+def encoded_path(spark: SparkSession, path: str) -> str:
+    """The absolute path part of a location, URI-encoded as in the file locations Spark reports.
+
+    Scheme and authority are left out, since they may be spelled in
+    different ways (``file:/`` or ``file:///``).
+    """
     fs, p = _jvm_path(spark, path)
-    return fs.makeQualified(p).toString()
+    return fs.makeQualified(p).toUri().getRawPath()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

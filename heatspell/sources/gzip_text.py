@@ -10,18 +10,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatspell.sources.fs import qualified
+from heatspell.sources.fs import encoded_path
 
 # Folder layout of the observation files below the root: year, month, batch, file.
 OBSERVATION_GLOB = "1.0/1.0/*/*/*/*.gz"
 
 
-def relative_path(file_path: Column, root_uri: str) -> Column:
-    """A file URI made relative to the root it was found under."""
-    prefix = root_uri.rstrip("/") + "/"
-    return F.when(
-        file_path.startswith(prefix), F.substring(file_path, len(prefix) + 1, 1 << 30)
-    ).otherwise(file_path)
+def relative_path(file_path: Column, root_path: str) -> Column:
+    """A file location made relative to the root it was found under, decoded to plain text.
+
+    ``root_path`` is the root's URI-encoded absolute path (see
+    ``fs.encoded_path``); it is found right after the scheme and authority
+    of the location.  Spark reports locations URI-encoded (a space is
+    ``%20``); the relative part is decoded, keeping a literal ``+``.
+    """
+    prefix = root_path.rstrip("/") + "/"
+    at = F.instr(file_path, prefix)
+    relative = F.when(at > 0, file_path.substr(at + len(prefix), F.lit(1 << 30))).otherwise(file_path)
+    return F.url_decode(F.regexp_replace(relative, r"\+", "%2B"))
 
 
 def scan_gzip_text(spark: SparkSession, root: str, pattern: str = OBSERVATION_GLOB) -> DataFrame:
@@ -32,7 +38,7 @@ def scan_gzip_text(spark: SparkSession, root: str, pattern: str = OBSERVATION_GL
     """
     lines = spark.read.text(f"{root.rstrip('/')}/{pattern}")
     return lines.select(
-        relative_path(F.col("_metadata.file_path"), qualified(spark, root)).alias("file_path"),
+        relative_path(F.col("_metadata.file_path"), encoded_path(spark, root)).alias("file_path"),
         "value",
     )
 
@@ -50,6 +56,6 @@ def stream_gzip_text(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(f"{root.rstrip('/')}/{pattern}")
     return lines.select(
-        relative_path(F.col("_metadata.file_path"), qualified(spark, root)).alias("file_path"),
+        relative_path(F.col("_metadata.file_path"), encoded_path(spark, root)).alias("file_path"),
         "value",
     )

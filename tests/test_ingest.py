@@ -118,3 +118,13 @@ def test_gzip_scan_keeps_every_line(spark, scratch):
         ("1.0/1.0/2019/07/b000/obs.gz", "# comment"),
         ("1.0/1.0/2019/07/b000/obs.gz", "value one"),
     ]
+
+
+def test_gzip_scan_paths_with_spaces_and_signs(spark, scratch):
+    root = os.path.join(scratch, "raw files")
+    folder = os.path.join(root, "1.0", "1.0", "2019", "07", "b 1+2")
+    os.makedirs(folder)
+    with gzip.open(os.path.join(folder, "obs 50%.gz"), "wb") as f:
+        f.write(b"x\n")
+    got = [(r.file_path, r.value) for r in scan_gzip_text(spark, root).collect()]
+    assert got == [("1.0/1.0/2019/07/b 1+2/obs 50%.gz", "x")]
