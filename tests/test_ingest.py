@@ -128,3 +128,22 @@ def test_gzip_scan_paths_with_spaces_and_signs(spark, scratch):
         f.write(b"x\n")
     got = [(r.file_path, r.value) for r in scan_gzip_text(spark, root).collect()]
     assert got == [("1.0/1.0/2019/07/b 1+2/obs 50%.gz", "x")]
+
+
+def test_conversion_partitions_by_reading_month(spark, scratch):
+    from heatspell.plans import archive_jobs
+
+    root = os.path.join(scratch, "raw")
+    for month, rows in [("07", [line("2019-07-01 10:00:00", "s", "20.0")]),
+                        ("08", [line("2019-08-02 10:00:00", "s", "21.0"), line("2019-07-30 10:00:00", "s", "22.0")])]:
+        folder = os.path.join(root, "1.0", "1.0", "2019", month, "b000")
+        os.makedirs(folder)
+        with gzip.open(os.path.join(folder, "obs.gz"), "wb") as f:
+            f.write(("# header\n" + "\n".join(rows) + "\n").encode())
+    out = os.path.join(scratch, "observations")
+    converted = archive_jobs.convert_raw_to_parquet(spark, root, out)
+    assert sorted(os.listdir(os.path.join(out, "year=2019"))) == ["month=7", "month=8"]
+    july = converted.where("year = 2019 AND month = 7")
+    assert sorted(r.temperature for r in july.collect()) == [20.0, 22.0]
+    plan = july._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan
