@@ -19,9 +19,9 @@ raise a day's maximum or add a day, so every day before the station's
 earliest changed date keeps its value.  Let the *anchor* be the last cool
 day before that date: runs ending before the anchor cannot change, and runs
 after it depend only on days from the anchor on.  So only days from the
-anchor are read (a look-back window finds it), the records after it are
-recomputed, and the earlier records are carried over from the previous
-state.  A station with no cool day inside the look-back window is
+anchor are read (look-back windows of widening length find it), the records
+after it are recomputed, and the earlier records are carried over from the
+previous state.  A station with no cool day inside the widest window is
 recomputed from its full series.
 """
 
@@ -194,28 +194,44 @@ class StationRecordsTable:
         if earliest is None:
             revised = spark.createDataFrame([], RECORD_SCHEMA)
         else:
-            revised = self._revise(spark, changed, earliest - dt.timedelta(days=self.lookback_days), bid)
+            revised = self._revise(spark, changed, earliest, bid)
         revised.select(*RECORD_NAMES).write.mode("overwrite").parquet(f"{self.records}/batch_id={bid}")
         changed.select("station", F.lit(bid).cast("bigint").alias("batch_id")).write.mode(
             "overwrite"
         ).parquet(f"{self.touched}/batch_id={bid}")
 
-    def _revise(self, spark: SparkSession, changed: DataFrame, since: dt.date, bid: int) -> DataFrame:
+    def _revise(self, spark: SparkSession, changed: DataFrame, earliest: dt.date, bid: int) -> DataFrame:
+        """The complete records of every touched station after this batch.
+
+        Anchors are searched in widening look-back windows (the configured
+        days, then eight times as many); only stations without a cool day in
+        the widest window are read whole.
+        """
         warm = F.lit(float(self.rule.warm))
-        recent = self.daily.read(spark, since).join(changed, "station")
-        anchors = (
-            recent.where((F.col("max_temperature") < warm) & (F.col("obs_date") < F.col("changed_from")))
-            .groupBy("station")
-            .agg(F.max("obs_date").alias("anchor"))
-        )
-        from_anchor = (
-            recent.join(anchors, "station")
-            .where(F.col("obs_date") >= F.col("anchor"))
-            .select("station", "obs_date", "max_temperature")
-        )
-        unanchored = changed.join(anchors, "station", "left_anti").select("station")
-        whole = self.daily.read(spark).join(unanchored, "station", "left_semi")
-        fresh = runs.heatwave_records(from_anchor.unionByName(whole), self.rule)
+        pending = changed
+        anchored_parts, anchor_tables = [], []
+        for days in (self.lookback_days, 8 * self.lookback_days):
+            since = earliest - dt.timedelta(days=days)
+            recent = self.daily.read(spark, since).join(pending, "station")
+            anchors = (
+                recent.where((F.col("max_temperature") < warm) & (F.col("obs_date") < F.col("changed_from")))
+                .groupBy("station")
+                .agg(F.max("obs_date").alias("anchor"))
+            )
+            anchored_parts.append(
+                recent.join(anchors, "station")
+                .where(F.col("obs_date") >= F.col("anchor"))
+                .select("station", "obs_date", "max_temperature")
+            )
+            anchor_tables.append(anchors)
+            pending = pending.join(anchors, "station", "left_anti")
+        whole = self.daily.read(spark).join(pending.select("station"), "station", "left_semi")
+        series_parts = anchored_parts + [whole]
+        history = series_parts[0]
+        for part in series_parts[1:]:
+            history = history.unionByName(part)
+        fresh = runs.heatwave_records(history, self.rule)
+        anchors = anchor_tables[0].unionByName(anchor_tables[1])
         kept = (
             self.read(spark, before_batch=bid)
             .join(anchors, "station")

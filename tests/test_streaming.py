@@ -176,7 +176,7 @@ def test_a_batch_that_fails_halfway_is_redone_on_restart(spark, scratch, monkeyp
     assert got == _batch_records(spark, files)
 
 
-@pytest.mark.parametrize("lookback", [1, 62])
+@pytest.mark.parametrize("lookback", [1, 3, 62])
 def test_incremental_revision_equals_a_full_recompute_after_every_batch(spark, scratch, lookback):
     import random
 
