@@ -48,6 +48,21 @@ def rule_sensitivity(records_by_rule: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def heatwave_degree_days(heatwave_days: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
+    """Per record: degree-days above the warm threshold, a severity measure.
+
+    Takes the output of ``runs.heatwave_days``; the degree-days of a record
+    are the sum over its observed days of ``max_temperature - warm``, and
+    ``mean_excess`` is that sum divided by the record's observed days.
+    """
+    excess = F.col(T) - F.lit(float(rule.warm))
+    return heatwave_days.groupBy("station", "from_inclusive").agg(
+        F.count(F.lit(1)).alias("duration"),
+        F.sum(excess).alias("degree_days"),
+        F.avg(excess).alias("mean_excess"),
+    )
+
+
 def monthly_heatwave_days(heatwave_days: DataFrame) -> DataFrame:
     """Per station and calendar month: observed days inside a heatwave, and the tropical ones.
 

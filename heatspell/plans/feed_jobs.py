@@ -160,6 +160,11 @@ def feed_yearly_heatwave_summary(spark: SparkSession, tables_dir: str) -> DataFr
     return reports.yearly_heatwave_summary(feed_heatwave_records(spark, tables_dir))
 
 
+def feed_heatwave_degree_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per heatwave record: degree-days above 25.0 and the mean daily excess."""
+    return reports.heatwave_degree_days(feed_heatwave_days(spark, tables_dir))
+
+
 def feed_monthly_heatwave_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and month: days inside heatwaves, tropical ones, and records touching the month."""
     return reports.monthly_heatwave_days(feed_heatwave_days(spark, tables_dir))
