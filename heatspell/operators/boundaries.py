@@ -60,7 +60,9 @@ def _ends(marks: DataFrame, rule: EpisodeRule, keys: Keys) -> DataFrame:
     ).select(*keys, F.col("obs_date").alias("end_date"), "run_id")
 
 
-def run_starts(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
+def run_starts(
+    daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION
+) -> DataFrame:
     """Days that may start an episode.
 
     A warm day whose previous observed day exists and is cool, and whose
@@ -70,12 +72,16 @@ def run_starts(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys =
     return _starts(_boundary_marks(daily, rule, keys), rule, keys).select(*keys, "start_date")
 
 
-def run_ends(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
+def run_ends(
+    daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION
+) -> DataFrame:
     """Days that may end an episode: the mirror image of ``run_starts``."""
     return _ends(_boundary_marks(daily, rule, keys), rule, keys).select(*keys, "end_date")
 
 
-def number_run_boundaries(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
+def number_run_boundaries(
+    daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION
+) -> DataFrame:
     """Every run start with ``interval_id``: the number of earlier starts of its key."""
     by_start = Window.partitionBy(*keys).orderBy("start_date")
     return run_starts(daily, rule, keys).select(
@@ -85,7 +91,9 @@ def number_run_boundaries(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, ke
     )
 
 
-def pair_run_boundaries(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
+def pair_run_boundaries(
+    daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION
+) -> DataFrame:
     """Intervals: each start joined to the end of the same warm run.
 
     Starts and ends without a partner (runs open at an edge of the series)
@@ -133,11 +141,15 @@ def _candidate_days(daily: DataFrame, rule: EpisodeRule, keys: Keys) -> DataFram
     )
 
 
-def label_days_by_interval(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
+def label_days_by_interval(
+    daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION
+) -> DataFrame:
     """Every warm day with the id of the candidate interval holding it, else null."""
     return _candidate_days(daily, rule, keys).select(*keys, "obs_date", T, "interval_id")
 
 
-def days_in_intervals(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
+def days_in_intervals(
+    daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION
+) -> DataFrame:
     """The daily maxima that fall inside some candidate interval, each day once."""
     return _candidate_days(daily, rule, keys).where(F.col("candidate")).select(*keys, "obs_date", T)

@@ -135,12 +135,16 @@ def feed_days_in_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return boundaries.days_in_intervals(readings_daily_max(spark, tables_dir))
 
 
-def feed_records_from(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2019, 1, 1)) -> DataFrame:
+def feed_records_from(
+    spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2019, 1, 1)
+) -> DataFrame:
     """Records starting on or after ``start``."""
     return records.records_from(feed_heatwave_records(spark, tables_dir), start)
 
 
-def feed_records_to(spark: SparkSession, tables_dir: str, end: dt.date = dt.date(2020, 12, 31)) -> DataFrame:
+def feed_records_to(
+    spark: SparkSession, tables_dir: str, end: dt.date = dt.date(2020, 12, 31)
+) -> DataFrame:
     """Records ending on or before ``end``."""
     return records.records_to(feed_heatwave_records(spark, tables_dir), end)
 

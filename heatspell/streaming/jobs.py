@@ -156,7 +156,10 @@ def run_watermarked_daily_max(
         .option("checkpointLocation", checkpoint_dir)
         .option("path", output_dir)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
