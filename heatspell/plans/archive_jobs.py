@@ -109,7 +109,7 @@ def convert_raw_to_parquet(
     """Convert the gzip files once into a typed observation table partitioned by year and month.
 
     Kept lines only (comments, unreadable and non-finite lines removed;
-    repeated lines stay).  The reading's own month decides the partition.
+    repeated lines stay).  ``output_path`` must not exist yet.  The reading's own month decides the partition.
     No shuffle: each task writes the months its files hold, sorted locally,
     and files are capped in size.
     """
@@ -123,7 +123,7 @@ def convert_raw_to_parquet(
     )
     (
         typed.sortWithinPartitions("year", "month")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("year", "month")
         .parquet(output_path)
@@ -248,13 +248,14 @@ def publish_validated_archive(
 ) -> DataFrame:
     """Publish the valid legacy records and quarantine the others with their violations.
 
-    Returns the published archive read back.
+    The archive folder is replaced; the quarantine folder must not exist
+    yet.  Returns the published archive read back.
     """
     base = fs.fresh_dir(spark, "legacy-publish") if archive_dir is None or quarantine_dir is None else None
     archive_dir = archive_dir or f"{base}/archive"
     quarantine_dir = quarantine_dir or f"{base}/quarantine"
     checked = legacy_checked(spark, tables_dir)
-    records.invalid_records(checked).write.mode("overwrite").parquet(quarantine_dir)
+    records.invalid_records(checked).write.mode("errorifexists").parquet(quarantine_dir)
     archive_store.write_records(records.valid_distinct_records(checked), archive_dir)
     return archive_store.read_records(spark, archive_dir)
 

@@ -49,9 +49,9 @@ def raw_daily_max(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_rejects_quarantine(
     spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None
 ) -> DataFrame:
-    """Write every rejected raw line with its reason to a quarantine table, and read it back."""
+    """Write every rejected raw line with its reason to a new quarantine table, and read it back."""
     target = quarantine_dir or fs.fresh_dir(spark, "raw-line-rejects")
-    ingest.raw_line_rejects(raw_lines(spark, tables_dir)).write.mode("overwrite").parquet(target)
+    ingest.raw_line_rejects(raw_lines(spark, tables_dir)).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

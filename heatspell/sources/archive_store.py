@@ -112,8 +112,8 @@ def records_as_json(records: DataFrame) -> DataFrame:
 
 
 def export_records_json(records: DataFrame, path: str) -> None:
-    """Write records as JSON lines (text files) into the folder ``path``."""
-    records_as_json(records).write.mode("overwrite").text(path)
+    """Write records as JSON lines (text files) into the new folder ``path``."""
+    records_as_json(records).write.mode("errorifexists").text(path)
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
