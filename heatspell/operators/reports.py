@@ -184,13 +184,14 @@ def station_day_gaps(daily: DataFrame) -> DataFrame:
 
 
 def approx_daily_max_quantiles(
-    daily: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 10_000
+    daily: DataFrame, quantiles: tuple[float, ...] = (0.5, 0.9, 0.99), accuracy: int = 1_000
 ) -> DataFrame:
     """Per station: the exact number of daily maxima and approximate percentiles.
 
     ``percentile_approx`` keeps a bounded sketch per station and merges
     partial sketches across partitions; with the default accuracy the rank
-    error is at most n / 10,000.
+    error is at most n / 1,000, well inside a tolerance of 1% of n, while
+    the sketch per station stays a tenth of Spark's default size.
     """
     names = [f"p{round(q * 100):d}" for q in quantiles]
     agg = daily.groupBy("station").agg(
