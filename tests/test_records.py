@@ -216,3 +216,19 @@ def test_request_counts_with_no_records(spark):
                                 "request_id long, station string, from_inclusive string, to_inclusive string")
     got = sorted(tuple(r) for r in requests.range_request_counts(qdf, empty).collect())
     assert got == [(1, 0, None), (2, 0, None)]
+
+
+def test_publishing_quarantines_every_invalid_row_with_its_violations(spark, scratch):
+    from heatspell.plans import archive_jobs
+    from tests.support import data_dir
+
+    tables = data_dir("odd")
+    archive_dir, quarantine_dir = os.path.join(scratch, "a"), os.path.join(scratch, "q")
+    published = archive_jobs.publish_validated_archive(spark, tables, archive_dir, quarantine_dir)
+    checked = archive_jobs.legacy_checked(spark, tables)
+    quarantined = spark.read.parquet(quarantine_dir)
+    assert quarantined.count() == checked.where(F.size("violations") > 0).count() > 0
+    assert quarantined.where(F.size("violations") == 0).count() == 0
+    assert published.count() == checked.where(F.size("violations") == 0).dropDuplicates().count()
+    with pytest.raises(Exception):
+        archive_jobs.publish_validated_archive(spark, tables, archive_dir, quarantine_dir)
