@@ -199,6 +199,30 @@ class StationRecordsTable:
         changed.select("station", F.lit(bid).cast("bigint").alias("batch_id")).write.mode(
             "overwrite"
         ).parquet(f"{self.touched}/batch_id={bid}")
+        every = self.daily.compact_every
+        if every and bid > 0 and bid % every == 0:
+            self.compact(spark, bid)
+
+    def _snapshot(self, spark: SparkSession) -> dict | None:
+        text = fs.read_text(spark, f"{self.root}/{SNAPSHOT_POINTER}")
+        return None if text is None else json.loads(text)
+
+    def compact(self, spark: SparkSession, upto_batch: int) -> None:
+        """Store the current records of every station as a snapshot covering batches up to ``upto_batch``.
+
+        Later reads take the snapshot plus the markers and records of newer
+        batches only, so a read does not grow with the number of batches.
+        """
+        snap = self._snapshot(spark)
+        if snap is not None and snap["upto_batch"] >= upto_batch:
+            return
+        path = f"{self.root}/snapshots/upto={int(upto_batch)}"
+        self.read(spark).write.mode("overwrite").parquet(path)
+        fs.write_text(
+            spark,
+            f"{self.root}/{SNAPSHOT_POINTER}",
+            json.dumps({"upto_batch": int(upto_batch), "path": path}),
+        )
 
     def _revise(self, spark: SparkSession, changed: DataFrame, earliest: dt.date, bid: int) -> DataFrame:
         """The complete records of every touched station after this batch.
@@ -243,13 +267,25 @@ class StationRecordsTable:
     def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """Current records: per station, those of the latest batch that marked it.
 
-        With ``before_batch``, the state as it was before that batch.
+        With ``before_batch``, the state as it was before that batch (a
+        snapshot taken at a later batch may stand in for it; records ending
+        before a revised station's anchor, the only ones taken from this
+        state, are the same in both).
         """
+        snap = self._snapshot(spark)
         if not fs.has_data_files(spark, self.touched):
             return spark.createDataFrame([], RECORD_SCHEMA)
         markers = spark.read.schema(MARKER_SCHEMA).parquet(self.touched)
+        if snap is not None:
+            markers = markers.where(F.col("batch_id") > F.lit(snap["upto_batch"]))
         if before_batch is not None:
             markers = markers.where(F.col("batch_id") < F.lit(int(before_batch)))
         latest = markers.groupBy("station").agg(F.max("batch_id").alias("batch_id"))
         stored = spark.read.schema(STORED_RECORD_SCHEMA).parquet(self.records)
-        return stored.join(latest, ["station", "batch_id"], "left_semi").select(*RECORD_NAMES)
+        recent = stored.join(latest, ["station", "batch_id"], "left_semi").select(*RECORD_NAMES)
+        if snap is None:
+            return recent
+        base = spark.read.schema(RECORD_SCHEMA).parquet(snap["path"]).join(
+            latest.select("station"), "station", "left_anti"
+        )
+        return base.select(*RECORD_NAMES).unionByName(recent)
