@@ -25,10 +25,10 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--root", required=True, help="folder holding 1.0/1.0/YYYY/MM/<batch>/*.gz")
     b.add_argument("--output", required=True, help="archive folder to write")
     b.add_argument("--station", action="append", help="keep only this station (repeatable)")
-    b.add_argument("--warm", type=float, default=25.0)
-    b.add_argument("--tropical", type=float, default=30.0)
-    b.add_argument("--min-days", type=int, default=5)
-    b.add_argument("--min-tropical", type=int, default=3)
+    b.add_argument("--warm", type=float, default=25.0, help="a day is warm at this maximum or more")
+    b.add_argument("--tropical", type=float, default=30.0, help="a day is tropical at this maximum or more")
+    b.add_argument("--min-days", type=int, default=5, help="least observed days in an episode")
+    b.add_argument("--min-tropical", type=int, default=3, help="least tropical days in an episode")
     b.add_argument("--refresh", action="store_true", help="rebuild even if a matching build exists")
 
     q = sub.add_parser("query", help="records wholly inside an optional date range")
