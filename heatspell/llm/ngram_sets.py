@@ -41,6 +41,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
+class RollingHash:
+    """Hashes of any part of a text, as differences of one running polynomial over its bytes."""
+
+    def __init__(self, text: bytes) -> None:
+        data = np.frombuffer(text, np.uint8)
+        self._running = np.zeros(len(data) + 1, _U)
+        np.cumsum(_BYTE_VALUES[data] * _POWERS.upto(len(data)), out=self._running[1:])
+
+    def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of the bytes from each start up to its end."""
+        return mix((self._running[ends] - self._running[starts]) * _INVERSES.upto(len(self._running))[starts])
+
+    def every(self, length: int) -> np.ndarray:
+        """Hashes of all substrings of a length, by start."""
+        n = max(0, len(self._running) - length)
+        return mix((self._running[length:] - self._running[:n]) * _INVERSES.upto(n))
+
+
 def ngram_set(text: bytes, width: int) -> np.ndarray:
     """Sorted hashes of the distinct ``width``-word n-grams of a text.
 
@@ -52,14 +70,10 @@ def ngram_set(text: bytes, width: int) -> np.ndarray:
     joined = b" ".join(text.lower().split())
     if not joined:
         return np.empty(0, _U)
-    data = np.frombuffer(joined, np.uint8)
-    running = np.zeros(len(data) + 1, _U)
-    np.cumsum(_BYTE_VALUES[data] * _POWERS.upto(len(data)), out=running[1:])
-    spaces = np.flatnonzero(data == _SPACE)
-    starts, ends = np.append(0, spaces + 1), np.append(spaces, len(data))
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == _SPACE)
+    starts, ends = np.append(0, spaces + 1), np.append(spaces, len(joined))
     n = max(1, len(starts) - width + 1)
-    starts, ends = starts[:n], ends[-n:]
-    return np.unique(mix((running[ends] - running[starts]) * _INVERSES.upto(len(data))[starts]))
+    return np.unique(RollingHash(joined).between(starts[:n], ends[-n:]))
 
 
 #: Bits of a sketch: bit i is the parity of the number of elements in bucket i.
@@ -76,6 +90,8 @@ PARTS = 20
 _CELLS = 3
 #: Elements that a partition holds at the top of its size band.
 _PART_ELEMENTS = 5.25
+#: A signature of fewer elements would bring together all texts that share one common phrase.
+_LEAST_ELEMENTS = 2
 _ROUND_KEYS = _constants(2, PARTS)
 _PLACE_KEYS = _constants(3, PARTS * _CELLS)
 _FACTORS = _constants(4, 2) | _U(1)
@@ -102,7 +118,7 @@ def _band_signatures(elements: np.ndarray, band: int) -> np.ndarray:
     # Each pair of a partition's three cells: one differing cell leaves one pair intact.
     pairs = sums * _FACTORS[0] + np.roll(sums, 1, axis=1) * _FACTORS[1]
     signatures = mix(pairs + _PLACE_KEYS.reshape(PARTS, _CELLS) + _U(band))
-    return signatures[(counts + np.roll(counts, 1, axis=1)) > 0]
+    return signatures[(counts + np.roll(counts, 1, axis=1)) >= _LEAST_ELEMENTS]
 
 
 def part_enum_signatures(elements: np.ndarray, threshold: float) -> np.ndarray:
@@ -111,9 +127,10 @@ def part_enum_signatures(elements: np.ndarray, threshold: float) -> np.ndarray:
     Sizes fall into bands, each twice as wide as the one before; a set that
     could match one in the next band signs for both.  The domain of elements
     is cut into partitions of three cells, and each two cells of a partition
-    give a signature of the elements in them.  At a similarity of 0.75 a
-    partition fails with probability 0.37 at most, all of them with less than
-    one in a hundred million.
+    give a signature of the elements in them.  Which elements fall together is
+    random, so the chance that no signature survives the differences shrinks
+    with every partition: below one in a million at a similarity of 0.75, and
+    far less above it.
     """
     n = len(elements)
     if not n:
