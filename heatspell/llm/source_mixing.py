@@ -37,7 +37,8 @@ def topic(text: Column) -> Column:
 
 def words(text: Column) -> Column:
     """Words separated by single spaces or line breaks: a cheap measure of a text's tokens."""
-    return F.length(text) - F.length(F.translate(text, " \n", "")) + 1
+    gaps = F.length(text) - F.length(F.translate(text, " \n", ""))
+    return F.when(F.length(text) > 0, gaps + 1).otherwise(0)
 
 
 def tempered_shares(cells: DataFrame, column: str, power: float) -> DataFrame:
@@ -92,13 +93,14 @@ def mix_sources(
     seed: int = 17,
     id_column: str = "doc_id",
     tokens_column: str = "tokens",
+    carried: tuple[str, ...] = (),
 ) -> DataFrame:
     """Draws documents so that every one of ``columns`` has its target shares of tokens.
 
     Without ``targets`` the shares are those of the corpus raised to
     ``power``: large sources shrink, small ones grow.  Returns the id column,
-    ``columns``, the tokens column, probability and sampled; the sample is the
-    largest that needs no document twice.
+    ``columns``, the tokens column, probability, sampled and the ``carried``
+    columns; the sample is the largest that needs no document twice.
 
     Nulls in ``columns`` form a value of their own.  Documents without tokens
     (null, zero or less) are never drawn.  A row's fate depends on its id
@@ -106,7 +108,7 @@ def mix_sources(
     combination.  Other columns are ignored; no rows give no rows.
     """
     tokens = F.greatest(F.coalesce(F.col(tokens_column), F.lit(0)), F.lit(0)).cast("bigint")
-    rows = docs.select(id_column, *columns, tokens.alias("tokens"))
+    rows = docs.select(id_column, *columns, tokens.alias("tokens"), *carried)
     cells = stored(rows.groupBy(*columns).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
     if targets is None:
         targets = {c: tempered_shares(cells, c, power) for c in columns}
@@ -115,9 +117,9 @@ def mix_sources(
     highest = rates.agg(F.max("ratio")).first()[0] or 1.0
     # The table of combinations is broadcast only if its files are small; a hot combination is split otherwise.
     rates = rates.select(
-        *[F.col(c).alias(f"_{i}") for i, c in enumerate(columns)], (F.col("ratio") / highest).alias("probability")
+        *[F.col(c).alias(f"_cell_{i}") for i, c in enumerate(columns)], (F.col("ratio") / highest).alias("probability")
     )
-    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{i}")) for i, c in enumerate(columns)])
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_cell_{i}")) for i, c in enumerate(columns)])
     draw = F.shiftrightunsigned(F.xxhash64(id_column, F.lit(seed)), 11) / float(1 << 53)
     return rows.join(rates, same).select(
         id_column,
@@ -125,15 +127,17 @@ def mix_sources(
         F.col("tokens").alias(tokens_column),
         "probability",
         ((F.col("tokens") > 0) & (draw < F.col("probability"))).alias("sampled"),
+        *carried,
     )
 
 
-def mix_documents(docs: DataFrame) -> DataFrame:
+def mix_documents(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Mixes documents by source, language and topic; texts are measured in words."""
-    return mix_sources(
-        docs.select("doc_id", "source", "lang", topic(F.col("text")).alias("topic"), words(F.col("text")).alias("tokens")),
-        ["source", "lang", "topic"],
+    text = F.coalesce("text", F.lit(""))
+    named = docs.select(
+        "doc_id", "source", "lang", topic(text).alias("topic"), words(text).alias("tokens"), *carried
     )
+    return mix_sources(named, ["source", "lang", "topic"], carried=carried)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
