@@ -30,16 +30,26 @@ def relative_path(file_path: Column, root_path: str) -> Column:
     return F.url_decode(F.regexp_replace(relative, r"\+", "%2B"))
 
 
+# Spark forgets streamed files after a week by default, and then skips new files
+# that are older than that: a backfill or a copy that keeps its times would be lost.
+NEVER_TOO_OLD = "36500d"
+
+
+def _without_return(line: Column) -> Column:
+    r"""A line without the carriage return of a ``\r\n`` ending; one inside the line stays."""
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
 def scan_gzip_text(spark: SparkSession, root: str, pattern: str = OBSERVATION_GLOB) -> DataFrame:
-    """Every line of every file matching ``root/pattern``, with the file it came from.
+    r"""Every line of every file matching ``root/pattern``, with the file it came from.
 
     Comment and empty lines are kept and text is byte for byte, without the
-    line break.  ``file_path`` is relative to ``root``.
+    line break (``\n`` or ``\r\n``; a lone ``\r`` is text).  ``file_path`` is relative to ``root``.
     """
-    lines = spark.read.text(f"{root.rstrip('/')}/{pattern}")
+    lines = spark.read.text(f"{root.rstrip('/')}/{pattern}", lineSep="\n")
     return lines.select(
         relative_path(F.col("_metadata.file_path"), encoded_path(spark, root)).alias("file_path"),
-        "value",
+        _without_return(F.col("value")).alias("value"),
     )
 
 
@@ -51,11 +61,11 @@ def stream_gzip_text(
     The streaming file source records every file it has processed in the
     query's checkpoint, so a restarted query never reads a file twice.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", NEVER_TOO_OLD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(f"{root.rstrip('/')}/{pattern}")
     return lines.select(
         relative_path(F.col("_metadata.file_path"), encoded_path(spark, root)).alias("file_path"),
-        "value",
+        _without_return(F.col("value")).alias("value"),
     )

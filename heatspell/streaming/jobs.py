@@ -8,6 +8,8 @@ running with the given processing-time trigger.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,15 +18,16 @@ from pyspark.sql.types import StructType
 from heatspell.functions import is_usable_temperature, utc_date
 from heatspell.operators import ingest, series
 from heatspell.params import DEFAULT_LAYOUT, DEFAULT_RULE, EpisodeRule, FixedWidthLayout
-from heatspell.sources.gzip_text import OBSERVATION_GLOB, stream_gzip_text
-from heatspell.streaming.tables import DailyMaxTable, StationRecordsTable
+from heatspell.sources.gzip_text import NEVER_TOO_OLD, OBSERVATION_GLOB, stream_gzip_text
+from heatspell.sources import fs
+from heatspell.streaming.tables import BatchNumbers, DailyMaxTable, StationRecordsTable
 
 
 def stream_readings(
     spark: SparkSession, source_dir: str, schema: StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Feed rows arriving as Parquet files in ``source_dir``, in arrival order of the files."""
-    reader = spark.readStream.schema(schema).format("parquet")
+    reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", NEVER_TOO_OLD)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(source_dir)
@@ -32,12 +35,21 @@ def stream_readings(
 
 def _start(
     stream: DataFrame,
-    handler,
+    process,
+    table_root: str,
     checkpoint_dir: str,
     available_now: bool,
     processing_time: str,
     name: str,
 ) -> StreamingQuery:
+    """Runs ``process(batch, number)`` on every batch, numbered across all streams into the table."""
+    numbers = BatchNumbers(table_root)
+
+    def handler(batch: DataFrame, batch_id: int) -> None:
+        # Spark gives every checkpoint an id, which outlives restarts.
+        stream_id = json.loads(fs.read_text(batch.sparkSession, f"{checkpoint_dir.rstrip('/')}/metadata"))["id"]
+        process(batch, numbers.number(batch.sparkSession, stream_id, batch_id))
+
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint_dir)
     writer = writer.foreachBatch(handler)
     if available_now:
@@ -64,7 +76,7 @@ def run_daily_max_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.add_batch(series.observations_from_readings(batch), batch_id)
 
-    return _start(readings, handle, checkpoint_dir, available_now, processing_time, "daily-max")
+    return _start(readings, handle, table_root, checkpoint_dir, available_now, processing_time, "daily-max")
 
 
 def run_records_stream(
@@ -82,7 +94,7 @@ def run_records_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.process_batch(series.observations_from_readings(batch), batch_id)
 
-    return _start(readings, handle, checkpoint_dir, available_now, processing_time, "episode-records")
+    return _start(readings, handle, table_root, checkpoint_dir, available_now, processing_time, "episode-records")
 
 
 def run_archive_build_stream(
@@ -112,7 +124,7 @@ def run_archive_build_stream(
         obs = ingest.observations_from_lines(batch, layout).select("station", "obs_date", "temperature")
         table.process_batch(obs, batch_id)
 
-    return _start(lines, handle, checkpoint_dir, available_now, processing_time, "archive-build")
+    return _start(lines, handle, table_root, checkpoint_dir, available_now, processing_time, "archive-build")
 
 
 def watermarked_daily_max(readings: DataFrame, delay: str = "2 days") -> DataFrame:
@@ -164,14 +176,24 @@ def run_watermarked_daily_max(
 
 
 def processed_files(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
-    """The files a file-source stream has committed, read from its checkpoint.
+    """The files whose batches a file-source stream has finished, one row per file path.
 
-    The streaming file source records every processed file in the query's
-    checkpoint (``sources/0``); this is the durable list that lets a
-    restarted build skip finished files.  One row per file path.
+    Spark lists a batch's files in the checkpoint before it runs the batch,
+    and commits the batch after its results are stored.  Only files up to the
+    last commit are returned.
     """
-    log = spark.read.text(f"{checkpoint_dir.rstrip('/')}/sources/0/*")
-    entries = log.where(F.col("value").startswith("{")).select(
+    root = checkpoint_dir.rstrip("/")
+    columns = "path string, batch_id long"
+    if not fs.has_data_files(spark, f"{root}/commits"):
+        return spark.createDataFrame([], columns)
+    number = F.regexp_extract("_metadata.file_path", r"/(\d+)$", 1).cast("long")
+    committed = spark.read.text(f"{root}/commits/*").agg(F.max(number)).first()[0]
+    offset = F.get_json_object("value", "$.logOffset").cast("long")
+    upto = spark.read.text(f"{root}/offsets/{committed}").agg(F.max(offset)).first()[0]
+    entries = spark.read.text(f"{root}/sources/0/*").where(F.col("value").startswith("{")).select(
         F.from_json("value", "path string, timestamp long, batchId long").alias("e")
     )
-    return entries.groupBy(F.col("e.path").alias("path")).agg(F.min("e.batchId").alias("batch_id"))
+    return (
+        entries.where(F.col("e.batchId") <= F.lit(upto))
+        .groupBy(F.col("e.path").alias("path")).agg(F.min("e.batchId").alias("batch_id"))
+    )

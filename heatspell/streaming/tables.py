@@ -59,6 +59,39 @@ SNAPSHOT_SCHEMA = StructType(DAILY_SCHEMA.fields + [StructField("obs_year", Inte
 SNAPSHOT_POINTER = "_SNAPSHOT"
 
 
+class BatchNumbers:
+    """Numbers the batches that reach a table, whatever streams they come from.
+
+    Every stream counts its own batches from zero.  A table needs one order
+    for all of them, or a stream with a new checkpoint would overwrite the
+    batches of the one before it.  A batch that is run again after a failure
+    keeps its number.  One stream writes to a table at a time.
+    """
+
+    def __init__(self, table_root: str):
+        self.root = table_root.rstrip("/")
+        self.path = f"{self.root}/_BATCHES"
+
+    def number(self, spark: SparkSession, stream_id: str, batch_id: int) -> int:
+        text = fs.read_text(spark, self.path)
+        state = {"next": self._first_free(spark), "streams": {}} if text is None else json.loads(text)
+        last = state["streams"].get(stream_id)
+        if last is not None and last[0] == batch_id:
+            return last[1]
+        number = state["next"]
+        state["next"] += 1
+        state["streams"][stream_id] = [batch_id, number]
+        fs.write_text(spark, self.path, json.dumps(state))
+        return number
+
+    def _first_free(self, spark: SparkSession) -> int:
+        """The number after the batches of a table that was written before batches were numbered."""
+        for batches in (f"{self.root}/batches", f"{self.root}/daily/batches"):
+            if fs.has_data_files(spark, batches):
+                return spark.read.schema(PARTIAL_SCHEMA).parquet(batches).agg(F.max("batch_id")).first()[0] + 1
+        return 0
+
+
 class DailyMaxTable:
     """Daily maxima per station, merged on read from per-batch partial maxima.
 

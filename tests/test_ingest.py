@@ -147,3 +147,11 @@ def test_conversion_partitions_by_reading_month(spark, scratch):
     assert sorted(r.temperature for r in july.collect()) == [20.0, 22.0]
     plan = july._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan
+
+
+def test_only_line_feeds_end_a_line(spark, scratch):
+    folder = os.path.join(scratch, "1.0", "1.0", "2019", "07", "b000")
+    os.makedirs(folder)
+    with gzip.open(os.path.join(folder, "obs.gz"), "wb") as f:
+        f.write(b"one\rtwo\nthree\r\nfour")
+    assert sorted(r.value for r in scan_gzip_text(spark, scratch).collect()) == ["four", "one\rtwo", "three"]

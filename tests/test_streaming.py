@@ -200,3 +200,59 @@ def test_incremental_revision_equals_a_full_recompute_after_every_batch(spark, s
         got = sorted(tuple(r) for r in table.read(spark).collect())
         assert got == sorted(tuple(r) for r in want.collect()), f"after batch {i}"
     assert got
+
+
+def test_files_older_than_those_already_read_are_not_skipped(spark, scratch):
+    source, table, ckpt = (os.path.join(scratch, x) for x in ("source", "table", "ckpt"))
+    os.makedirs(source)
+    first, second, third = _arrivals()
+    month = 30 * 86_400
+    _write(second, os.path.join(source, "b.parquet"), 1_600_000_000)
+    run_daily_max_stream(stream_readings(spark, source, SCHEMA), table, ckpt).awaitTermination()
+    _write(first + third, os.path.join(source, "a.parquet"), 1_600_000_000 - month)
+    run_daily_max_stream(stream_readings(spark, source, SCHEMA), table, ckpt).awaitTermination()
+    expected = series.daily_max_of_readings(spark.read.schema(SCHEMA).parquet(source))
+    assert sorted(map(tuple, DailyMaxTable(table).read(spark).collect())) == sorted(map(tuple, expected.collect()))
+
+
+@pytest.mark.parametrize("every", [1, 25])
+def test_a_new_checkpoint_on_an_existing_table_loses_nothing(spark, scratch, every):
+    table = os.path.join(scratch, "table")
+    sources = []
+    for i, rows in enumerate(_arrivals()):
+        source = os.path.join(scratch, f"source-{i}")
+        os.makedirs(source)
+        _write(rows, os.path.join(source, "a.parquet"), 1_600_000_000)
+        sources.append(source)
+        checkpoint = os.path.join(scratch, f"ckpt-{i}")
+        stream = stream_readings(spark, source, SCHEMA)
+        run_records_stream(stream, table, checkpoint, compact_every=every).awaitTermination()
+    everything = series.daily_max_of_readings(spark.read.schema(SCHEMA).parquet(*sources))
+    got = StationRecordsTable(table).read(spark).collect()
+    expected = runs.heatwave_records(everything).select(got[0].__fields__ if got else "*").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected)) and expected
+
+
+def test_files_of_a_failed_batch_are_not_listed_as_processed(spark, scratch, monkeypatch):
+    root, table, ckpt = (os.path.join(scratch, x) for x in ("raw", "table", "ckpt"))
+    folder = os.path.join(root, "1.0", "1.0", "2019", "07", "b000")
+    os.makedirs(folder)
+
+    def deliver(name):
+        with gzip.open(os.path.join(folder, name), "wb") as f:
+            f.write(b"# made-up file without observations\n")
+
+    deliver("one.gz")
+    run_archive_build_stream(spark, root, table, ckpt).awaitTermination()
+    deliver("two.gz")
+    with monkeypatch.context() as patch:
+        patch.setattr(StationRecordsTable, "process_batch", lambda *a: 1 / 0)
+        with pytest.raises(Exception):
+            run_archive_build_stream(spark, root, table, ckpt).awaitTermination()
+
+    def names():
+        return sorted(r.path.rsplit("/", 1)[-1] for r in processed_files(spark, ckpt).collect())
+
+    assert names() == ["one.gz"]
+    run_archive_build_stream(spark, root, table, ckpt).awaitTermination()
+    assert names() == ["one.gz", "two.gz"]
