@@ -41,9 +41,9 @@ def iso_date(text: Column) -> Column:
     """Text that is exactly ``yyyy-MM-dd`` and names a real date, else null.
 
     Impossible dates (2019-02-30), other separators, missing zero padding,
-    spaces and time parts all give null.
+    spaces, signs and time parts all give null.
     """
-    return F.try_to_date(text, "yyyy-MM-dd")
+    return F.when(F.length(text) == 10, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def iso_text(date: Column) -> Column:

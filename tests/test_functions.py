@@ -80,3 +80,10 @@ def test_utc_date_ignores_the_session_zone(spark):
     assert df.select(utc_date(F.col("v"), df.schema["v"].dataType).alias("d")).first().d == dt.date(1969, 12, 31)
     ntz = spark.createDataFrame([(dt.datetime(2019, 7, 1, 0, 0),)], "v timestamp_ntz")
     assert ntz.select(utc_date(F.col("v"), ntz.schema["v"].dataType).alias("d")).first().d == dt.date(2019, 7, 1)
+
+
+def test_iso_dates_have_no_sign(spark):
+    from heatspell.functions import iso_date
+
+    df = spark.createDataFrame([("-2019-07-02",), ("+12019-07-02",), ("2019-07-02",)], "t string")
+    assert [str(r[0]) for r in df.select(iso_date(df.t)).collect()] == ["None", "None", "2019-07-02"]
