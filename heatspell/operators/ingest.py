@@ -210,10 +210,9 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
     Identical means the same number of lines and equal values at every line
     number.  Files are first fingerprinted by line count and two
     order-independent hashes of ``(line_no, value)``, computed as partial
-    aggregates; only files with equal fingerprints become candidate pairs,
-    and each candidate pair is then verified line by line, so the result is
-    exact whatever the hashes do.  The line-level joins are keyed by file and
-    line number; adaptive execution splits a skewed file's partition.
+    aggregates.  Every file of a fingerprint is then compared line by line
+    with one of them, so many copies of a file cost one comparison each; only
+    names are paired.
     """
     h = F.xxhash64("line_no", "value")
     fingerprints = lines.groupBy("file_path").agg(
@@ -221,17 +220,20 @@ def redelivered_files(lines: DataFrame) -> DataFrame:
         F.sum(h.cast("decimal(20,0)")).alias("h_sum"),
         F.bit_xor(F.xxhash64(F.lit("second hash"), "value", "line_no")).alias("h_xor"),
     )
-    a = fingerprints.select(F.col("file_path").alias("file_a"), "lines", "h_sum", "h_xor")
-    b = fingerprints.select(F.col("file_path").alias("file_b"), "lines", "h_sum", "h_xor")
-    candidates = a.join(b, ["lines", "h_sum", "h_xor"]).where(F.col("file_a") < F.col("file_b"))
-    candidates = candidates.select("file_a", "file_b", "lines")
-
-    side_a = lines.select(F.col("file_path").alias("file_a"), "line_no", F.col("value").alias("value_a"))
-    side_b = lines.select(F.col("file_path").alias("file_b"), "line_no", F.col("value").alias("value_b"))
-    matched = (
-        candidates.join(side_a, "file_a")
-        .join(side_b, ["file_b", "line_no"], "left")
-        .groupBy("file_a", "file_b", "lines")
-        .agg(F.count_if(F.col("value_a") == F.col("value_b")).alias("equal_lines"))
+    same = ["lines", "h_sum", "h_xor"]
+    groups = fingerprints.groupBy(*same).agg(F.min("file_path").alias("first"), F.count("*").alias("files"))
+    copies = fingerprints.join(groups.where("files > 1"), same).select("file_path", "first", "lines")
+    others = copies.where("file_path != first")
+    first_lines = lines.select(F.col("file_path").alias("first"), "line_no", F.col("value").alias("first_value"))
+    equal = (
+        others.join(lines.select("file_path", "line_no", "value"), "file_path")
+        .join(first_lines, ["first", "line_no"], "left")
+        .groupBy("file_path", "first", "lines")
+        .agg(F.count_if(F.col("value") == F.col("first_value")).alias("equal_lines"))
+        .where(F.col("equal_lines") == F.col("lines"))
+        .select("file_path", "first", "lines")
     )
-    return matched.where(F.col("equal_lines") == F.col("lines")).select("file_a", "file_b", "lines")
+    files = equal.unionByName(equal.select(F.col("first").alias("file_path"), "first", "lines").distinct())
+    a = files.select(F.col("file_path").alias("file_a"), "first", "lines")
+    b = files.select(F.col("file_path").alias("file_b"), "first")
+    return a.join(b, "first").where("file_a < file_b").select("file_a", "file_b", "lines")

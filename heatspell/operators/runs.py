@@ -217,17 +217,13 @@ def heatwave_days(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys
     ).select(*keys, "obs_date", T, "from_inclusive", (t >= th.tropical).alias("tropical"))
 
 
-MAX_RULES = 1_000
-
-
-def heatwave_records_by_rule(daily: DataFrame, rules: DataFrame, max_rules: int = MAX_RULES) -> DataFrame:
+def heatwave_records_by_rule(daily: DataFrame, rules: DataFrame) -> DataFrame:
     """Records under every rule of a rule table at once, one set per ``rule_id``.
 
     Each rule needs its own run segmentation (runs break below that rule's
-    ``warm``), so every day is looked at once per rule.  The rule table is a
-    parameter table: it is read like any job parameter, after checking that
-    it holds at most ``max_rules`` rows, and each daily row is expanded into
-    one row per rule by ``explode`` inside the generated code, so no join is
+    ``warm``), so every day is looked at once per rule.  The rule table is
+    folded into one array, which a scalar subquery hands to every task, and
+    ``explode`` expands each daily row into one row per rule; no join is
     needed.  The daily series is partitioned by station first, which the
     per-(rule, station) window accepts as it is, so only daily rows cross
     the network, not their copies per rule.  Rules are applied as written,
@@ -240,21 +236,7 @@ def heatwave_records_by_rule(daily: DataFrame, rules: DataFrame, max_rules: int
         F.col("min_days").cast("bigint").alias("min_days"),
         F.col("min_tropical").cast("bigint").alias("min_tropical"),
     )
-    rows = params.limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"more than {max_rules} rules; split the rule table and run it in parts")
-    if not rows:
-        return daily.sparkSession.createDataFrame(
-            [],
-            "rule_id bigint, station string, from_inclusive date, to_inclusive date, "
-            "duration bigint, number_tropical_days bigint, max_temperature double",
-        )
-    rule_values = F.array(
-        *[
-            F.struct(*[F.lit(r[f.name]).cast(f.dataType).alias(f.name) for f in params.schema])
-            for r in rows
-        ]
-    )
+    rule_values = params.agg(F.collect_list(F.struct(*params.columns)).alias("rules")).scalar()
     per_rule = (
         daily.repartition("station")
         .select(*daily.columns, F.explode(rule_values).alias("_rule"))

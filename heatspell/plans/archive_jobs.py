@@ -110,8 +110,8 @@ def convert_raw_to_parquet(
 
     Kept lines only (comments, unreadable and non-finite lines removed;
     repeated lines stay).  ``output_path`` must not exist yet.  The reading's own month decides the partition.
-    No shuffle: each task writes the months its files hold, sorted locally,
-    and files are capped in size.
+    Rows are rebalanced by month before the write, so that the number of files
+    follows each month's data; files are capped in size.
     """
     obs = ingest.observations_from_lines(scan_gzip_text(spark, root), layout)
     typed = obs.select(
@@ -122,7 +122,8 @@ def convert_raw_to_parquet(
         F.month("obs_date").cast("int").alias("month"),
     )
     (
-        typed.sortWithinPartitions("year", "month")
+        typed.hint("rebalance", "year", "month")
+        .sortWithinPartitions("year", "month")
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("year", "month")
