@@ -150,16 +150,19 @@ def top_inner_products(
     )
     # One number per stripe_rows vectors: the greatest length in each stripe, falling.
     longest = [r[1] for r in striped.groupBy("stripe").agg(F.max("norm")).orderBy("stripe").collect()]
-    queries = striped.where(F.col("id") % every == 0).select("id", "vector", "norm")
+    # New names, since queries and vectors come from one table.
+    queries = striped.where(F.col("id") % every == 0).select(
+        F.col("id").alias("query_id"), F.col("vector").alias("query"), F.col("norm").alias("reach")
+    )
     blocks = max(1, -(-queries.count() // block_rows))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
+    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
 
     def search(key: tuple, asked: pa.Table, found: pa.Table) -> pa.Table:
         if not len(asked) or not len(found):
             return pa.table({c: pa.array([], pa.int64()) for c in ["query_id", "vec_id", "score"]})
-        ids = asked["id"].to_numpy()
+        ids = asked["query_id"].to_numpy()
         row, vec_id, score = search_stripe(
-            _matrix(asked["vector"]), ids, asked["floor"].to_numpy(),
+            _matrix(asked["query"]), ids, asked["floor"].to_numpy(),
             _matrix(found["vector"]), found["id"].to_numpy(), rotation, k,
         )
         return pa.table({"query_id": ids[row], "vec_id": vec_id, "score": score.astype(np.int64)})
@@ -167,11 +170,11 @@ def top_inner_products(
     def searched(asked: DataFrame, found: DataFrame) -> DataFrame:
         """``asked`` has a row for each query and stripe to search; each stripe goes to every block of queries."""
         spread = found.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
-            F.col("block").cast("bigint").alias("block"), "stripe", "id", "vector"
+            F.col("block").cast("bigint").alias("vector_block"), F.col("stripe").alias("vector_stripe"), "id", "vector"
         )
         return (
-            asked.select("block", "stripe", "id", "vector", "floor").groupBy("block", "stripe")
-            .cogroup(spread.groupBy("block", "stripe"))
+            asked.select("block", "stripe", "query_id", "query", "floor").groupBy("block", "stripe")
+            .cogroup(spread.groupBy("vector_block", "vector_stripe"))
             .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
         )
 
@@ -187,10 +190,10 @@ def top_inner_products(
         floors = best.groupBy("query_id").agg(
             F.when(F.count("*") >= k, F.min("score")).otherwise(float("-inf")).cast("double").alias("floor")
         )
-        known = queries.join(floors, F.col("id") == F.col("query_id"), "left").fillna(float("-inf"), ["floor"])
+        known = queries.join(floors, "query_id", "left").fillna(float("-inf"), ["floor"])
         # Stripes are in falling order of length, so those worth searching come first.
         reached = F.size(
-            F.filter(F.lit(longest), lambda most: most * F.col("norm") * (1 + 1e-9) >= F.col("floor"))
+            F.filter(F.lit(longest), lambda most: most * F.col("reach") * (1 + 1e-9) >= F.col("floor"))
         )
         asked = known.where(reached > 1).withColumn("stripe", F.explode(F.sequence(F.lit(1), reached - 1)))
         best = best.unionByName(searched(asked, striped.where("stripe > 0")))
