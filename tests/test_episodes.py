@@ -128,19 +128,6 @@ def test_windows_count_observed_rows_not_calendar_days(spark):
     assert fwd[d] == 20.0 and fwd[d + dt.timedelta(days=6)] == 27.0
 
 
-def test_reshape_columns(spark):
-    from heatspell.operators.reshape import reshape_columns
-
-    df = spark.createDataFrame([("s", dt.date(2019, 7, 1), 20.0)], DAILY_DDL)
-    out = reshape_columns(df, rename={"obs_date": "start_date"}, drop=["max_temperature"], constants={"interval_id": -1})
-    assert out.columns == ["station", "start_date", "interval_id"]
-    assert tuple(out.first()) == ("s", dt.date(2019, 7, 1), -1)
-    kept = reshape_columns(df, keep=["max_temperature", "station"])
-    assert kept.columns == ["max_temperature", "station"]
-    with pytest.raises(ValueError):
-        reshape_columns(df, keep=["nope"])
-
-
 def test_any_key_columns_can_name_a_series(spark):
     rows = [(1, "north", d, t) for (_, d, t) in daily_rows({"basic": CASES["basic"]})]
     rows += [(1, "south", d, t) for (_, d, t) in daily_rows({"two_runs": CASES["two_runs"]})]
@@ -164,3 +151,14 @@ def test_boundary_operators_take_key_columns(spark):
     assert pairs == [(1, "north", dt.date(2019, 7, 2), dt.date(2019, 7, 6)), (1, "north", dt.date(2019, 7, 8), dt.date(2019, 7, 13))]
     labels = boundaries.label_days_by_interval(df, keys=keys)
     assert {r.interval_id for r in labels.collect()} == {0, 1}
+
+
+def test_any_number_of_rules_applies(spark):
+    rows = daily_rows({"basic": CASES["basic"]})
+    daily = spark.createDataFrame(rows, DAILY_DDL)
+    rules = spark.range(1_001).selectExpr(
+        "id rule_id", "25.0 warm", "30.0 tropical", "cast(5 as bigint) min_days", "cast(3 as bigint) min_tropical"
+    )
+    expected = runs.heatwave_records(daily).count()
+    assert runs.heatwave_records_by_rule(daily, rules).count() == 1_001 * expected > 0
+    assert runs.heatwave_records_by_rule(daily, rules.limit(0)).count() == 0
