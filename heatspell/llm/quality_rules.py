@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from heatspell.llm.batches import slices
 from heatspell.llm.storage import stored
 from heatspell.sources.tables import read_table
 
@@ -93,7 +94,7 @@ def _statistics(docs: DataFrame, width: int) -> DataFrame:
     """One row per input row: id, host, counts, ``story`` (longest line) and distinct ``lines``."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             rows = [text_statistics(text.as_py() or b"", width) for text in part.column(2)]
             counts = [pa.array([r[0][i] for r in rows], pa.int64()) for i in range(len(_COUNTS))]
             yield pa.RecordBatch.from_arrays(
