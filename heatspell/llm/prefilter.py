@@ -13,38 +13,51 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SLOTS = 1 << 22
 
 
-def _taken_slots(wanted: DataFrame, key: str) -> np.ndarray:
-    """The slots that keys of ``wanted`` take, one bit each: half a megabyte for any number of keys."""
-    slots = wanted.select(F.xxhash64(key).bitwiseAND(F.lit(_SLOTS - 1)).alias("slot")).distinct().toArrow()
-    taken = np.zeros(_SLOTS, bool)
-    taken[slots["slot"].to_numpy()] = True
-    return np.packbits(taken)
+class PartnerFilter:
+    """Tells rows whose ``key`` is surely not in ``wanted`` from those that must be joined to tell.
 
+    It has one bit for each slot: half a megabyte for any number of keys.
+    """
 
-def split_by_partner(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Splits ``rows`` into those whose ``key`` is surely not in ``wanted``, and those that must be joined to tell."""
-    bits = _taken_slots(wanted, key)
+    def __init__(self, wanted: DataFrame, key: str) -> None:
+        self._key = key
+        slots = wanted.select(self._slot().alias("slot")).distinct().toArrow()
+        taken = np.zeros(_SLOTS, bool)
+        taken[slots["slot"].to_numpy()] = True
+        self._bits = np.packbits(taken)
+
+    def _slot(self) -> Column:
+        return F.xxhash64(self._key).bitwiseAND(F.lit(_SLOTS - 1))
+
+    def slotted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their slot as a last column, as ``select`` needs it."""
+        return rows.withColumn("_slot", self._slot())
+
+    def select(self, part: pa.RecordBatch, partner: bool) -> pa.RecordBatch:
+        """Slotted rows that may have a partner, or those that surely have none; without their slots."""
+        last = part.num_columns - 1
+        slots = part.column(last).to_numpy()
+        taken = (self._bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
+        return part.select(range(last)).filter(pa.array(taken == partner))
+
+    def rows(self, rows: DataFrame, partner: bool) -> DataFrame:
+        """The same for a whole table."""
 
-    def having(partner: bool):
         def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in parts:
-                slots = part.column(part.num_columns - 1).to_numpy()
-                taken = (bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
-                yield part.select(range(part.num_columns - 1)).filter(pa.array(taken == partner))
-
-        return batches
+                yield self.select(part, partner)
 
-    slotted = rows.withColumn("_slot", F.xxhash64(key).bitwiseAND(F.lit(_SLOTS - 1)))
-    return slotted.mapInArrow(having(False), rows.schema), slotted.mapInArrow(having(True), rows.schema)
+        return self.slotted(rows).mapInArrow(batches, rows.schema)
 
 
 def without(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
     """``rows`` whose ``key`` is not in ``unwanted``; rows with a null key stay."""
-    rest, possible = split_by_partner(rows, unwanted, key)
-    return rest.unionByName(possible.join(unwanted.select(key).distinct(), key, "left_anti"))
+    known = PartnerFilter(unwanted, key)
+    joined = known.rows(rows, True).join(unwanted.select(key).distinct(), key, "left_anti")
+    return known.rows(rows, False).unionByName(joined)

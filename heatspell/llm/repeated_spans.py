@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from heatspell.llm.batches import slices
 from heatspell.llm.ngram_sets import RollingHash, mix
-from heatspell.llm.prefilter import split_by_partner
+from heatspell.llm.prefilter import PartnerFilter
 from heatspell.llm.storage import stored
 from heatspell.sources.tables import read_table
 
@@ -34,7 +35,7 @@ _PROBE = 100
 #: Blocks in a window; the passes of a merge.
 _PASSES = 8
 #: Bytes merged at once, if one hash alone doesn't have more.
-_MERGE_BYTES = 1 << 21
+_MERGE_BYTES = 1 << 19
 
 
 #: Bits that hold a position beside a hash; no text may be longer than they can count.
@@ -123,7 +124,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
     """Rows (row, start, windows, least, content, loops) for every run of every text."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             found = []
             for row, text in zip(part.column(0).to_pylist(), part.column(1)):
                 columns = window_runs(text.as_py(), length)
@@ -195,7 +196,7 @@ def _open_spans(docs: DataFrame, runs: DataFrame, contents: DataFrame, length: i
                 )
 
     # Rows with the same key have the same text; one of them is enough.
-    texts = split_by_partner(docs.select("row", "text"), wanted, "row")[1].dropDuplicates(["row"]).join(wanted, "row")
+    texts = PartnerFilter(wanted, "row").rows(docs.select("row", "text"), True).dropDuplicates(["row"]).join(wanted, "row")
     return (
         texts.select("text", "runs")
         .mapInArrow(cut, "least bigint, content bigint, text binary")
@@ -239,10 +240,10 @@ def remove_repeats(
         .groupBy("row").agg(F.collect_list("span").alias("spans")),
         "removed-spans",
     )
-    whole, partly = split_by_partner(named, removed, "row")
+    touched = PartnerFilter(removed, "row")
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             counts, kept = [], []
             for text, spans in zip(part.column(1), part.column(2)):
                 data = text.as_py()
@@ -259,16 +260,18 @@ def remove_repeats(
                 names=[id_column, "n_bytes", "n_removed", "n_spans", "kept"],
             )
 
-    unmarked = F.lit(None).cast(removed.schema["spans"].dataType).alias("spans")
-    marked = whole.select("doc_id", "text", unmarked).unionByName(
-        partly.join(removed, "row", "left").select("doc_id", "text", "spans")
-    )
+    def cut_untouched(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return cut(touched.select(part, False) for part in parts)
+
     schema = T.StructType(
         [T.StructField(id_column, named.schema["doc_id"].dataType)]
         + [T.StructField(c, T.LongType()) for c in ["n_bytes", "n_removed", "n_spans"]]
         + [T.StructField("kept", T.BinaryType())]
     )
-    return marked.mapInArrow(cut, schema)
+    unmarked = F.lit(None).cast(removed.schema["spans"].dataType).alias("spans")
+    whole = touched.slotted(named.select("row", "doc_id", "text", unmarked)).select("doc_id", "text", "spans", "_slot")
+    partly = touched.rows(named, True).join(removed, "row", "left").select("doc_id", "text", "spans")
+    return whole.mapInArrow(cut_untouched, schema).unionByName(partly.mapInArrow(cut, schema))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
