@@ -8,7 +8,8 @@ first, which never rejects a true link, and then on their whole sets.
 A signature that many classes share is never turned into all its pairs.
 Its members are compared with one of them first, which joins most families
 of near copies at once.  Only members that are still in different components
-are then compared with each other, in blocks of bounded size.
+are then compared with each other, in blocks of bounded size and the closest
+pairs first.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from heatspell.llm.batches import slices
 from heatspell.llm.components import connected_components
 from heatspell.llm.ngram_sets import ngram_set, odd_sketch, part_enum_signatures
+from heatspell.llm.prefilter import PartnerFilter
 from heatspell.llm.storage import stored
 from heatspell.sources.tables import read_table
 
@@ -42,7 +45,7 @@ def _set_features(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Per row: id, n_shingles, and the set's class, sketch and signatures (null for empty sets)."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             counts, keys, sketches, signatures = [], [], [], []
             for text in part.column(1):
                 elements = ngram_set(text.as_py() or b"", width)
@@ -67,38 +70,46 @@ def _set_features(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def _signature_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (signature, class), once for each class in a task."""
+    """Rows (signature, class, n_shingles), once for each class in a task."""
     seen: set[int] = set()
     for part in parts:
-        keys, rows = [], []
-        for key, signatures in zip(part.column(0).to_pylist(), part.column(1)):
+        rows = []
+        for key, size, signatures in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
             if key not in seen:
                 seen.add(key)
-                rows.append(np.frombuffer(signatures.as_py(), np.int64))
-                keys.append(np.full(len(rows[-1]), key, np.int64))
+                found = np.frombuffer(signatures.as_py(), np.int64)
+                rows.append((found, np.full(len(found), key, np.int64), np.full(len(found), size, np.int64)))
         if rows:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(rows)), pa.array(np.concatenate(keys))], names=["signature", "class"]
+                [pa.array(np.concatenate(x)) for x in zip(*rows)], names=["signature", "class", "n_shingles"]
             )
 
 
-def _hub_rows(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by signature and class: each further class of a signature with the first, its hub."""
-    signature = hub = last = None
-    for part in parts:
-        s, c = part.column(0).to_numpy(), part.column(1).to_numpy()
-        if not len(s):
-            continue
-        first = np.append(signature is None or s[0] != signature, s[1:] != s[:-1])
-        origin = np.maximum.accumulate(np.where(first, np.arange(len(s)), -1))
-        hubs = np.where(origin >= 0, c[origin], hub if hub is not None else 0)
-        before = np.append(last if last is not None else 0, c[:-1])
-        keep = ~first & (c != before)
-        signature, hub, last = s[-1], hubs[-1], c[-1]
-        if keep.any():
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(s[keep]), pa.array(hubs[keep]), pa.array(c[keep])], names=["signature", "hub", "class"]
-            )
+def _hub_rows(percent: int):
+    """From rows sorted by signature and class: each further class of a signature with the first, its hub.
+
+    ``fits`` tells whether their sizes allow a link.
+    """
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signature = hub = hub_size = last = 0
+        started = False
+        for part in parts:
+            s, c, n = (part.column(i).to_numpy() for i in range(3))
+            if not len(s):
+                continue
+            first = np.append(not started or s[0] != signature, s[1:] != s[:-1])
+            origin = np.maximum.accumulate(np.where(first, np.arange(len(s)), -1))
+            hubs, sizes = np.where(origin >= 0, c[origin], hub), np.where(origin >= 0, n[origin], hub_size)
+            keep = ~first & (c != np.append(last, c[:-1]))
+            signature, hub, hub_size, last, started = s[-1], hubs[-1], sizes[-1], c[-1], True
+            if keep.any():
+                fits = _close(sizes, n, np.int64(0), percent)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x[keep]) for x in (s, hubs, c, fits)], names=["signature", "hub", "class", "fits"]
+                )
+
+    return batches
 
 
 def _close(sizes_a: np.ndarray, sizes_b: np.ndarray, differing: np.ndarray, percent: int) -> np.ndarray:
@@ -125,9 +136,8 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         classes.select(F.col("class").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
         for x in "ab"
     ]
-    sized = (100 - percent) * (F.col("n_a") + F.col("n_b")) >= (100 + percent) * F.abs(F.col("n_a") - F.col("n_b"))
     return (
-        pairs.join(sides[0], "a").join(sides[1], "b").where(sized)
+        pairs.join(sides[0], "a").join(sides[1], "b")
         .select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b")
         .mapInArrow(batches, "a bigint, b bigint")
     )
@@ -136,13 +146,17 @@ def _likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Those pairs (a, b) of classes whose whole sets reach the threshold."""
 
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    wanted = stored(classes.join(asked, "class").select("class", F.col("row").alias("doc_id")), "candidate-documents")
+    known = PartnerFilter(wanted, "doc_id")
+
     def sets(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(known.select(part, True) for part in parts):
             found = [ngram_set(text.as_py() or b"", width).tobytes() for text in part.column(1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], names=["class", "set"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], names=["doc_id", "set"])
 
     def links(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts:
+        for part in slices(parts):
             keep = []
             for a, b in zip(part.column(2), part.column(3)):
                 x, y = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
@@ -150,17 +164,18 @@ def _verified(pairs: DataFrame, docs: DataFrame, classes: DataFrame, width: int,
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    wanted = stored(classes.join(asked, "class").select("class", F.col("row").alias("doc_id")), "candidate-documents")
-    texts = docs.join(wanted, "doc_id").select("class", "text")
-    elements = stored(texts.mapInArrow(sets, "class bigint, set binary"), "candidate-sets")
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("set", T.BinaryType())])
+    found = known.slotted(docs.select("doc_id", "text")).mapInArrow(sets, schema)
+    elements = stored(found.join(wanted, "doc_id").select("class", "set"), "candidate-sets")
     a, b = (elements.select(F.col("class").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
     return pairs.join(a, "a").join(b, "b").select("a", "b", "set_a", "set_b").mapInArrow(links, "a bigint, b bigint")
 
 
-def _cross_pairs(percent: int):
+def _cross_pairs(percent: int, closest: bool):
     """Pairs of a block whose components differ and whose sketches allow a link.
 
+    With ``closest``, only the likeliest partner of each class.
+
     Rows are sorted by block and hold: block, side, both (true if the block
     is one side with itself), class, component, n_shingles and sketch.
     """
@@ -175,7 +190,10 @@ def _cross_pairs(percent: int):
             other = right[right > i] if both else right
             other = other[component[other] != component[i]]
             differing = np.bitwise_count(sketch[other] ^ sketch[i]).sum(axis=1).astype(np.int64)
-            other = other[_close(size[other], size[i], differing, percent)]
+            close = _close(size[other], size[i], differing, percent)
+            other, differing = other[close], differing[close]
+            if closest and len(other):
+                other = other[[np.argmin(differing / (size[other] + size[i]))]]
             found.append(np.stack([np.minimum(key[i], key[other]), np.maximum(key[i], key[other])]))
         return np.concatenate([np.empty((2, 0), np.int64), *found], axis=1)
 
@@ -201,7 +219,9 @@ def _cross_pairs(percent: int):
     return batches
 
 
-def _unresolved(members: DataFrame, classes: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+def _unresolved(
+    members: DataFrame, classes: DataFrame, components: DataFrame, percent: int, closest: bool
+) -> DataFrame:
     """Candidate pairs (a, b) of classes that share a signature but no component yet."""
     known = components.select(F.col("a").alias("class"), F.col("b").alias("component"))
     hubs = members.groupBy("signature").agg(F.min("hub").alias("class"))
@@ -234,7 +254,7 @@ def _unresolved(members: DataFrame, classes: DataFrame, components: DataFrame, p
     )
     return (
         blocks.repartition("block").sortWithinPartitions("block")
-        .mapInArrow(_cross_pairs(percent), "a bigint, b bigint")
+        .mapInArrow(_cross_pairs(percent, closest), "a bigint, b bigint")
         .distinct()
     )
 
@@ -265,21 +285,28 @@ def link_similar(
         "ngram-classes",
     )
     members = stored(
-        features.where("class is not null").select("class", "signatures")
-        .mapInArrow(_signature_rows, "signature bigint, class bigint")
+        features.where("class is not null").select("class", "n_shingles", "signatures")
+        .mapInArrow(_signature_rows, "signature bigint, class bigint, n_shingles bigint")
         .repartition("signature").sortWithinPartitions("signature", "class")
-        .mapInArrow(_hub_rows, "signature bigint, hub bigint, class bigint"),
+        .mapInArrow(_hub_rows(percent), "signature bigint, hub bigint, class bigint, fits boolean"),
         "shared-signatures",
     )
+    met = members.where("fits").select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct()
     first = stored(
-        _likely(members.select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct(), classes, percent),
+        _likely(met, classes, percent),
         "hub-candidates",
     )
     links = stored(_verified(first, named, classes, width, percent), "hub-links")
     components = connected_components(links)
-    rest = stored(_unresolved(members, classes, components, percent).join(first, ["a", "b"], "left_anti"), "candidates")
-    more = _verified(rest, named, classes, width, percent)
-    components = connected_components(components.unionByName(more))
+    tested = first
+    # The closest pairs join what is left of large families; the last pass then tests every pair that remains.
+    for closest in (True, False):
+        open_pairs = _unresolved(members, classes, components, percent, closest)
+        rest = stored(open_pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
+        components = connected_components(
+            components.unionByName(_verified(rest, named, classes, width, percent))
+        )
+        tested = tested.unionByName(rest)
     roots = classes.join(components, F.col("class") == F.col("a"), "left").select(
         "class", "row", F.coalesce("b", "class").alias("root")
     )
