@@ -61,7 +61,8 @@ def window_runs(text: bytes, length: int) -> list[np.ndarray]:
         step = min(span, wanted - span)
         least = np.minimum(least[: len(least) - step], least[step:])
         span += step
-    values = (least >> np.uint64(_PLACE_BITS)).astype(np.int64)
+    # The whole hash: what is left of it beside a position is too short to tell the runs of a large corpus apart.
+    values = hashes[(least & np.uint64((1 << _PLACE_BITS) - 1)).astype(np.int64)].view(np.int64)
     starts = np.append(0, np.flatnonzero(values[1:] != values[:-1]) + 1)
     ends = np.append(starts[1:], n)
     content = rolling.between(starts, ends + length - 1).view(np.int64)
@@ -141,20 +142,20 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _merged(parts: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Rows (content, first, last): repeated windows of each run, from rows (least, content, text) sorted by least."""
+    """Rows (least, content, first, last): repeated windows of each run, from rows (least, content, text) sorted by least."""
 
-    def result(rows: list[tuple[int, bytes]]) -> pa.RecordBatch:
-        columns: list[list] = [[], [], []]
-        for (content, _), marked in zip(rows, repeated_starts([t for _, t in rows], length)):
+    def result(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+        columns: list[list] = [[], [], [], []]
+        for (least, content, _), marked in zip(rows, repeated_starts([t for *_, t in rows], length)):
             first, last = _spans(marked)
-            for column, values in zip(columns, (np.full(len(first), content), first, last)):
+            for column, values in zip(columns, (np.full(len(first), least), np.full(len(first), content), first, last)):
                 column.append(values)
         return pa.RecordBatch.from_arrays(
             [pa.array(np.concatenate([np.empty(0, np.int64), *c]).astype(np.int64)) for c in columns],
-            names=["content", "first", "last"],
+            names=["least", "content", "first", "last"],
         )
 
-    rows: list[tuple[int, bytes]] = []
+    rows: list[tuple[int, int, bytes]] = []
     size, current = 0, None
     for part in parts:
         for least, content, text in zip(*(part.column(i).to_pylist() for i in range(3))):
@@ -162,14 +163,14 @@ def _merged(parts: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
                 yield result(rows)
                 rows, size = [], 0
             current = least
-            rows.append((content, text))
+            rows.append((least, content, text))
             size += len(text)
     if rows:
         yield result(rows)
 
 
 def _open_spans(docs: DataFrame, runs: DataFrame, contents: DataFrame, length: int) -> DataFrame:
-    """Rows (content, first, last) for runs that share their least hash with other runs, or hold it twice."""
+    """Rows (least, content, first, last) for runs that share their least hash with other runs, or hold it twice."""
     several = (
         contents.groupBy("least").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops"))
         .where("kinds > 1 or loops").select("least")
@@ -201,7 +202,7 @@ def _open_spans(docs: DataFrame, runs: DataFrame, contents: DataFrame, length: i
         texts.select("text", "runs")
         .mapInArrow(cut, "least bigint, content bigint, text binary")
         .repartition("least").sortWithinPartitions("least", "content")
-        .mapInArrow(lambda parts: _merged(parts, length), "content bigint, first bigint, last bigint")
+        .mapInArrow(lambda parts: _merged(parts, length), "least bigint, content bigint, first bigint, last bigint")
     )
 
 
@@ -230,11 +231,11 @@ def remove_repeats(
         "distinct-runs",
     )
     copied = contents.where("copies > 1").select(
-        "content", F.lit(0).cast("bigint").alias("first"), (F.col("place.windows") - 1).alias("last")
+        "least", "content", F.lit(0).cast("bigint").alias("first"), (F.col("place.windows") - 1).alias("last")
     )
     spans = stored(copied.unionByName(_open_spans(named, runs, contents, length)), "repeated-windows")
     removed = stored(
-        runs.join(spans, "content")
+        runs.join(spans, ["least", "content"])
         .select("row", F.struct((F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last")).alias("b")).alias("span"))
         .distinct()
         .groupBy("row").agg(F.collect_list("span").alias("spans")),

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from heatspell.llm.ngram_join import link_similar
 from heatspell.llm.packing import pack_documents
 from heatspell.llm.quality_rules import QualityRules, apply_quality_rules
-from heatspell.llm.repeated_spans import remove_repeats
+from heatspell.llm.repeated_spans import remove_repeats, window_runs
 from heatspell.llm.source_mixing import mix_sources
 from heatspell.llm.token_counts import count_section_tokens, tokens_by_section
 
@@ -86,6 +86,14 @@ def test_repeated_bytes_are_removed(docs, texts, length):
         )
 
 
+def test_unrelated_runs_do_not_meet():
+    """Random bytes share no passage, so no two runs of windows have the same least hash."""
+    _, _, least, _, loops = window_runs(np.random.default_rng(5).bytes(8_000_000), 400)
+    assert len(least) > 40_000
+    assert len(np.unique(least)) == len(least)
+    assert not loops.any()
+
+
 def test_quality_statistics(docs, texts):
     got = {r.doc_id: r for r in apply_quality_rules(docs).collect()}
     for i, text in enumerate(texts):
