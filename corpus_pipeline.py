@@ -23,13 +23,13 @@ from heatspell.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-#: Rows that Spark hands to Python at once; its default of 10,000 is meant for short values, not for texts.
-ARROW_ROWS = 2000
+#: Bytes that Spark hands to Python at once.  Its default of 64 MB is held several times over in every task.
+ARROW_BYTES = 1 << 20
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules.  As the first stage it also sets the session's Arrow batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES)
     rejected = stored(apply_quality_rules(docs).where("not kept").select("doc_id"), "rejected-documents")
     return without(docs.select(COLUMNS), rejected, "doc_id")
 
