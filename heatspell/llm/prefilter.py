@@ -17,20 +17,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SLOTS = 1 << 22
+#: Bits in one of Spark's bitmaps.
+_MAP_BITS = 1 << 15
 
 
 class PartnerFilter:
     """Tells rows whose ``key`` is surely not in ``wanted`` from those that must be joined to tell.
 
     It has one bit for each slot: half a megabyte for any number of keys.
+    Spark sets the bits where the keys are; only the bitmaps reach the driver.
     """
 
     def __init__(self, wanted: DataFrame, key: str) -> None:
         self._key = key
-        slots = wanted.select(self._slot().alias("slot")).distinct().toArrow()
-        taken = np.zeros(_SLOTS, bool)
-        taken[slots["slot"].to_numpy()] = True
-        self._bits = np.packbits(taken)
+        slots = wanted.select(self._slot().alias("slot")).distinct()
+        maps = slots.groupBy(F.floor(F.col("slot") / _MAP_BITS).alias("part")).agg(
+            F.bitmap_construct_agg(F.col("slot") % _MAP_BITS).alias("bits")
+        )
+        self._bits = np.zeros(_SLOTS // 8, np.uint8)
+        for part, bits in maps.collect():
+            start = part * _MAP_BITS // 8
+            self._bits[start : start + len(bits)] = np.frombuffer(bits, np.uint8)
 
     def _slot(self) -> Column:
         return F.xxhash64(self._key).bitwiseAND(F.lit(_SLOTS - 1))
@@ -43,7 +50,7 @@ class PartnerFilter:
         """Slotted rows that may have a partner, or those that surely have none; without their slots."""
         last = part.num_columns - 1
         slots = part.column(last).to_numpy()
-        taken = (self._bits[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1
+        taken = (self._bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1
         return part.select(range(last)).filter(pa.array(taken == partner))
 
     def rows(self, rows: DataFrame, partner: bool) -> DataFrame:
