@@ -185,6 +185,8 @@ def test_request_counts_equal_a_brute_force_count(spark, seed):
     for i in range(60):
         start = base + dt.timedelta(days=rng.randint(0, 400))
         recs.append((rng.choice("abc"), start, start + dt.timedelta(days=rng.randint(0, 25)), 5, 3, 30.0))
+    # One record over five years, as a station without readings in between has it.
+    recs.append(("a", base + dt.timedelta(days=30), base + dt.timedelta(days=1856), 5, 3, 30.0))
     def day(k):
         return None if k is None else (base + dt.timedelta(days=k)).isoformat()
     reqs = []
@@ -208,6 +210,8 @@ def test_request_counts_equal_a_brute_force_count(spark, seed):
                 and (fd is None or r[1] >= fd) and (td is None or r[2] <= td)]
         want[rid] = (len(hits), min((r[1] for r in hits), default=None))
     assert got == want
+    answers = requests.answer_range_requests(qdf, rdf).groupBy("request_id").count().collect()
+    assert {r.request_id: r["count"] for r in answers} == {i: n for i, (n, _) in want.items() if n}
 
 
 def test_request_counts_with_no_records(spark):
@@ -216,6 +220,7 @@ def test_request_counts_with_no_records(spark):
                                 "request_id long, station string, from_inclusive string, to_inclusive string")
     got = sorted(tuple(r) for r in requests.range_request_counts(qdf, empty).collect())
     assert got == [(1, 0, None), (2, 0, None)]
+    assert requests.answer_range_requests(qdf, empty).count() == 0
 
 
 def test_publishing_quarantines_every_invalid_row_with_its_violations(spark, scratch):
