@@ -5,9 +5,9 @@ licence lines) are boilerplate.  Their words are discounted, and a document
 that keeps too few words of its own is rejected.
 
 Copies of one document must not make its own lines look like boilerplate, so
-documents are counted by their longest line: a line shared by a thousand
-copies of one article has one longest line beside it, a cookie notice has as
-many as there are articles.
+documents are counted by the longest other line beside the one in question: a
+line shared by a thousand copies of one article has one such line, a cookie
+notice has as many as there are articles, however long it is itself.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from heatspell.sources.tables import read_table
 _SYMBOLS = b"#*$%&|<>"
 _SPACE = b" \t\n\r\x0b\x0c"
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-_LINE = pa.struct([("line", pa.int64()), ("words", pa.int32())])
+_LINE = pa.struct([("line", pa.int64()), ("words", pa.int32()), ("other", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -69,13 +69,13 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
 
-def text_statistics(text: bytes, width: int) -> tuple[list[int], int, list[dict]]:
-    """Counts in the order of ``_COUNTS``, the longest line's hash and the distinct lines with their words."""
+def text_statistics(text: bytes, width: int) -> tuple[list[int], list[dict]]:
+    """Counts in the order of ``_COUNTS``, and the distinct lines with their words and the longest other line."""
     words = text.split()
     space = sum(text.count(c) for c in (_SPACE[i : i + 1] for i in range(len(_SPACE))))
     continuation = len(text) - len(text.translate(None, bytes(range(0x80, 0xC0))))
     symbols = len(text) - len(text.translate(None, _SYMBOLS))
-    seen, repeats, lines, longest = set(), 0, {}, b""
+    seen, repeats, lines, sizes = set(), 0, {}, {}
     for line in text.split(b"\n"):
         parts = line.split()
         if not parts:
@@ -85,13 +85,14 @@ def text_statistics(text: bytes, width: int) -> tuple[list[int], int, list[dict]
         normal = b" ".join(parts).lower()
         key = _hash(normal)
         lines[key] = lines.get(key, 0) + len(parts)
-        longest = max(longest, normal, key=lambda x: (len(x), x))
+        sizes[key] = len(normal)
     counts = [len(words), len(text) - continuation - space, symbols, repeats, repeated_words(words, width)]
-    return counts, _hash(longest), [{"line": k, "words": n} for k, n in lines.items()]
+    first, second = [*sorted(sizes, key=lambda k: (sizes[k], k))[:-3:-1], 0, 0][:2]
+    return counts, [{"line": k, "words": n, "other": second if k == first else first} for k, n in lines.items()]
 
 
 def _statistics(docs: DataFrame, width: int) -> DataFrame:
-    """One row per input row: id, host, counts, ``story`` (longest line) and distinct ``lines``."""
+    """One row per input row: id, host, counts and distinct ``lines``."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(parts):
@@ -102,16 +103,15 @@ def _statistics(docs: DataFrame, width: int) -> DataFrame:
                     part.column(0),
                     part.column(1),
                     *counts,
-                    pa.array([r[1] for r in rows], pa.int64()),
-                    pa.array([r[2] for r in rows], pa.list_(_LINE)),
+                    pa.array([r[1] for r in rows], pa.list_(_LINE)),
                 ],
-                names=["doc_id", "host", *_COUNTS, "story", "lines"],
+                names=["doc_id", "host", *_COUNTS, "lines"],
             )
 
-    line = T.StructType([T.StructField("line", T.LongType()), T.StructField("words", T.IntegerType())])
+    line = T.StructType([T.StructField("line", T.LongType()), T.StructField("words", T.IntegerType()), T.StructField("other", T.LongType())])
     schema = T.StructType(
         [docs.schema["doc_id"], docs.schema["host"]]
-        + [T.StructField(c, T.LongType()) for c in [*_COUNTS, "story"]]
+        + [T.StructField(c, T.LongType()) for c in _COUNTS]
         + [T.StructField("lines", T.ArrayType(line))]
     )
     return docs.select("doc_id", "host", F.col("text").cast("binary")).mapInArrow(batches, schema)
@@ -138,12 +138,12 @@ def apply_quality_rules(
     rows = stored(
         _statistics(named, rules.window).withColumn("row", F.monotonically_increasing_id()), "line-statistics"
     )
-    lines = rows.select("row", "story", F.xxhash64("host").alias("host"), F.explode("lines").alias("l")).select(
-        "row", "story", F.xxhash64("host", "l.line").alias("line"), "l.words"
+    lines = rows.select("row", F.xxhash64("host").alias("host"), F.explode("lines").alias("l")).select(
+        "row", F.xxhash64("host", "l.line").alias("line"), "l.words", "l.other"
     )
-    # One row per line and story first: copies collapse before the line's own count.
+    # One row per line and other line first: copies collapse before the line's own count.
     shared = (
-        lines.groupBy("line", "story")
+        lines.groupBy("line", "other")
         .agg(F.lit(1).alias("one"))
         .groupBy("line")
         .agg(F.count("one").alias("documents"))
@@ -159,7 +159,7 @@ def apply_quality_rules(
     )
     own = F.col("n_words") - F.col("boilerplate_words")
     return (
-        rows.drop("lines", "story", "host")
+        rows.drop("lines", "host")
         .join(boilerplate, "row", "left")
         .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
         .select(

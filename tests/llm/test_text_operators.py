@@ -121,6 +121,19 @@ def test_shared_lines_deplete_documents_but_copies_do_not(spark):
     assert got == {i: i >= 6 for i in range(12)}
 
 
+def _judged(spark, texts, **rules):
+    rows = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    return {r.doc_id: r for r in apply_quality_rules(rows, QualityRules(**rules)).collect()}
+
+
+def test_a_long_notice_counts_once_per_document(spark):
+    """The notice is the longest line of each document and passes the rules by itself."""
+    notice = " ".join(f"notice{k}" for k in range(40))
+    got = _judged(spark, [f"{notice}\nonly{i} few{i} words{i}" for i in range(6)], max_documents=3)
+    assert not any(r.base_failed for r in got.values())
+    assert [(r.boilerplate_words, r.kept) for r in got.values()] == [(40, False)] * 6
+
+
 def test_packing_places_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = pack_documents(docs, capacity=64).collect()
