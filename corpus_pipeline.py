@@ -28,10 +28,20 @@ ARROW_BYTES = 1 << 20
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules.  As the first stage it also sets the session's Arrow batches."""
+    """Documents that pass the quality rules, without their boilerplate lines.
+
+    As the first stage it also sets the session's Arrow batches.
+    """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES)
-    rejected = stored(apply_quality_rules(docs).where("not kept").select("doc_id"), "rejected-documents")
-    return without(docs.select(COLUMNS), rejected, "doc_id")
+    named = docs.select(F.struct("doc_id", "lang", "source", "n_chars").alias("doc"), "source", "text")
+    kept = apply_quality_rules(named, id_column="doc").where("kept")
+    return kept.select(
+        "doc.doc_id",
+        F.col("own_text").alias("text"),
+        "doc.lang",
+        "doc.source",
+        F.when(F.col("boilerplate_words") > 0, F.length("own_text")).otherwise(F.col("doc.n_chars")).cast("bigint").alias("n_chars"),
+    )
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

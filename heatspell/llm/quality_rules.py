@@ -1,8 +1,8 @@
 """Quality rules: per-document text statistics and cross-document line frequency.
 
 Lines that many different documents of one host share (menus, notices,
-licence lines) are boilerplate.  Their words are discounted, and a document
-that keeps too few words of its own is rejected.
+licence lines) are boilerplate.  They are removed, and a document that keeps
+too few words of its own is rejected.
 
 Copies of one document must not make its own lines look like boilerplate, so
 documents are counted by the longest other line beside the one in question: a
@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatspell.llm.batches import slices
+from heatspell.llm.prefilter import PartnerFilter
 from heatspell.llm.storage import stored
 from heatspell.sources.tables import read_table
 
 _SYMBOLS = b"#*$%&|<>"
 _SPACE = b" \t\n\r\x0b\x0c"
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-_LINE = pa.struct([("line", pa.int64()), ("words", pa.int32()), ("other", pa.int64())])
 
 
 @dataclass(frozen=True)
@@ -69,52 +69,76 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh3_64_intdigest(data) - (1 << 63)
 
 
-def text_statistics(text: bytes, width: int) -> tuple[list[int], list[dict]]:
-    """Counts in the order of ``_COUNTS``, and the distinct lines with their words and the longest other line."""
+def _normal(line: bytes) -> bytes:
+    """What lines that count as the same have in common; empty for a blank one."""
+    return b" ".join(line.split()).lower()
+
+
+def distinct_lines(text: bytes) -> list[tuple[int, int]]:
+    """Hash of each distinct line that isn't blank, and of the longest other line of the text."""
+    lines = {_normal(line) for line in text.split(b"\n")} - {b""}
+    longest, second = [*sorted(lines, key=lambda x: (len(x), x))[:-3:-1], b"", b""][:2]
+    first, other = _hash(longest), _hash(second)
+    return [(key, other if key == first else first) for key in map(_hash, lines)]
+
+
+def text_statistics(text: bytes, width: int) -> list[int]:
+    """Counts in the order of ``_COUNTS``."""
     words = text.split()
     space = sum(text.count(c) for c in (_SPACE[i : i + 1] for i in range(len(_SPACE))))
     continuation = len(text) - len(text.translate(None, bytes(range(0x80, 0xC0))))
     symbols = len(text) - len(text.translate(None, _SYMBOLS))
-    seen, repeats, lines, sizes = set(), 0, {}, {}
+    lines = [line for line in text.split(b"\n") if line.strip(_SPACE)]
+    repeats = len(lines) - len(set(lines))
+    return [len(words), len(text) - continuation - space, symbols, repeats, repeated_words(words, width)]
+
+
+def without_lines(text: bytes, unwanted: set[int]) -> tuple[bytes, int]:
+    """The text without the lines that have these hashes, and the number of words in them."""
+    kept, words = [], 0
     for line in text.split(b"\n"):
-        parts = line.split()
-        if not parts:
-            continue
-        repeats += line in seen
-        seen.add(line)
-        normal = b" ".join(parts).lower()
-        key = _hash(normal)
-        lines[key] = lines.get(key, 0) + len(parts)
-        sizes[key] = len(normal)
-    counts = [len(words), len(text) - continuation - space, symbols, repeats, repeated_words(words, width)]
-    first, second = [*sorted(sizes, key=lambda k: (sizes[k], k))[:-3:-1], 0, 0][:2]
-    return counts, [{"line": k, "words": n, "other": second if k == first else first} for k, n in lines.items()]
-
-
-def _statistics(docs: DataFrame, width: int) -> DataFrame:
-    """One row per input row: id, host, counts and distinct ``lines``."""
+        if _hash(_normal(line)) in unwanted:
+            words += len(line.split())
+        else:
+            kept.append(line)
+    return b"\n".join(kept), words
+
+
+def _boilerplate(docs: DataFrame, max_documents: int) -> DataFrame:
+    """Rows (row, lines): hashes of the boilerplate lines of each row that has any."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(parts):
-            rows = [text_statistics(text.as_py() or b"", width) for text in part.column(2)]
-            counts = [pa.array([r[0][i] for r in rows], pa.int64()) for i in range(len(_COUNTS))]
+            rows, hosts, lines, others = [], [], [], []
+            for row, host, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
+                for line, other in distinct_lines(text.as_py() or b""):
+                    rows.append(row)
+                    hosts.append(host)
+                    lines.append(line)
+                    others.append(other)
             yield pa.RecordBatch.from_arrays(
-                [
-                    part.column(0),
-                    part.column(1),
-                    *counts,
-                    pa.array([r[1] for r in rows], pa.list_(_LINE)),
-                ],
-                names=["doc_id", "host", *_COUNTS, "lines"],
+                [pa.array(x, pa.int64()) for x in (rows, hosts, lines, others)], names=["row", "host", "line", "other"]
             )
 
-    line = T.StructType([T.StructField("line", T.LongType()), T.StructField("words", T.IntegerType()), T.StructField("other", T.LongType())])
-    schema = T.StructType(
-        [docs.schema["doc_id"], docs.schema["host"]]
-        + [T.StructField(c, T.LongType()) for c in _COUNTS]
-        + [T.StructField("lines", T.ArrayType(line))]
+    lines = stored(
+        docs.select("row", F.xxhash64("host").alias("host"), "text")
+        .mapInArrow(batches, "row bigint, host bigint, line bigint, other bigint"),
+        "document-lines",
+    ).withColumn("shared", F.xxhash64("host", "line"))
+    # One row per line and other line first: copies collapse before the line's own count.
+    shared = (
+        lines.groupBy("shared", "other")
+        .agg(F.lit(1).alias("one"))
+        .groupBy("shared")
+        .agg(F.count("one").alias("documents"))
+        .where(F.col("documents") > max_documents)
+    )
+    return stored(
+        lines.join(stored(shared.select("shared"), "boilerplate-lines"), "shared")
+        .groupBy("row")
+        .agg(F.collect_set("line").alias("lines")),
+        "documents-with-boilerplate",
     )
-    return docs.select("doc_id", "host", F.col("text").cast("binary")).mapInArrow(batches, schema)
 
 
 def apply_quality_rules(
@@ -124,54 +148,67 @@ def apply_quality_rules(
     text_column: str = "text",
     host_column: str = "source",
 ) -> DataFrame:
-    """Verdict on every row of ``docs``.
+    """Verdict on every row of ``docs``, and its text without boilerplate lines.
 
     Returns the id column, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, boilerplate_words and kept.  Other columns
-    of ``docs`` are ignored.  Null and empty texts have no words and fail;
+    n_repeat_words, base_failed, boilerplate_words, kept and own_text.  The
+    counts are those of the whole text.  Other columns of ``docs`` are
+    ignored.  Null and empty texts have no words and fail;
     rows with a null host form a host of their own; repeated rows and ids
     each get their own verdict; no rows give no rows.
     """
     named = docs.select(
-        F.col(id_column).alias("doc_id"), F.col(host_column).alias("host"), F.col(text_column).alias("text")
+        F.col(id_column).alias("doc_id"), F.col(host_column).alias("host"), F.col(text_column).cast("binary").alias("text")
     )
-    rows = stored(
-        _statistics(named, rules.window).withColumn("row", F.monotonically_increasing_id()), "line-statistics"
-    )
-    lines = rows.select("row", F.xxhash64("host").alias("host"), F.explode("lines").alias("l")).select(
-        "row", F.xxhash64("host", "l.line").alias("line"), "l.words", "l.other"
-    )
-    # One row per line and other line first: copies collapse before the line's own count.
-    shared = (
-        lines.groupBy("line", "other")
-        .agg(F.lit(1).alias("one"))
-        .groupBy("line")
-        .agg(F.count("one").alias("documents"))
-        .where(F.col("documents") > rules.max_documents)
+    # Rows with the same key have the same lines, and so the same boilerplate.
+    named = named.select(F.xxhash64("doc_id", "host", "text").alias("row"), "doc_id", "host", "text")
+    boilerplate = _boilerplate(named, rules.max_documents)
+    touched = PartnerFilter(boilerplate, "row")
+
+    def judge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(parts):
+            counts, removed, own = [], [], []
+            for text, lines in zip(part.column(1), part.column(2)):
+                data, unwanted = text.as_py(), lines.as_py()
+                counts.append(text_statistics(data or b"", rules.window))
+                data, words = without_lines(data, set(unwanted)) if unwanted else (data, 0)
+                removed.append(words)
+                own.append(data)
+            columns = list(zip(*counts)) or [[]] * len(_COUNTS)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), *(pa.array(c, pa.int64()) for c in [*columns, removed]), pa.array(own, pa.binary())],
+                names=["doc_id", *_COUNTS, "boilerplate_words", "own_text"],
+            )
+
+    def judge_untouched(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return judge(touched.select(part, False) for part in parts)
+
+    schema = T.StructType(
+        [named.schema["doc_id"]]
+        + [T.StructField(c, T.LongType()) for c in [*_COUNTS, "boilerplate_words"]]
+        + [T.StructField("own_text", T.BinaryType())]
     )
-    boilerplate = (
-        lines.join(stored(shared.select("line"), "boilerplate-lines"), "line")
-        .groupBy("row")
-        .agg(F.sum("words").alias("boilerplate_words"))
+    unmarked = F.lit(None).cast(boilerplate.schema["lines"].dataType).alias("lines")
+    whole = touched.slotted(named.select("row", "doc_id", "text", unmarked)).select("doc_id", "text", "lines", "_slot")
+    partly = touched.rows(named.select("row", "doc_id", "text"), True).join(boilerplate, "row", "left")
+    judged = whole.mapInArrow(judge_untouched, schema).unionByName(
+        partly.select("doc_id", "text", "lines").mapInArrow(judge, schema)
     )
     failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     own = F.col("n_words") - F.col("boilerplate_words")
-    return (
-        rows.drop("lines", "host")
-        .join(boilerplate, "row", "left")
-        .withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
-        .select(
-            F.col("doc_id").alias(id_column),
-            *_COUNTS,
-            failed.alias("base_failed"),
-            "boilerplate_words",
-            (~failed & (100 * own >= rules.min_own_percent * F.col("n_words"))).alias("kept"),
-        )
+    return judged.select(
+        F.col("doc_id").alias(id_column),
+        *_COUNTS,
+        failed.alias("base_failed"),
+        "boilerplate_words",
+        (~failed & (100 * own >= rules.min_own_percent * F.col("n_words"))).alias("kept"),
+        F.col("own_text").cast("string").alias("own_text"),
     )
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statistics and verdict of the quality rules for every document."""
-    return apply_quality_rules(read_table(spark, tables_dir, "documents"))
+    """Statistics and verdict of the quality rules for every document, and a digest of its own text."""
+    found = apply_quality_rules(read_table(spark, tables_dir, "documents"))
+    return found.withColumn("own_sha256", F.sha2(F.col("own_text").cast("binary"), 256)).drop("own_text")

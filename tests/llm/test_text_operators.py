@@ -134,6 +134,12 @@ def test_a_long_notice_counts_once_per_document(spark):
     assert [(r.boilerplate_words, r.kept) for r in got.values()] == [(40, False)] * 6
 
 
+def test_own_text_has_no_boilerplate_lines(spark):
+    own = [" ".join(f"own{i}x{k}" for k in range(30)) for i in range(6)]
+    got = _judged(spark, [f"Home | News\n{o}\n\n home |  news\nend {o}" for o in own] + [own[0], None], max_documents=3)
+    assert [got[i].own_text for i in range(8)] == [f"{o}\n\nend {o}" for o in own] + [own[0], None]
+
+
 def test_packing_places_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = pack_documents(docs, capacity=64).collect()
