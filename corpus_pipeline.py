@@ -30,7 +30,8 @@ ARROW_BYTES = 1 << 20
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without their boilerplate lines.
 
-    As the first stage it also sets the session's Arrow batches.
+    As the first stage it also sets the session's Arrow batches, and numbers
+    the rows: ids may be missing or repeated.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES)
     named = docs.select(F.struct("doc_id", "lang", "source", "n_chars").alias("doc"), "source", "text")
@@ -41,13 +42,17 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
         "doc.lang",
         "doc.source",
         F.when(F.col("boilerplate_words") > 0, F.length("own_text")).otherwise(F.col("doc.n_chars")).cast("bigint").alias("n_chars"),
+        F.monotonically_increasing_id().alias("row"),
     )
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    copies = stored(link_similar(docs).where("component_id != doc_id").select("doc_id"), "near-copies")
-    return without(docs.select(COLUMNS), copies, "doc_id")
+    """Of each group of near copies, the document with the smallest id; of several rows with that id, one."""
+    # Rows without an id come last.
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row").alias("key")
+    linked = link_similar(docs.select(key, "text"), id_column="key")
+    copies = stored(linked.where("component_id.row != key.row").select("key.row"), "near-copies")
+    return without(docs, copies, "row").select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,6 +24,15 @@ def _after(spark, rows, stages):
         spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", before)
 
 
+def test_rows_with_repeated_or_missing_ids_are_kept_once(spark):
+    """Through near copies and repeated passages: neither all copies nor none."""
+    same_id, no_id, mixed = (_words(i, 120) for i in range(3))
+    rows = [(1, same_id)] * 3 + [(None, no_id)] * 3 + [(None, mixed), (7, mixed), (8, mixed)]
+    rows += [(None, "too short"), (1, "too short")]
+    got = _after(spark, rows, 3)
+    assert sorted((r.doc_id or 0, r.text) for r in got) == sorted([(1, same_id), (0, no_id), (7, mixed)])
+
+
 def test_boilerplate_lines_do_not_reach_later_stages(spark):
     own = [_words(100 + i, 60) for i in range(25)]
     got = _after(spark, [(i, f"Home News Contact\n{o}") for i, o in enumerate(own)], 3)
