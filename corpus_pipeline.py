@@ -25,6 +25,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 #: Bytes that Spark hands to Python at once.  Its default of 64 MB is held several times over in every task.
 ARROW_BYTES = 1 << 20
+#: Repeated passages of more than 50 words go.  So many words of prose take about 315 bytes, and hardly ever less than this.
+PASSAGE_BYTES = 224
 
 
 def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages that also occur elsewhere; those with nothing left go."""
     named = docs.select(F.struct("doc_id", "lang", "source", "text", "n_chars").alias("doc"), "text")
-    kept = remove_repeats(named, id_column="doc").where("n_removed = 0 or n_removed < n_bytes")
+    kept = remove_repeats(named, PASSAGE_BYTES, id_column="doc").where("n_removed = 0 or n_removed < n_bytes")
     # A passage may end inside a character; what is left of it goes too.
     text = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
     changed = F.col("n_removed") > 0

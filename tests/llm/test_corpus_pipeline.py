@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from heatspell.llm.storage import stored
 
@@ -37,3 +39,11 @@ def test_boilerplate_lines_do_not_reach_later_stages(spark):
     own = [_words(100 + i, 60) for i in range(25)]
     got = _after(spark, [(i, f"Home News Contact\n{o}") for i, o in enumerate(own)], 3)
     assert sorted((r.doc_id, r.text, r.n_chars) for r in got) == [(i, o, len(o)) for i, o in enumerate(own)]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_repeated_passages_of_51_words_go(spark, seed):
+    passage, own = _words(200 + seed, 51), [_words(300 + 10 * seed + i, 150) for i in range(2)]
+    assert len(passage) < 400
+    got = _after(spark, [(i, f"{o} {passage}") for i, o in enumerate(own)], 3)
+    assert sorted(r.text.rstrip() for r in got) == sorted(own)
