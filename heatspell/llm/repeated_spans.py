@@ -10,7 +10,9 @@ has parted share at least h blocks.  No suffix is ever compared with another.
 Only windows that could be equal have to meet.  Equal windows have the same
 least hash among their short substrings, so each run of windows with the same
 least hash goes to the task of that hash.  Runs that are equal as a whole are
-counted, and only runs that share a hash but differ are merged.
+counted, and only runs that share a hash but differ are merged.  A passage that
+very many texts share amid different text gives more runs than one task can
+hold; their windows are counted by hash instead, in any number of tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +38,8 @@ _PROBE = 100
 _PASSES = 8
 #: Bytes merged at once, if one hash alone doesn't have more.
 _MERGE_BYTES = 1 << 19
+#: Bytes of runs with one least hash above which their windows are counted instead of merged.
+_GROUP_BYTES = 1 << 21
 
 
 #: Bits that hold a position beside a hash; no text may be longer than they can count.
@@ -169,17 +173,50 @@ def _merged(parts: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
         yield result(rows)
 
 
-def _open_spans(docs: DataFrame, runs: DataFrame, contents: DataFrame, length: int) -> DataFrame:
-    """Rows (least, content, first, last) for runs that share their least hash with other runs, or hold it twice."""
+def _counted(runs: DataFrame, length: int) -> DataFrame:
+    """The same as ``_merged`` for runs in any order and number, found by counting the hashes of their windows."""
+
+    def hashes(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(parts):
+            for least, content, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
+                found = RollingHash(text.as_py()).every(length).view(np.int64)
+                columns = np.full(len(found), least), np.full(len(found), content), np.arange(len(found)), found
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["least", "content", "start", "window"])
+
+    windows = runs.select("least", "content", "text").mapInArrow(
+        hashes, "least bigint, content bigint, start bigint, window bigint"
+    )
+    repeated = stored(
+        windows.groupBy("least", "window").agg(F.count("*").alias("copies")).where("copies > 1").select("least", "window"),
+        "windows-of-large-groups",
+    )
+    # Neighbouring windows have the same distance to their rank.
+    rank = F.row_number().over(Window.partitionBy("least", "content").orderBy("start"))
+    return (
+        windows.join(repeated, ["least", "window"])
+        .select("least", "content", "start", (F.col("start") - rank).alias("distance"))
+        .groupBy("least", "content", "distance")
+        .agg(F.min("start").alias("first"), F.max("start").alias("last"))
+        .drop("distance")
+    )
+
+
+def _open_runs(docs: DataFrame, contents: DataFrame, length: int) -> DataFrame:
+    """Rows (least, content, large, text) for runs that share their least hash with other runs, or hold it twice.
+
+    ``large`` tells the runs of hashes that have too many bytes for one task.
+    """
     several = (
-        contents.groupBy("least").agg(F.count("*").alias("kinds"), F.max("loops").alias("loops"))
-        .where("kinds > 1 or loops").select("least")
+        contents.groupBy("least").agg(
+            F.count("*").alias("kinds"), F.max("loops").alias("loops"), F.sum(F.col("place.windows") + length - 1).alias("size")
+        )
+        .where("kinds > 1 or loops").select("least", (F.col("size") > _GROUP_BYTES).alias("large"))
     )
     # One place to read each of them from.
-    places = contents.join(several, "least").select("place.*", "least", "content")
+    places = contents.join(several, "least").select("place.*", "least", "content", "large")
     wanted = stored(
-        places.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "least", "content")).alias("runs")),
-        "runs-to-merge",
+        places.groupBy("row").agg(F.collect_list(F.struct("start", "windows", "least", "content", "large")).alias("runs")),
+        "places-of-open-runs",
     )
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,19 +228,27 @@ def _open_spans(docs: DataFrame, runs: DataFrame, contents: DataFrame, length: i
                     [
                         pa.array([r["least"] for r in found], pa.int64()),
                         pa.array([r["content"] for r in found], pa.int64()),
+                        pa.array([r["large"] for r in found], pa.bool_()),
                         pa.array(pieces, pa.binary()),
                     ],
-                    names=["least", "content", "text"],
+                    names=["least", "content", "large", "text"],
                 )
 
     # Rows with the same key have the same text; one of them is enough.
     texts = PartnerFilter(wanted, "row").rows(docs.select("row", "text"), True).dropDuplicates(["row"]).join(wanted, "row")
-    return (
-        texts.select("text", "runs")
-        .mapInArrow(cut, "least bigint, content bigint, text binary")
+    return stored(
+        texts.select("text", "runs").mapInArrow(cut, "least bigint, content bigint, large boolean, text binary"), "open-runs"
+    )
+
+
+def _open_spans(runs: DataFrame, length: int) -> DataFrame:
+    """Rows (least, content, first, last): repeated windows of the runs that ``_open_runs`` gives."""
+    merged = (
+        runs.where("not large").select("least", "content", "text")
         .repartition("least").sortWithinPartitions("least", "content")
         .mapInArrow(lambda parts: _merged(parts, length), "least bigint, content bigint, first bigint, last bigint")
     )
+    return merged.unionByName(_counted(runs.where("large"), length))
 
 
 def remove_repeats(
@@ -233,7 +278,7 @@ def remove_repeats(
     copied = contents.where("copies > 1").select(
         "least", "content", F.lit(0).cast("bigint").alias("first"), (F.col("place.windows") - 1).alias("last")
     )
-    spans = stored(copied.unionByName(_open_spans(named, runs, contents, length)), "repeated-windows")
+    spans = stored(copied.unionByName(_open_spans(_open_runs(named, contents, length), length)), "repeated-windows")
     removed = stored(
         runs.join(spans, ["least", "content"])
         .select("row", F.struct((F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last")).alias("b")).alias("span"))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from heatspell.llm import repeated_spans
 from heatspell.llm.ngram_join import link_similar
 from heatspell.llm.packing import pack_documents
 from heatspell.llm.quality_rules import QualityRules, apply_quality_rules
@@ -86,6 +87,35 @@ def test_repeated_bytes_are_removed(docs, texts, length):
         )
 
 
+def test_a_passage_in_very_many_texts_is_not_left_to_one_task(spark):
+    """Its runs have more bytes than a task may merge, and all of it still goes."""
+    pick, passage = random.Random(3), " ".join(f"shared{i}" for i in range(60))
+    texts = [f"{pick.randbytes(200).hex()} {passage} {pick.randbytes(200).hex()}" for _ in range(4000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    merged = []
+    whole = repeated_spans._open_spans
+
+    def noted(runs, length):
+        sizes = runs.where("not large").groupBy("least").agg({"text": "count"})
+        merged.extend(r[1] for r in sizes.collect())
+        return whole(runs, length)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(repeated_spans, "_open_spans", noted)
+        got = remove_repeats(docs).collect()
+    assert max(merged, default=0) < 4000
+    # The blanks around the passage, and hex digits that happen to be equal in two texts, are shared too.
+    assert all(len(passage) + 2 <= r.n_removed < len(passage) + 20 and r.n_spans == 1 for r in got)
+    assert len(got) == 4000
+
+
+@pytest.mark.parametrize("length", [16, 13])
+def test_counted_windows_equal_merged_ones(docs, length, monkeypatch):
+    merged = sorted(remove_repeats(docs, length).collect())
+    monkeypatch.setattr(repeated_spans, "_GROUP_BYTES", 0)
+    assert sorted(remove_repeats(docs, length).collect()) == merged
+
+
 def test_unrelated_runs_do_not_meet():
     """Random bytes share no passage, so no two runs of windows have the same least hash."""
     _, _, least, _, loops = window_runs(np.random.default_rng(5).bytes(8_000_000), 400)
