@@ -204,32 +204,60 @@ def late_lines(lines: DataFrame, layout: FixedWidthLayout = DEFAULT_LAYOUT) -> D
     return late.where(F.col("months_late") >= 1)
 
 
-def redelivered_files(lines: DataFrame) -> DataFrame:
-    """Unordered pairs of distinct file paths whose contents are identical.
-
-    Identical means the same number of lines and equal values at every line
-    number.  Files are first fingerprinted by line count and two
-    order-independent hashes of ``(line_no, value)``, computed as partial
-    aggregates.  Every file of a fingerprint is then compared line by line
-    with one of them, so many copies of a file cost one comparison each; only
-    names are paired.
+def _with_observation(lines: DataFrame, layout: FixedWidthLayout) -> DataFrame:
+    """Lines with ``observation``: the station, date and temperature of a kept line, null for any other."""
+    f = _fields(F.col("value"), layout)
+    parsed = lines.select("file_path", "line_no", "value", *[f[c].alias(c) for c in OBSERVATION_FIELDS])
+    kept = (
+        ~is_comment(F.col("value"), layout.comment_prefix)
+        & F.col("obs_date").isNotNull() & is_usable_temperature(F.col("temperature"))
+    )
+    # Adding zero makes the negative zero a plain one.
+    fields = F.struct("station", "obs_date", (F.col("temperature") + F.lit(0.0)).alias("temperature"))
+    return parsed.select("file_path", "line_no", "value", F.when(kept, fields).alias("observation"))
+
+
+def redelivered_files(lines: DataFrame, layout: FixedWidthLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Unordered pairs of distinct file paths that hold the same observations.
+
+    Two files match when they have the same line numbers and at each of them
+    the same station, date and temperature, or no observation in either: a
+    second delivery may differ in fields that no job reads.  Files without
+    any observation match only when all their lines are equal.
+
+    Files are first fingerprinted by line count and two order-independent
+    hashes, computed as partial aggregates.  Every file of a fingerprint is
+    then compared line by line with one of them, so many copies of a file
+    cost one comparison each; only names are paired.
     """
-    h = F.xxhash64("line_no", "value")
-    fingerprints = lines.groupBy("file_path").agg(
+    parsed = _with_observation(lines, layout)
+    observed = F.count("observation") > 0
+
+    def hashes(content: str) -> Column:
+        first, second = F.xxhash64("line_no", content), F.xxhash64(F.lit("second hash"), content, "line_no")
+        return F.struct(F.sum(first.cast("decimal(20,0)")).alias("sum"), F.bit_xor(second).alias("xor"))
+
+    fingerprints = parsed.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(h.cast("decimal(20,0)")).alias("h_sum"),
-        F.bit_xor(F.xxhash64(F.lit("second hash"), "value", "line_no")).alias("h_xor"),
+        observed.alias("observed"),
+        F.when(observed, hashes("observation")).otherwise(hashes("value")).alias("content"),
     )
-    same = ["lines", "h_sum", "h_xor"]
+    same = ["lines", "observed", "content"]
     groups = fingerprints.groupBy(*same).agg(F.min("file_path").alias("first"), F.count("*").alias("files"))
-    copies = fingerprints.join(groups.where("files > 1"), same).select("file_path", "first", "lines")
+    copies = fingerprints.join(groups.where("files > 1"), same).select("file_path", "first", "lines", "observed")
     others = copies.where("file_path != first")
-    first_lines = lines.select(F.col("file_path").alias("first"), "line_no", F.col("value").alias("first_value"))
+    first_lines = parsed.select(
+        F.col("file_path").alias("first"), "line_no",
+        F.col("value").alias("first_value"), F.col("observation").alias("first_observation"),
+    )
+    agree = F.col("observation").eqNullSafe(F.col("first_observation")) & (
+        F.col("observed") | (F.col("value") == F.col("first_value"))
+    )
     equal = (
-        others.join(lines.select("file_path", "line_no", "value"), "file_path")
-        .join(first_lines, ["first", "line_no"], "left")
+        others.join(parsed, "file_path")
+        .join(first_lines, ["first", "line_no"])
         .groupBy("file_path", "first", "lines")
-        .agg(F.count_if(F.col("value") == F.col("first_value")).alias("equal_lines"))
+        .agg(F.count_if(agree).alias("equal_lines"))
         .where(F.col("equal_lines") == F.col("lines"))
         .select("file_path", "first", "lines")
     )

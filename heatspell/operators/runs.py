@@ -82,8 +82,9 @@ def summarize_marked(
     th: _Thresholds,
     keys: tuple[str, ...] = ("station",),
     carry: tuple[str, ...] = (),
+    extra: tuple[Column, ...] = (),
 ) -> DataFrame:
-    """One row per run: span, length, tropical days, peak and closure flags."""
+    """One row per run: span, length, tropical days, peak, closure flags and any ``extra`` aggregates."""
     t = F.col(T)
     return (
         marked.groupBy(*keys, *carry, "run_id")
@@ -94,6 +95,7 @@ def summarize_marked(
             count_tropical_days(th.tropical).alias("number_tropical_days"),
             F.max(t).alias(T),
             F.coalesce(F.bool_or(F.col("next_max") < th.warm), F.lit(False)).alias("closed_after"),
+            *extra,
         )
         .withColumn("closed_before", F.col("run_id") > 0)
     )
@@ -153,6 +155,14 @@ def heatwave_records(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: K
     return having_tropical_days(runs, th.min_tropical).select(*keys, *RUN_COLUMNS)
 
 
+def filled_heatwave_records(completed: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -> DataFrame:
+    """Records over a series with estimated days, each with its number of ``filled`` days."""
+    th = _Thresholds.of(rule)
+    filled = F.count_if("filled").alias("filled_days")
+    runs = summarize_marked(mark_warm_days(completed, th.warm), th, extra=(filled,))
+    return having_tropical_days(_closed_long(runs, th), th.min_tropical).select(*RECORD_COLUMNS, "filled_days")
+
+
 def candidate_runs(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE, keys: Keys = STATION) -> DataFrame:
     """Closed runs of at least ``min_days`` days, numbered per key from 0 by start.
 

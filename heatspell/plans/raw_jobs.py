@@ -66,5 +66,5 @@ def raw_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def raw_redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of raw files with identical content under different paths."""
+    """Pairs of raw files that hold the same observations under different paths."""
     return ingest.redelivered_files(raw_lines(spark, tables_dir))

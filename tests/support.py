@@ -103,3 +103,8 @@ def assert_same_rows(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str) ->
             f"only in spark {only_got}; only in sql {only_exp}"
         )
     return len(got)
+
+
+def observation_line(date: dt.date, temperature, station: str = "s", dew_point: str = "") -> str:
+    """A raw line in the default fixed-width layout, made up for a test."""
+    return f"{date:%Y-%m-%d} 12:00:00  {station:<20}{dew_point:<268}{temperature:<20}"

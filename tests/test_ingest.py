@@ -107,6 +107,23 @@ def test_redelivered_files_are_found_exactly(spark):
     assert got == [("a.gz", "a_copy.gz", 2), ("a.gz", "d.gz", 2), ("a_copy.gz", "d.gz", 2)]
 
 
+def test_redelivered_files_may_differ_in_fields_that_no_job_reads(spark):
+    first = line("2019-07-01 10:00:00", "s", "20.0")
+    other_dew_point = first[:45] + "7.5" + first[48:]
+    files = {
+        "a.gz": ["# one", first, "n/a"],
+        "again.gz": ["# two", other_dew_point, ""],
+        "warmer.gz": ["# one", line("2019-07-01 10:00:00", "s", "20.1"), "n/a"],
+        "shifted.gz": [first, "# one", "n/a"],
+        # Without any observation only equal lines match.
+        "note.gz": ["# x"], "note_copy.gz": ["# x"], "other_note.gz": ["# y"],
+    }
+    rows = [(path, i + 1, v) for path, content in files.items() for i, v in enumerate(content)]
+    df = spark.createDataFrame(rows, "file_path string, line_no long, value string")
+    got = sorted(tuple(r) for r in ingest.redelivered_files(df).collect())
+    assert got == [("a.gz", "again.gz", 3), ("note.gz", "note_copy.gz", 1)]
+
+
 def test_gzip_scan_keeps_every_line(spark, scratch):
     folder = os.path.join(scratch, "1.0", "1.0", "2019", "07", "b000")
     os.makedirs(folder)
