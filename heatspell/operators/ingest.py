@@ -204,17 +204,17 @@ def late_lines(lines: DataFrame, layout: FixedWidthLayout = DEFAULT_LAYOUT) -> D
     return late.where(F.col("months_late") >= 1)
 
 
-def _with_observation(lines: DataFrame, layout: FixedWidthLayout) -> DataFrame:
+def with_observation(lines: DataFrame, layout: FixedWidthLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Lines with ``observation``: the station, date and temperature of a kept line, null for any other."""
     f = _fields(F.col("value"), layout)
-    parsed = lines.select("file_path", "line_no", "value", *[f[c].alias(c) for c in OBSERVATION_FIELDS])
+    parsed = lines.select("*", *[f[c].alias(c) for c in OBSERVATION_FIELDS])
     kept = (
         ~is_comment(F.col("value"), layout.comment_prefix)
         & F.col("obs_date").isNotNull() & is_usable_temperature(F.col("temperature"))
     )
     # Adding zero makes the negative zero a plain one.
     fields = F.struct("station", "obs_date", (F.col("temperature") + F.lit(0.0)).alias("temperature"))
-    return parsed.select("file_path", "line_no", "value", F.when(kept, fields).alias("observation"))
+    return parsed.select(*lines.columns, F.when(kept, fields).alias("observation"))
 
 
 def redelivered_files(lines: DataFrame, layout: FixedWidthLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -230,7 +230,7 @@ def redelivered_files(lines: DataFrame, layout: FixedWidthLayout = DEFAULT_LAYOU
     then compared line by line with one of them, so many copies of a file
     cost one comparison each; only names are paired.
     """
-    parsed = _with_observation(lines, layout)
+    parsed = with_observation(lines.select("file_path", "line_no", "value"), layout)
     observed = F.count("observation") > 0
 
     def hashes(content: str) -> Column:

@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the live feed and arriving raw files.
 
-Sinks are written with ``foreachBatch`` into folders keyed by the
-micro-batch id, so a batch that is replayed after a failure overwrites its
-own output with the same rows: together with the query checkpoint this
-gives exactly-once results without any external table format.
+Spark keeps each station's daily maxima in the query's state and appends
+what changes to Parquet files through its own file sink, so a restart loses
+nothing and repeats nothing.  ``tables`` turns those changes into the
+current daily maxima, records, alerts and list of finished files.
 """

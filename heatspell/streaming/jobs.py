@@ -8,19 +8,17 @@ running with the given processing-time trigger.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from heatspell.functions import is_usable_temperature, utc_date
-from heatspell.operators import ingest, series
+from heatspell.operators import ingest
 from heatspell.params import DEFAULT_LAYOUT, DEFAULT_RULE, EpisodeRule, FixedWidthLayout
 from heatspell.sources.gzip_text import NEVER_TOO_OLD, OBSERVATION_GLOB, stream_gzip_text
-from heatspell.sources import fs
-from heatspell.streaming.tables import BatchNumbers, DailyMaxTable, StationRecordsTable
+from heatspell.streaming.station_state import CHANGES, observed, station_changes
+from heatspell.streaming.tables import changes_folder
 
 
 def stream_readings(
@@ -33,68 +31,56 @@ def stream_readings(
     return reader.load(source_dir)
 
 
-def _start(
-    stream: DataFrame,
-    process,
-    table_root: str,
-    checkpoint_dir: str,
-    available_now: bool,
-    processing_time: str,
-    name: str,
-) -> StreamingQuery:
-    """Runs ``process(batch, number)`` on every batch, numbered across all streams into the table."""
-    numbers = BatchNumbers(table_root)
+def _append(changes: DataFrame, folder: str, checkpoint_dir: str, trigger: dict, name: str) -> StreamingQuery:
+    return (
+        changes.writeStream.queryName(name).format("parquet").outputMode("append")
+        .option("checkpointLocation", checkpoint_dir).option("path", folder)
+        .trigger(**trigger).start()
+    )
 
-    def handler(batch: DataFrame, batch_id: int) -> None:
-        # Spark gives every checkpoint an id, which outlives restarts.
-        stream_id = json.loads(fs.read_text(batch.sparkSession, f"{checkpoint_dir.rstrip('/')}/metadata"))["id"]
-        process(batch, numbers.number(batch.sparkSession, stream_id, batch_id))
 
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint_dir)
-    writer = writer.foreachBatch(handler)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+def _trigger(available_now: bool, processing_time: str) -> dict:
+    return {"availableNow": True} if available_now else {"processingTime": processing_time}
 
 
-def run_daily_max_stream(
-    readings: DataFrame,
-    table_root: str,
-    checkpoint_dir: str,
-    available_now: bool = True,
-    processing_time: str = "1 minute",
-    compact_every: int | None = 25,
+def _follow_stations(
+    spark: SparkSession, observations: DataFrame, table_root: str, checkpoint_dir: str,
+    rule: EpisodeRule, trigger: dict, name: str,
 ) -> StreamingQuery:
-    """Keep the daily maximum per station and UTC day current from a stream of feed rows.
-
-    Late rows are never dropped: a day's maximum absorbs any later reading.
-    """
-    table = DailyMaxTable(table_root, compact_every)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.add_batch(series.observations_from_readings(batch), batch_id)
-
-    return _start(readings, handle, table_root, checkpoint_dir, available_now, processing_time, "daily-max")
+    folder, previous = changes_folder(spark, table_root, checkpoint_dir)
+    if previous is not None:
+        earlier = spark.readStream.schema(CHANGES).option("maxFileAge", NEVER_TOO_OLD).parquet(previous)
+        observations = observations.unionByName(
+            earlier.where("station IS NOT NULL")
+            .select("station", F.explode("days").alias("d"))
+            .select("station", "d.*", F.lit(None).cast("string").alias("file"))
+        )
+    return _append(station_changes(observations, rule), folder, checkpoint_dir, trigger, name)
 
 
-def run_records_stream(
+def run_feed_stream(
     readings: DataFrame,
     table_root: str,
     checkpoint_dir: str,
     rule: EpisodeRule = DEFAULT_RULE,
     available_now: bool = True,
     processing_time: str = "1 minute",
-    compact_every: int | None = 25,
 ) -> StreamingQuery:
-    """Keep episode records current from a stream of feed rows, revising them as late rows arrive."""
-    table = StationRecordsTable(table_root, rule, compact_every)
+    """Keep daily maxima, heatwave records and alerts current from a stream of feed rows.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.process_batch(series.observations_from_readings(batch), batch_id)
-
-    return _start(readings, handle, table_root, checkpoint_dir, available_now, processing_time, "episode-records")
+    ``heatspell.streaming.tables`` reads the three tables.  Late rows are
+    never dropped; runs that they extend, split, join or cancel are replaced.
+    """
+    temperature = F.col("temperature")
+    day = utc_date(F.col("obs_ts"), readings.schema["obs_ts"].dataType)
+    seen_at = F.unix_micros(F.col("received_at").cast("timestamp"))
+    observations = readings.where(F.col("station").isNotNull() & is_usable_temperature(temperature)).select(
+        "station", *observed(day, temperature, seen_at, F.lit(None), rule)
+    )
+    trigger = _trigger(available_now, processing_time)
+    return _follow_stations(
+        readings.sparkSession, observations, table_root, checkpoint_dir, rule, trigger, "feed"
+    )
 
 
 def run_archive_build_stream(
@@ -108,23 +94,21 @@ def run_archive_build_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str = "10 minutes",
-    compact_every: int | None = 25,
 ) -> StreamingQuery:
     """Keep the archive current as raw gzip files arrive under ``root``.
 
-    The streaming file source keeps the durable list of processed files in
-    the checkpoint, so a restarted build skips finished files; each batch
-    revises the records of every station its new lines touch, from that
-    station's full daily series.
+    A restarted build skips the files it has finished.  Their list is written
+    with the changes that they cause, so both are committed together.
     """
-    table = StationRecordsTable(table_root, rule, compact_every)
-    lines = stream_gzip_text(spark, root, pattern, max_files_per_trigger)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        obs = ingest.observations_from_lines(batch, layout).select("station", "obs_date", "temperature")
-        table.process_batch(obs, batch_id)
-
-    return _start(lines, handle, table_root, checkpoint_dir, available_now, processing_time, "archive-build")
+    lines = ingest.with_observation(stream_gzip_text(spark, root, pattern, max_files_per_trigger), layout)
+    kept = F.col("observation")
+    # Lines without an observation stay, without a station, so that their file is listed too.
+    observations = lines.select(
+        kept["station"].alias("station"),
+        *observed(kept["obs_date"], kept["temperature"], F.lit(None).cast("bigint"), F.col("file_path"), rule),
+    )
+    trigger = _trigger(available_now, processing_time)
+    return _follow_stations(spark, observations, table_root, checkpoint_dir, rule, trigger, "archive-build")
 
 
 def watermarked_daily_max(readings: DataFrame, delay: str = "2 days") -> DataFrame:
@@ -160,40 +144,5 @@ def run_watermarked_daily_max(
     processing_time: str = "1 minute",
 ) -> StreamingQuery:
     """Append each finished day's maximum to a Parquet folder once the watermark passes it."""
-    writer = (
-        watermarked_daily_max(readings, delay)
-        .writeStream.queryName("watermarked-daily-max")
-        .format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_dir)
-        .option("path", output_dir)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def processed_files(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
-    """The files whose batches a file-source stream has finished, one row per file path.
-
-    Spark lists a batch's files in the checkpoint before it runs the batch,
-    and commits the batch after its results are stored.  Only files up to the
-    last commit are returned.
-    """
-    root = checkpoint_dir.rstrip("/")
-    columns = "path string, batch_id long"
-    if not fs.has_data_files(spark, f"{root}/commits"):
-        return spark.createDataFrame([], columns)
-    number = F.regexp_extract("_metadata.file_path", r"/(\d+)$", 1).cast("long")
-    committed = spark.read.text(f"{root}/commits/*").agg(F.max(number)).first()[0]
-    offset = F.get_json_object("value", "$.logOffset").cast("long")
-    upto = spark.read.text(f"{root}/offsets/{committed}").agg(F.max(offset)).first()[0]
-    entries = spark.read.text(f"{root}/sources/0/*").where(F.col("value").startswith("{")).select(
-        F.from_json("value", "path string, timestamp long, batchId long").alias("e")
-    )
-    return (
-        entries.where(F.col("e.batchId") <= F.lit(upto))
-        .groupBy(F.col("e.path").alias("path")).agg(F.min("e.batchId").alias("batch_id"))
-    )
+    trigger = _trigger(available_now, processing_time)
+    return _append(watermarked_daily_max(readings, delay), output_dir, checkpoint_dir, trigger, "watermarked-daily-max")

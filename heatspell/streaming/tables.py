@@ -1,324 +1,107 @@
-"""Tables kept current by micro-batches.
+"""Current tables from the changes that the streaming jobs append.
 
-``DailyMaxTable``: daily maxima per station, stored as one folder of partial
-maxima per micro-batch.  The table is their maximum per key (merge on read):
-a maximum is idempotent and order-free, so late rows, re-sent readings and
-copies in any batch simply fold in, and nothing is ever lost or counted
-twice.  ``compact`` folds all batches up to a point into a snapshot so reads
-stay cheap as batches accumulate.
-
-``StationRecordsTable``: episode records per station.  A late reading can
-extend, split, join or cancel a run, so whenever a batch carries readings of
-a station, that station's complete set of records is revised and stored
-under the batch id, followed by a marker naming the station.  The current
-records of a station are those of the latest batch that marked it; records
-from earlier, incomplete states never survive.
-
-Revision does not reread a station's whole history.  A new reading can only
-raise a day's maximum or add a day, so every day before the station's
-earliest changed date keeps its value.  Let the *anchor* be the last cool
-day before that date: runs ending before the anchor cannot change, and runs
-after it depend only on days from the anchor on.  So only days from the
-anchor are read (look-back windows of widening length find it), the records
-after it are recomputed, and the earlier records are carried over from the
-previous state.  A station with no cool day inside the widest window is
-recomputed from its full series.
+A table root holds one folder of changes for each checkpoint that has fed
+it, and a small file that lists them.  A stream with a new checkpoint also
+reads its predecessor's changed days, as a second source, so the newest
+folder always holds everything.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-)
 
-from heatspell.operators import runs, series
-from heatspell.params import DEFAULT_RULE, EpisodeRule
 from heatspell.sources import fs
-from heatspell.sources.archive_store import RECORD_SCHEMA
-
-DAILY_SCHEMA = StructType(
-    [
-        StructField("station", StringType()),
-        StructField("obs_date", DateType()),
-        StructField("max_temperature", DoubleType()),
-    ]
-)
-PARTIAL_SCHEMA = StructType(DAILY_SCHEMA.fields + [StructField("batch_id", LongType())])
-SNAPSHOT_SCHEMA = StructType(DAILY_SCHEMA.fields + [StructField("obs_year", IntegerType())])
-SNAPSHOT_POINTER = "_SNAPSHOT"
-
-
-class BatchNumbers:
-    """Numbers the batches that reach a table, whatever streams they come from.
-
-    Every stream counts its own batches from zero.  A table needs one order
-    for all of them, or a stream with a new checkpoint would overwrite the
-    batches of the one before it.  A batch that is run again after a failure
-    keeps its number.  One stream writes to a table at a time.
-    """
+from heatspell.streaming.station_state import CHANGES, NEVER
 
-    def __init__(self, table_root: str):
-        self.root = table_root.rstrip("/")
-        self.path = f"{self.root}/_BATCHES"
+_LIST = "_STREAMS"
 
-    def number(self, spark: SparkSession, stream_id: str, batch_id: int) -> int:
-        text = fs.read_text(spark, self.path)
-        state = {"next": self._first_free(spark), "streams": {}} if text is None else json.loads(text)
-        last = state["streams"].get(stream_id)
-        if last is not None and last[0] == batch_id:
-            return last[1]
-        number = state["next"]
-        state["next"] += 1
-        state["streams"][stream_id] = [batch_id, number]
-        fs.write_text(spark, self.path, json.dumps(state))
-        return number
 
-    def _first_free(self, spark: SparkSession) -> int:
-        """The number after the batches of a table that was written before batches were numbered."""
-        for batches in (f"{self.root}/batches", f"{self.root}/daily/batches"):
-            if fs.has_data_files(spark, batches):
-                return spark.read.schema(PARTIAL_SCHEMA).parquet(batches).agg(F.max("batch_id")).first()[0] + 1
-        return 0
+def _streams(spark: SparkSession, table_root: str) -> list[dict]:
+    return json.loads(fs.read_text(spark, f"{table_root.rstrip('/')}/{_LIST}") or "[]")
 
 
-class DailyMaxTable:
-    """Daily maxima per station, merged on read from per-batch partial maxima.
+def changes_folder(spark: SparkSession, table_root: str, checkpoint_dir: str) -> tuple[str, str | None]:
+    """Where the stream of a checkpoint writes, and its predecessor's folder, if any.
 
-    With ``compact_every`` set, every that many batches the stored batches
-    are folded into a snapshot, so a read touches one snapshot plus at most
-    that many batch folders however long the stream has run.  The snapshot
-    is partitioned by year, so reads of recent days skip older years.
+    A checkpoint that has not started yet gets a new folder, also when an
+    earlier one had the same path.
     """
-
-    def __init__(self, root: str, compact_every: int | None = 25):
-        self.root = root.rstrip("/")
-        self.batches = f"{self.root}/batches"
-        self.snapshots = f"{self.root}/snapshots"
-        self.compact_every = compact_every
-
-    def add_batch(self, observations: DataFrame, batch_id: int) -> DataFrame:
-        """Store the batch's partial daily maxima under its id; returns them (lazily re-read)."""
-        partial = series.daily_max(observations.select("station", "obs_date", "temperature"))
-        target = f"{self.batches}/batch_id={int(batch_id)}"
-        partial.write.mode("overwrite").parquet(target)
-        spark = observations.sparkSession
-        if self.compact_every and int(batch_id) > 0 and int(batch_id) % self.compact_every == 0:
-            self.compact(spark)
-        return spark.read.schema(DAILY_SCHEMA).parquet(target)
-
-    def _snapshot(self, spark: SparkSession) -> dict | None:
-        text = fs.read_text(spark, f"{self.root}/{SNAPSHOT_POINTER}")
-        return None if text is None else json.loads(text)
-
-    def partials(self, spark: SparkSession, since: dt.date | None = None) -> DataFrame:
-        """Every stored partial maximum (from ``since`` on, if given) not yet folded, plus the snapshot."""
-        snap = self._snapshot(spark)
-        parts = []
-        if fs.has_data_files(spark, self.batches):
-            batches = spark.read.schema(PARTIAL_SCHEMA).parquet(self.batches)
-            if snap is not None:
-                batches = batches.where(F.col("batch_id") > F.lit(snap["upto_batch"]))
-            parts.append(batches.select("station", "obs_date", "max_temperature"))
-        if snap is not None:
-            snapshot = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snap["path"])
-            if since is not None:
-                snapshot = snapshot.where(F.col("obs_year") >= F.lit(since.year))
-            parts.append(snapshot.select("station", "obs_date", "max_temperature"))
-        if not parts:
-            return spark.createDataFrame([], DAILY_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        if since is not None:
-            out = out.where(F.col("obs_date") >= F.lit(since))
-        return out
-
-    def read(self, spark: SparkSession, since: dt.date | None = None) -> DataFrame:
-        """The current daily series (from ``since`` on, if given): one maximum per station and day."""
-        return (
-            self.partials(spark, since)
-            .groupBy("station", "obs_date")
-            .agg(F.max("max_temperature").alias("max_temperature"))
-        )
-
-    def compact(self, spark: SparkSession) -> None:
-        """Fold every stored batch into a new snapshot and point readers at it.
-
-        Batch folders stay on disk; readers skip those the snapshot covers.
-        The pointer is replaced only after the snapshot is complete, and a
-        replayed batch rewrites the same snapshot, so a failure at any point
-        leaves a consistent table.  Run it from the stream's own batches (as
-        ``compact_every`` does) or between runs, not beside a running stream.
-        """
-        if not fs.has_data_files(spark, self.batches):
-            return
-        upto = (
-            spark.read.schema(PARTIAL_SCHEMA)
-            .parquet(self.batches)
-            .agg(F.max("batch_id"))
-            .first()[0]
-        )
-        snap = self._snapshot(spark)
-        if upto is None or (snap is not None and snap["upto_batch"] >= upto):
-            return
-        batches = spark.read.schema(PARTIAL_SCHEMA).parquet(self.batches)
-        parts = batches.where(F.col("batch_id") <= F.lit(upto))
-        if snap is not None:
-            parts = parts.where(F.col("batch_id") > F.lit(snap["upto_batch"]))
-        merged = parts.select("station", "obs_date", "max_temperature")
-        if snap is not None:
-            previous = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snap["path"])
-            merged = merged.unionByName(previous.select("station", "obs_date", "max_temperature"))
-        merged = merged.groupBy("station", "obs_date").agg(F.max("max_temperature").alias("max_temperature"))
-        path = f"{self.snapshots}/upto={int(upto)}"
-        (
-            merged.withColumn("obs_year", F.year("obs_date"))
-            .repartition("obs_year")
-            .sortWithinPartitions("station", "obs_date")
-            .write.mode("overwrite")
-            .partitionBy("obs_year")
-            .parquet(path)
-        )
-        fs.write_text(
-            spark, f"{self.root}/{SNAPSHOT_POINTER}", json.dumps({"upto_batch": int(upto), "path": path})
-        )
-
-
-MARKER_SCHEMA = StructType([StructField("station", StringType()), StructField("batch_id", LongType())])
-STORED_RECORD_SCHEMA = StructType(RECORD_SCHEMA.fields + [StructField("batch_id", LongType())])
-RECORD_NAMES = [f.name for f in RECORD_SCHEMA]
-
-
-class StationRecordsTable:
-    """Episode records per station, revised for the stations each batch touches."""
-
-    def __init__(
-        self,
-        root: str,
-        rule: EpisodeRule = DEFAULT_RULE,
-        compact_every: int | None = 25,
-        lookback_days: int = 62,
-    ):
-        self.root = root.rstrip("/")
-        self.rule = rule
-        self.daily = DailyMaxTable(f"{self.root}/daily", compact_every)
-        self.records = f"{self.root}/records"
-        self.touched = f"{self.root}/touched"
-        self.lookback_days = lookback_days
-
-    def process_batch(self, observations: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of observations in and revise the touched stations."""
-        spark = observations.sparkSession
-        bid = int(batch_id)
-        partial = self.daily.add_batch(observations, bid)
-        changed = partial.groupBy("station").agg(F.min("obs_date").alias("changed_from"))
-        earliest = changed.agg(F.min("changed_from")).first()[0]
-        if earliest is None:
-            revised = spark.createDataFrame([], RECORD_SCHEMA)
-        else:
-            revised = self._revise(spark, changed, earliest, bid)
-        revised.select(*RECORD_NAMES).write.mode("overwrite").parquet(f"{self.records}/batch_id={bid}")
-        changed.select("station", F.lit(bid).cast("bigint").alias("batch_id")).write.mode(
-            "overwrite"
-        ).parquet(f"{self.touched}/batch_id={bid}")
-        every = self.daily.compact_every
-        if every and bid > 0 and bid % every == 0:
-            self.compact(spark, bid)
-
-    def _snapshot(self, spark: SparkSession) -> dict | None:
-        text = fs.read_text(spark, f"{self.root}/{SNAPSHOT_POINTER}")
-        return None if text is None else json.loads(text)
-
-    def compact(self, spark: SparkSession, upto_batch: int) -> None:
-        """Store the current records of every station as a snapshot covering batches up to ``upto_batch``.
-
-        Later reads take the snapshot plus the markers and records of newer
-        batches only, so a read does not grow with the number of batches.
-        """
-        snap = self._snapshot(spark)
-        if snap is not None and snap["upto_batch"] >= upto_batch:
-            return
-        path = f"{self.root}/snapshots/upto={int(upto_batch)}"
-        self.read(spark).write.mode("overwrite").parquet(path)
-        fs.write_text(
-            spark,
-            f"{self.root}/{SNAPSHOT_POINTER}",
-            json.dumps({"upto_batch": int(upto_batch), "path": path}),
-        )
-
-    def _revise(self, spark: SparkSession, changed: DataFrame, earliest: dt.date, bid: int) -> DataFrame:
-        """The complete records of every touched station after this batch.
-
-        Anchors are searched in widening look-back windows (the configured
-        days, then eight times as many); only stations without a cool day in
-        the widest window are read whole.
-        """
-        warm = F.lit(float(self.rule.warm))
-        pending = changed
-        anchored_parts, anchor_tables = [], []
-        for days in (self.lookback_days, 8 * self.lookback_days):
-            since = earliest - dt.timedelta(days=days)
-            recent = self.daily.read(spark, since).join(pending, "station")
-            anchors = (
-                recent.where((F.col("max_temperature") < warm) & (F.col("obs_date") < F.col("changed_from")))
-                .groupBy("station")
-                .agg(F.max("obs_date").alias("anchor"))
-            )
-            anchored_parts.append(
-                recent.join(anchors, "station")
-                .where(F.col("obs_date") >= F.col("anchor"))
-                .select("station", "obs_date", "max_temperature")
-            )
-            anchor_tables.append(anchors)
-            pending = pending.join(anchors, "station", "left_anti")
-        whole = self.daily.read(spark).join(pending.select("station"), "station", "left_semi")
-        series_parts = anchored_parts + [whole]
-        history = series_parts[0]
-        for part in series_parts[1:]:
-            history = history.unionByName(part)
-        fresh = runs.heatwave_records(history, self.rule)
-        anchors = anchor_tables[0].unionByName(anchor_tables[1])
-        kept = (
-            self.read(spark, before_batch=bid)
-            .join(anchors, "station")
-            .where(F.col("to_inclusive") < F.col("anchor"))
-            .select(*RECORD_NAMES)
-        )
-        return fresh.select(*RECORD_NAMES).unionByName(kept)
-
-    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """Current records: per station, those of the latest batch that marked it.
-
-        With ``before_batch``, the state as it was before that batch (a
-        snapshot taken at a later batch may stand in for it; records ending
-        before a revised station's anchor, the only ones taken from this
-        state, are the same in both).
-        """
-        snap = self._snapshot(spark)
-        if not fs.has_data_files(spark, self.touched):
-            return spark.createDataFrame([], RECORD_SCHEMA)
-        markers = spark.read.schema(MARKER_SCHEMA).parquet(self.touched)
-        if snap is not None:
-            markers = markers.where(F.col("batch_id") > F.lit(snap["upto_batch"]))
-        if before_batch is not None:
-            markers = markers.where(F.col("batch_id") < F.lit(int(before_batch)))
-        latest = markers.groupBy("station").agg(F.max("batch_id").alias("batch_id"))
-        stored = spark.read.schema(STORED_RECORD_SCHEMA).parquet(self.records)
-        recent = stored.join(latest, ["station", "batch_id"], "left_semi").select(*RECORD_NAMES)
-        if snap is None:
-            return recent
-        base = spark.read.schema(RECORD_SCHEMA).parquet(snap["path"]).join(
-            latest.select("station"), "station", "left_anti"
-        )
-        return base.select(*RECORD_NAMES).unionByName(recent)
+    root, checkpoint = table_root.rstrip("/"), checkpoint_dir.rstrip("/")
+    streams = _streams(spark, root)
+    if fs.exists(spark, f"{checkpoint}/metadata"):
+        for stream in reversed(streams):
+            if stream["checkpoint"] == checkpoint:
+                return stream["folder"], stream["previous"]
+    written = [s["folder"] for s in streams if fs.exists(spark, s["folder"])]
+    stream = {
+        "checkpoint": checkpoint,
+        "folder": f"{root}/changes-{len(streams):05d}",
+        "previous": written[-1] if written else None,
+    }
+    fs.write_text(spark, f"{root}/{_LIST}", json.dumps([*streams, stream]))
+    return stream["folder"], stream["previous"]
+
+
+def _changes(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(CHANGES).parquet(folder)
+
+
+def _newest(spark: SparkSession, table_root: str) -> DataFrame:
+    folders = [s["folder"] for s in _streams(spark, table_root) if fs.exists(spark, s["folder"])]
+    return _changes(spark, folders[-1]) if folders else spark.createDataFrame([], CHANGES)
+
+
+def read_daily_max(spark: SparkSession, table_root: str) -> DataFrame:
+    """The highest maximum seen for each station and day."""
+    return (
+        _newest(spark, table_root).where("station IS NOT NULL")
+        .select("station", F.explode("days").alias("d"))
+        .groupBy("station", F.date_from_unix_date("d.day").alias("obs_date"))
+        .agg(F.max("d.max_temperature").alias("max_temperature"))
+    )
+
+
+def _current_runs(spark: SparkSession, table_root: str) -> DataFrame:
+    """The hot runs that each station's last change left."""
+    return (
+        _newest(spark, table_root).where("runs IS NOT NULL").groupBy("station")
+        .agg(F.max_by("runs", "version").alias("runs"))
+        .select("station", F.explode("runs").alias("r"))
+    )
+
+
+def read_records(spark: SparkSession, table_root: str) -> DataFrame:
+    """The heatwave records over everything the streams have read."""
+    return _current_runs(spark, table_root).where("r.closed").select(
+        "station",
+        F.date_from_unix_date("r.first").alias("from_inclusive"),
+        F.date_from_unix_date("r.last").alias("to_inclusive"),
+        "r.duration", "r.number_tropical_days", "r.max_temperature",
+    )
+
+
+def read_alerts(spark: SparkSession, table_root: str) -> DataFrame:
+    """One alert per run that meets the rule, ended or not.
+
+    ``rule_met_on`` is the day on which the run met it; ``alerted_at`` is
+    when enough readings had arrived to know, null for sources without
+    arrival times.
+    """
+    return _current_runs(spark, table_root).select(
+        "station",
+        F.date_from_unix_date("r.first").alias("from_inclusive"),
+        F.date_from_unix_date("r.rule_met_on").alias("rule_met_on"),
+        F.when(F.col("r.alerted_at") < NEVER, F.timestamp_micros("r.alerted_at")).alias("alerted_at"),
+    )
+
+
+def read_processed_files(spark: SparkSession, table_root: str) -> DataFrame:
+    """The raw files whose lines the archive holds; Spark commits both together."""
+    folders = [s["folder"] for s in _streams(spark, table_root) if fs.exists(spark, s["folder"])]
+    listed = _changes(spark, folders[0]) if folders else spark.createDataFrame([], CHANGES)
+    for folder in folders[1:]:
+        listed = listed.unionByName(_changes(spark, folder))
+    return listed.select(F.explode("files").alias("file_path")).distinct()
