@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 _ROWS = 512
@@ -18,3 +19,19 @@ def slices(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in parts:
         for start in range(0, len(part), _ROWS):
             yield part.slice(start, _ROWS)
+
+
+def text_slices(parts: Iterable[pa.RecordBatch], size: int, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of ``parts`` in batches of about ``size`` bytes of text, for work on many texts at once.
+
+    A longer text ends its batch.  The column must not hold nulls.
+    """
+    for part in parts:
+        if not len(part):
+            continue
+        texts = part[column]
+        offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset :][: len(part) + 1].astype(np.int64)
+        number = (offsets[:-1] - offsets[0]) // size
+        cuts = np.r_[0, np.flatnonzero(np.diff(number)) + 1, len(part)]
+        for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            yield part.slice(start, end - start)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heatspell.llm.batches import text_slices
 from heatspell.llm.storage import stored
 from heatspell.sources.tables import read_table
 
@@ -88,52 +89,42 @@ def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Arr
     return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[source]))
 
 
-def _text_slices(part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in slices of about 8 MB of text; a longer text is a slice of its own."""
-    sizes = np.diff(np.frombuffer(part["text"].buffers()[1], np.int32)[part["text"].offset :][: len(part) + 1])
-    number = np.cumsum(sizes, dtype=np.int64) // _SLICE_BYTES
-    cuts = np.r_[0, np.flatnonzero(np.diff(number)) + 1, len(part)]
-    for start, end in zip(cuts[:-1], cuts[1:]):
-        yield part.slice(start, end - start)
-
-
 def _count_words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per slice, language and source: each word's occurrences and documents, and one row without a word."""
-    for part in parts:
-        for texts in _text_slices(part) if len(part) else ():
-            column = texts["text"]
-            offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset :][: len(column) + 1].astype(np.int64)
-            held = column.buffers()[2]
-            raw = np.frombuffer(held, np.uint8)[offsets[0] : offsets[-1]] if held else np.empty(0, np.uint8)
-            data, offsets = _LOWER[raw], offsets - offsets[0]
-            langs, sources = texts["lang"].dictionary_encode(), texts["source"].dictionary_encode()
-            pairs, group_of = np.unique(
-                langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy(),
-                return_inverse=True,
-            )
-            starts, lengths, document = word_pointers(data, offsets)
-            order, begins = sort_pointers(data, starts, lengths, group_of[document])
-            sizes = np.diff(np.r_[begins, len(order)])
-            first = order[begins]
-            documents = np.empty(0, np.int64)
-            if len(order):
-                sorted_documents = document[order]
-                new = np.r_[True, sorted_documents[1:] != sorted_documents[:-1]]
-                new[begins] = True
-                documents = np.add.reduceat(new, begins, dtype=np.int64)
-            words = _gather(data, starts[first], lengths[first])
-            group = pairs[np.r_[group_of[document[first]], np.arange(len(pairs))]]
-            nothing = np.zeros(len(pairs), np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    langs.dictionary.take(pa.array(group // len(sources.dictionary))),
-                    sources.dictionary.take(pa.array(group % len(sources.dictionary))),
-                    pa.concat_arrays([words, pa.nulls(len(pairs), pa.string())]),
-                    pa.array(np.r_[sizes, nothing].astype(np.int64)),
-                    pa.array(np.r_[documents, nothing]),
-                ],
-                names=["lang", "source", "term", "n", "documents"],
-            )
+    for texts in text_slices(parts, _SLICE_BYTES):
+        column = texts["text"]
+        offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset :][: len(column) + 1].astype(np.int64)
+        held = column.buffers()[2]
+        raw = np.frombuffer(held, np.uint8)[offsets[0] : offsets[-1]] if held else np.empty(0, np.uint8)
+        data, offsets = _LOWER[raw], offsets - offsets[0]
+        langs, sources = texts["lang"].dictionary_encode(), texts["source"].dictionary_encode()
+        pairs, group_of = np.unique(
+            langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy(),
+            return_inverse=True,
+        )
+        starts, lengths, document = word_pointers(data, offsets)
+        order, begins = sort_pointers(data, starts, lengths, group_of[document])
+        sizes = np.diff(np.r_[begins, len(order)])
+        first = order[begins]
+        documents = np.empty(0, np.int64)
+        if len(order):
+            sorted_documents = document[order]
+            new = np.r_[True, sorted_documents[1:] != sorted_documents[:-1]]
+            new[begins] = True
+            documents = np.add.reduceat(new, begins, dtype=np.int64)
+        words = _gather(data, starts[first], lengths[first])
+        group = pairs[np.r_[group_of[document[first]], np.arange(len(pairs))]]
+        nothing = np.zeros(len(pairs), np.int64)
+        yield pa.RecordBatch.from_arrays(
+            [
+                langs.dictionary.take(pa.array(group // len(sources.dictionary))),
+                sources.dictionary.take(pa.array(group % len(sources.dictionary))),
+                pa.concat_arrays([words, pa.nulls(len(pairs), pa.string())]),
+                pa.array(np.r_[sizes, nothing].astype(np.int64)),
+                pa.array(np.r_[documents, nothing]),
+            ],
+            names=["lang", "source", "term", "n", "documents"],
+        )
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
