@@ -1,4 +1,4 @@
-"""Arrow batches of texts in small pieces."""
+"""Arrow batches of texts in small pieces, and of vectors as matrices."""
 
 from __future__ import annotations
 
@@ -35,3 +35,9 @@ def text_slices(parts: Iterable[pa.RecordBatch], size: int, column: str = "text"
         cuts = np.r_[0, np.flatnonzero(np.diff(number)) + 1, len(part)]
         for start, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             yield part.slice(start, end - start)
+
+
+def matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Rows of equally long lists of numbers as a matrix of doubles."""
+    flat = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)

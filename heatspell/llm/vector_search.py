@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heatspell.llm.batches import matrix
 from heatspell.llm.storage import stored
 from heatspell.operators.ordering import global_position
 from heatspell.sources.tables import read_table
@@ -27,12 +28,6 @@ _HEAD = 16
 _CHUNK = 1024
 
 
-def _matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Rows of equally long lists as a float matrix; components are integers, so products are exact below 2**53."""
-    flat = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return flat.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(flat), -1)
-
-
 def _best(scores: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
     """Positions of each query's k best rows: highest score first, then smallest id."""
     order = np.lexsort((ids, -scores, query))
@@ -91,7 +86,7 @@ def _rotation(vectors: DataFrame, size: int) -> np.ndarray:
     def outer(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for part in parts:
-            m = _matrix(part.column(0))
+            m = matrix(part.column(0))
             total += m.T @ m
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(size * size)), pa.array(total.ravel())], names=["cell", "value"]
@@ -162,8 +157,8 @@ def top_inner_products(
             return pa.table({c: pa.array([], pa.int64()) for c in ["query_id", "vec_id", "score"]})
         ids = asked["query_id"].to_numpy()
         row, vec_id, score = search_stripe(
-            _matrix(asked["query"]), ids, asked["floor"].to_numpy(),
-            _matrix(found["vector"]), found["id"].to_numpy(), rotation, k,
+            matrix(asked["query"]), ids, asked["floor"].to_numpy(),
+            matrix(found["vector"]), found["id"].to_numpy(), rotation, k,
         )
         return pa.table({"query_id": ids[row], "vec_id": vec_id, "score": score.astype(np.int64)})
 
