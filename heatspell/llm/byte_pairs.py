@@ -8,6 +8,7 @@ from functools import lru_cache
 
 import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How the vocabulary splits text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -34,6 +35,16 @@ def token_bytes(path: str) -> np.ndarray:
     return np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)], np.int64)
 
 
+@lru_cache(maxsize=2)
+def thorough_encoder(path: str) -> Tokenizer:
+    """The same vocabulary from the ``.json`` file beside the rank file: slower, but for texts of any kind."""
+    return Tokenizer.from_file(f"{os.path.splitext(path)[0]}.json")
+
+
 def encode(path: str, text: str) -> np.ndarray:
     """Token ids of a whole text."""
-    return encoder(path).encode_to_numpy(text).astype(np.uint32)
+    try:
+        return encoder(path).encode_to_numpy(text).astype(np.uint32)
+    except ValueError:
+        # The splitting pattern gives up on about a million blanks in a row.
+        return np.array(thorough_encoder(path).encode(text, add_special_tokens=False).ids, np.uint32)

@@ -5,9 +5,8 @@ licence lines) are boilerplate.  They are removed, and a document that keeps
 too few words of its own is rejected.
 
 Copies of one document must not make its own lines look like boilerplate, so
-documents are counted by the longest other line beside the one in question: a
-line shared by a thousand copies of one article has one such line, a cookie
-notice has as many as there are articles, however long it is itself.
+equal texts count as one document; near copies do too, if the caller asks for
+it, which costs a similarity join.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatspell.llm.batches import slices
+from heatspell.llm.ngram_join import link_similar
 from heatspell.llm.prefilter import PartnerFilter
 from heatspell.llm.storage import stored
 from heatspell.sources.tables import read_table
@@ -74,12 +74,9 @@ def _normal(line: bytes) -> bytes:
     return b" ".join(line.split()).lower()
 
 
-def distinct_lines(text: bytes) -> list[tuple[int, int]]:
-    """Hash of each distinct line that isn't blank, and of the longest other line of the text."""
-    lines = {_normal(line) for line in text.split(b"\n")} - {b""}
-    longest, second = [*sorted(lines, key=lambda x: (len(x), x))[:-3:-1], b"", b""][:2]
-    first, other = _hash(longest), _hash(second)
-    return [(key, other if key == first else first) for key in map(_hash, lines)]
+def distinct_lines(text: bytes) -> list[int]:
+    """Hash of each distinct line that isn't blank."""
+    return [_hash(line) for line in {_normal(line) for line in text.split(b"\n")} - {b""}]
 
 
 def text_statistics(text: bytes, width: int) -> list[int]:
@@ -104,30 +101,34 @@ def without_lines(text: bytes, unwanted: set[int]) -> tuple[bytes, int]:
     return b"\n".join(kept), words
 
 
-def _boilerplate(docs: DataFrame, max_documents: int) -> DataFrame:
+def _boilerplate(docs: DataFrame, max_documents: int, near_copies_count_once: bool) -> DataFrame:
     """Rows (row, lines): hashes of the boilerplate lines of each row that has any."""
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(parts):
-            rows, hosts, lines, others = [], [], [], []
+            columns = [[], [], [], []]
             for row, host, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2)):
-                for line, other in distinct_lines(text.as_py() or b""):
-                    rows.append(row)
-                    hosts.append(host)
-                    lines.append(line)
-                    others.append(other)
+                data = text.as_py() or b""
+                found = distinct_lines(data)
+                for column, values in zip(columns, ([row], [host], [_hash(data)], found)):
+                    column.extend(values if values is found else values * len(found))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, pa.int64()) for x in (rows, hosts, lines, others)], names=["row", "host", "line", "other"]
+                [pa.array(x, pa.int64()) for x in columns], names=["row", "host", "document", "line"]
             )
 
     lines = stored(
         docs.select("row", F.xxhash64("host").alias("host"), "text")
-        .mapInArrow(batches, "row bigint, host bigint, line bigint, other bigint"),
+        .mapInArrow(batches, "row bigint, host bigint, document bigint, line bigint"),
         "document-lines",
     ).withColumn("shared", F.xxhash64("host", "line"))
-    # One row per line and other line first: copies collapse before the line's own count.
+    counted = lines
+    if near_copies_count_once:
+        linked = link_similar(docs, id_column="row").where("component_id != row")
+        families = stored(linked.select("row", F.col("component_id").alias("family")).distinct(), "copy-families")
+        counted = lines.join(families, "row", "left").withColumn("document", F.coalesce("family", "row"))
+    # One row per line and document first: copies collapse before the line is counted.
     shared = (
-        lines.groupBy("shared", "other")
+        counted.groupBy("shared", "document")
         .agg(F.lit(1).alias("one"))
         .groupBy("shared")
         .agg(F.count("one").alias("documents"))
@@ -147,6 +148,7 @@ def apply_quality_rules(
     id_column: str = "doc_id",
     text_column: str = "text",
     host_column: str = "source",
+    near_copies_count_once: bool = False,
 ) -> DataFrame:
     """Verdict on every row of ``docs``, and its text without boilerplate lines.
 
@@ -155,14 +157,16 @@ def apply_quality_rules(
     counts are those of the whole text.  Other columns of ``docs`` are
     ignored.  Null and empty texts have no words and fail;
     rows with a null host form a host of their own; repeated rows and ids
-    each get their own verdict; no rows give no rows.
+    each get their own verdict; no rows give no rows.  With
+    ``near_copies_count_once`` a group of near copies counts as one document
+    in the frequency of its lines.
     """
     named = docs.select(
         F.col(id_column).alias("doc_id"), F.col(host_column).alias("host"), F.col(text_column).cast("binary").alias("text")
     )
     # Rows with the same key have the same lines, and so the same boilerplate.
     named = named.select(F.xxhash64("doc_id", "host", "text").alias("row"), "doc_id", "host", "text")
-    boilerplate = _boilerplate(named, rules.max_documents)
+    boilerplate = _boilerplate(named, rules.max_documents, near_copies_count_once)
     touched = PartnerFilter(boilerplate, "row")
 
     def judge(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

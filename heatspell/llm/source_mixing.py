@@ -3,7 +3,8 @@
 A corpus has too much of some sources, languages and topics.  Raking scales
 the tokens of every combination of these until each of them has its target
 share, changing the corpus as little as possible.  Documents are then drawn
-with the probabilities that the scaled weights imply.
+as often as the scaled weights imply: on average less than once where the
+corpus has too much, several times where it has too little.
 
 The tokens are summed to one row per combination first; the fitting works on
 that small table only.
@@ -13,25 +14,42 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatspell.llm.storage import stored
 from heatspell.sources.tables import read_table
 
 
-def topic(text: Column) -> Column:
-    """A rough topic of a text, from words and marks that are typical of it."""
-    lower = F.lower(text)
+def _distinct_words(text: Column) -> Column:
+    """The different words of at least four letters, in lower case."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) > 3))
 
-    def has(*marks: str) -> Column:
-        return reduce(Column.__or__, [lower.contains(m) for m in marks])
 
+def with_topics(docs: DataFrame, topics: int = 16, least: float = 0.02, most: float = 0.2) -> DataFrame:
+    """Adds ``topic``: the rarest of its language's topic words that a document contains.
+
+    The corpus chooses them: per language the ``topics`` most widespread words
+    among those found in a share of ``least`` to ``most`` of its documents,
+    which leaves out words that every text needs and those of few texts.
+    Null for documents without any.
+    """
+    languages = docs.groupBy(F.coalesce("lang", F.lit("")).alias("lang")).agg(F.count("*").alias("documents"))
+    spread = (
+        docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(_distinct_words(F.col("text"))).alias("word"))
+        .groupBy("lang", "word").agg(F.count("*").alias("n"))
+        .join(languages, "lang").where((F.col("n") >= F.col("documents") * least) & (F.col("n") <= F.col("documents") * most))
+    )
+    widest = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    chosen = (
+        spread.withColumn("rank", F.row_number().over(widest)).where(F.col("rank") <= topics)
+        .groupBy(F.col("lang").alias("topic_lang"))
+        .agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("topic_words"))
+    )
+    found = F.array_intersect(F.col("topic_words.word"), _distinct_words(F.col("text")))
     return (
-        F.when(has("license", "licence", "copyright", "all rights reserved"), "legal")
-        .when(has("http://", "https://", "www.", "@"), "contact")
-        .when(has("def ", "return ", "();", "</"), "code")
-        .otherwise("general")
+        docs.join(stored(chosen, "topic-words"), F.coalesce("lang", F.lit("")) == F.col("topic_lang"), "left")
+        .select(*docs.columns, F.get(found, F.lit(0)).alias("topic"))
     )
 
 
@@ -90,6 +108,7 @@ def mix_sources(
     columns: list[str],
     targets: dict[str, DataFrame] | None = None,
     power: float = 0.9,
+    size: float = 1.0,
     seed: int = 17,
     id_column: str = "doc_id",
     tokens_column: str = "tokens",
@@ -98,9 +117,11 @@ def mix_sources(
     """Draws documents so that every one of ``columns`` has its target shares of tokens.
 
     Without ``targets`` the shares are those of the corpus raised to
-    ``power``: large sources shrink, small ones grow.  Returns the id column,
-    ``columns``, the tokens column, probability, sampled and the ``carried``
-    columns; the sample is the largest that needs no document twice.
+    ``power``: large sources shrink, small ones grow.  The sample has about
+    ``size`` times the tokens of the corpus, however rare its rarest source.
+    Returns the id column, ``columns``, the tokens column, rate (how often
+    the document is drawn on average), copies (how often it was) and the
+    ``carried`` columns.
 
     Nulls in ``columns`` form a value of their own.  Documents without tokens
     (null, zero or less) are never drawn.  A row's fate depends on its id
@@ -112,34 +133,34 @@ def mix_sources(
     cells = stored(rows.groupBy(*columns).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
     if targets is None:
         targets = {c: tempered_shares(cells, c, power) for c in columns}
-    ratio = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    rates = stored(rake(cells, targets).select(*columns, ratio.alias("ratio")), "mixing-rates")
-    highest = rates.agg(F.max("ratio")).first()[0] or 1.0
+    total = F.sum("tokens").over(Window.partitionBy())
+    # One row per combination: a small table, so one task may sum it.
+    rate = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens") * total * size).otherwise(0.0)
+    rates = stored(rake(cells, targets).select(*columns, rate.alias("rate")), "mixing-rates")
     # The table of combinations is broadcast only if its files are small; a hot combination is split otherwise.
-    rates = rates.select(
-        *[F.col(c).alias(f"_cell_{i}") for i, c in enumerate(columns)], (F.col("ratio") / highest).alias("probability")
-    )
+    rates = rates.select(*[F.col(c).alias(f"_cell_{i}") for i, c in enumerate(columns)], "rate")
     same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_cell_{i}")) for i, c in enumerate(columns)])
     draw = F.shiftrightunsigned(F.xxhash64(id_column, F.lit(seed)), 11) / float(1 << 53)
     return rows.join(rates, same).select(
         id_column,
         *columns,
         F.col("tokens").alias(tokens_column),
-        "probability",
-        ((F.col("tokens") > 0) & (draw < F.col("probability"))).alias("sampled"),
+        "rate",
+        F.when(F.col("tokens") > 0, F.floor(F.col("rate") + draw)).otherwise(0).cast("int").alias("copies"),
         *carried,
     )
 
 
 def mix_documents(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Mixes documents by source, language and topic; texts are measured in words."""
-    text = F.coalesce("text", F.lit(""))
-    named = docs.select(
-        "doc_id", "source", "lang", topic(text).alias("topic"), words(text).alias("tokens"), *carried
+    named = with_topics(docs).select(
+        "doc_id", "source", "lang", "topic", words(F.coalesce("text", F.lit(""))).alias("tokens"), *carried
     )
-    return mix_sources(named, ["source", "lang", "topic"], carried=carried)
+    # Texts are looked through once for the weights and the draw.
+    sized = stored(named, "sized-documents")
+    return mix_sources(sized, ["source", "lang", "topic"], carried=carried)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Probability and draw of every document under evened-out sources, languages and topics."""
+    """How often every document is drawn under evened-out sources, languages and topics."""
     return mix_documents(read_table(spark, tables_dir, "documents"))

@@ -28,6 +28,11 @@ _HEAD = 16
 _CHUNK = 1024
 
 
+def _whole(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Rows of equally long lists as a matrix of whole numbers."""
+    return vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(vectors), -1)
+
+
 def _best(scores: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
     """Positions of each query's k best rows: highest score first, then smallest id."""
     order = np.lexsort((ids, -scores, query))
@@ -42,15 +47,18 @@ def search_stripe(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best vectors of one stripe for each query, of those that score at least ``floor``.
 
-    Returns query positions, vector ids and scores.
+    Components are whole numbers.  Returns query positions, vector ids and
+    scores.  Bounds are rounded, scores are exact as long as they fit into
+    64 bits, whatever the sums on the way.
     """
-    order = np.argsort(-np.einsum("ij,ij->i", vectors, vectors), kind="stable")
-    vectors, ids = vectors[order], ids[order]
+    lengths = np.linalg.norm(vectors.astype(np.float64), axis=1)
+    order = np.argsort(-lengths, kind="stable")
+    vectors, ids, lengths = vectors[order], ids[order], lengths[order]
     turned, asked = vectors @ rotation, queries @ rotation
-    lengths, reach = np.linalg.norm(vectors, axis=1), np.linalg.norm(queries, axis=1)
+    reach = np.linalg.norm(queries.astype(np.float64), axis=1)
     rest, asked_rest = np.linalg.norm(turned[:, _HEAD:], axis=1), np.linalg.norm(asked[:, _HEAD:], axis=1)
     floor = floor.copy()
-    best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float64)]
+    best = [np.empty(0, np.int64) for _ in range(3)]
     for start in range(0, len(ids), _CHUNK):
         part = slice(start, start + _CHUNK)
         # Bounds are rounded numbers; the slack keeps every pair that could tie.
@@ -64,7 +72,7 @@ def search_stripe(
         own = query_ids[row] == ids[column]
         row, column = row[~own], column[~own]
         scores = np.concatenate(
-            [np.empty(0)]
+            [np.empty(0, np.int64)]
             + [
                 np.einsum("ij,ij->i", queries[row[i : i + 65536]], vectors[column[i : i + 65536]])
                 for i in range(0, len(row), 65536)
@@ -121,9 +129,9 @@ def top_inner_products(
     Vectors that are null or empty, hold null or non-finite components, or
     have no id take no part, nor do those shorter than the longest.  Of rows
     that share an id, the smallest vector counts.  Other columns are
-    ignored; no rows give no rows.  Scaled components must stay below 2**20.
+    ignored; no rows give no rows.  Scores must fit into 64 bits.
     """
-    scaled = F.transform(vector_column, lambda x: F.floor(x.cast("double") * SCALE).cast("int"))
+    scaled = F.transform(vector_column, lambda x: F.floor(x.cast("double") * SCALE))
     finite = F.forall(vector_column, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = stored(
         vectors.where(F.col(id_column).isNotNull() & (F.size(vector_column) > 0) & finite)
@@ -138,7 +146,7 @@ def top_inner_products(
         return spark.createDataFrame([], columns)
     usable = usable.where(F.size("vector") == size)
     rotation = _rotation(usable, size)
-    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     ranked = global_position(usable.withColumn("norm", F.sqrt(norm)), [F.desc("norm"), F.asc("id")])
     striped = stored(
         ranked.withColumn("stripe", F.floor((F.col("position") - 1) / stripe_rows).cast("int")), "vector-stripes"
@@ -157,15 +165,16 @@ def top_inner_products(
             return pa.table({c: pa.array([], pa.int64()) for c in ["query_id", "vec_id", "score"]})
         ids = asked["query_id"].to_numpy()
         row, vec_id, score = search_stripe(
-            matrix(asked["query"]), ids, asked["floor"].to_numpy(),
-            matrix(found["vector"]), found["id"].to_numpy(), rotation, k,
+            _whole(asked["query"]), ids, asked["floor"].to_numpy(),
+            _whole(found["vector"]), found["id"].to_numpy(), rotation, k,
         )
-        return pa.table({"query_id": ids[row], "vec_id": vec_id, "score": score.astype(np.int64)})
+        return pa.table({"query_id": ids[row], "vec_id": vec_id, "score": score})
 
     def searched(asked: DataFrame, found: DataFrame) -> DataFrame:
-        """``asked`` has a row for each query and stripe to search; each stripe goes to every block of queries."""
-        spread = found.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).select(
-            F.col("block").cast("bigint").alias("vector_block"), F.col("stripe").alias("vector_stripe"), "id", "vector"
+        """``asked`` has a row for each query and stripe to search; a stripe goes to the blocks of queries that ask for it."""
+        wanted = asked.select(F.col("block").alias("vector_block"), "stripe").distinct()
+        spread = found.join(wanted, "stripe").select(
+            "vector_block", F.col("stripe").alias("vector_stripe"), "id", "vector"
         )
         return (
             asked.select("block", "stripe", "query_id", "query", "floor").groupBy("block", "stripe")

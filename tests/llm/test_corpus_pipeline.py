@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small tables.  All texts are made up."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -47,3 +48,29 @@ def test_repeated_passages_of_51_words_go(spark, seed):
     assert len(passage) < 400
     got = _after(spark, [(i, f"{o} {passage}") for i, o in enumerate(own)], 3)
     assert sorted(r.text.rstrip() for r in got) == sorted(own)
+
+
+def test_all_stages_pack_what_was_drawn(spark):
+    """Every drawn copy of a document has its own place, and sources are evened out."""
+    rows = [(i, _words(1000 + i, 40 + i % 50)) for i in range(150)]
+    drawn, packed = Counter(r.doc_id for r in _after(spark, rows, 4)), _after(spark, rows, 5)
+    assert len(drawn) > 100 and set(drawn) <= set(range(150))
+    assert Counter(r.doc_id for r in packed if r.piece == 0) == drawn
+    places = sorted((r.sequence_id, r.offset, r.length) for r in packed)
+    for (sequence, offset, length), (following, start, _) in zip(places, places[1:]):
+        assert start == (offset + length if following == sequence else 0)
+
+
+def test_run_on_an_empty_table(spark, scratch):
+    spark.createDataFrame([], DOCS).write.parquet(f"{scratch}/documents.parquet")
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    try:
+        assert corpus_pipeline.run(spark, scratch).count() == 0
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", before)
+
+
+def test_near_copies_keep_one_document_with_its_lines(spark):
+    article = [_words(2000 + i, 12) for i in range(9)]
+    got = _after(spark, [(i, "\n".join([*article, f"reader {i}"])) for i in range(30)], 2)
+    assert [(r.doc_id, r.text) for r in got] == [(0, "\n".join([*article, "reader 0"]))]

@@ -94,3 +94,19 @@ def test_vector_search_equals_brute_force(spark):
         expected |= {(q, k + 1): (i, -s) for k, (s, i) in enumerate(best)}
     assert got == expected
     assert top_inner_products(df.limit(0)).count() == 0
+
+
+def test_vector_search_is_exact_for_large_components(spark):
+    pick = np.random.default_rng(8)
+    vectors = {i: (pick.normal(size=6) * 10 ** pick.uniform(-2, 5)).tolist() for i in range(60)}
+    vectors[0] = [3_000_000.0, -1.5, 0.0, 2.25, 1e-9, -1e-9]
+    vectors[60] = [200_000.0 + 1 / 1024, 0.0, 0.0, 0.0, 0.0, 0.0]
+    vectors[61] = [200_000.0, 0.0, 0.0, 0.0, 0.0, 0.0]
+    whole = {i: [math.floor(x * 1024) for x in v] for i, v in vectors.items()}
+    df = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in top_inner_products(df, 5, 10, 16, 4).orderBy("query_id", "rank").collect()]
+    expected = []
+    for q in range(0, 62, 10):
+        scores = sorted((-sum(a * b for a, b in zip(whole[q], whole[i])), i) for i in whole if i != q)[:5]
+        expected += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(scores)]
+    assert got == expected

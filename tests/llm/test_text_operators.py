@@ -15,7 +15,7 @@ from heatspell.llm.ngram_join import link_similar
 from heatspell.llm.packing import pack_documents
 from heatspell.llm.quality_rules import QualityRules, apply_quality_rules
 from heatspell.llm.repeated_spans import remove_repeats, window_runs
-from heatspell.llm.source_mixing import mix_sources
+from heatspell.llm.source_mixing import mix_sources, with_topics
 from heatspell.llm.token_counts import count_section_tokens, tokens_by_section
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -164,6 +164,39 @@ def test_a_long_notice_counts_once_per_document(spark):
     assert [(r.boilerplate_words, r.kept) for r in got.values()] == [(40, False)] * 6
 
 
+def test_two_long_shared_lines_are_both_counted(spark):
+    """Each document has a notice, a menu and few words of its own; one article in many copies keeps its lines."""
+    notice, menu = (" ".join(f"{w}{k}" for k in range(n)) for w, n in (("notice", 40), ("menu", 30)))
+    article = "\n".join(" ".join(f"line{i}x{k}" for k in range(12)) for i in range(5))
+    got = _judged(spark, [f"{notice}\n{menu}\nonly{i} five{i} own{i} words{i} here{i}" for i in range(100)] + [article] * 50)
+    assert [(got[i].boilerplate_words, got[i].kept) for i in range(100)] == [(70, False)] * 100
+    assert [(got[i].boilerplate_words, got[i].kept) for i in range(100, 150)] == [(0, True)] * 50
+
+
+def test_line_counts_equal_a_plain_count(spark):
+    pick = random.Random(12)
+    lines = [" ".join(pick.choices("ABcd", k=pick.randint(0, 3))) for _ in range(25)]
+    rows = [(i, "\n".join(pick.choices(lines, k=pick.randint(0, 6))) or None, pick.choice(["h1", "h2", None])) for i in range(200)]
+    rows += rows[:20]
+
+    def normal(text):
+        return [" ".join(line.split()).lower() for line in (text or "").split("\n")]
+
+    holders = Counter((h, line) for h, t in {(h, t) for _, t, h in rows} for line in set(normal(t)) - {""})
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = {r.doc_id: r.boilerplate_words for r in apply_quality_rules(df, QualityRules(max_documents=12)).collect()}
+    assert got == {i: sum(len(x.split()) for x in normal(t) if holders[h, x] > 12) for i, t, h in rows}
+    assert any(got.values()) and not all(got.values())
+
+
+def test_near_copies_count_once_if_asked(spark):
+    article = [" ".join(f"line{i}x{k}" for k in range(12)) for i in range(9)]
+    texts = ["\n".join([*article, f"reader {i}"]) for i in range(30)]
+    rows = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert apply_quality_rules(rows).where("kept").count() == 0
+    assert apply_quality_rules(rows, near_copies_count_once=True).where("kept").count() == 30
+
+
 def test_own_text_has_no_boilerplate_lines(spark):
     own = [" ".join(f"own{i}x{k}" for k in range(30)) for i in range(6)]
     got = _judged(spark, [f"Home | News\n{o}\n\n home |  news\nend {o}" for o in own] + [own[0], None], max_documents=3)
@@ -216,11 +249,62 @@ def test_mixing_reaches_the_target_shares(spark):
         "lang": spark.createDataFrame([("en", 0.8), (None, 0.2)], "lang string, share double"),
     }
     got = mix_sources(docs, ["source", "lang"], targets).toPandas()
-    expected = got.assign(w=got.tokens * got.probability)
+    expected = got.assign(w=got.tokens * got.rate)
     total = expected.w.sum()
+    assert abs(total / 60_000 - 1) < 0.001
     assert abs(expected.w[expected.source == "small"].sum() / total - 0.5) < 0.002
     assert abs(expected.w[expected.lang == "en"].sum() / total - 0.8) < 0.002
-    assert len(got) == 6000 and abs(got.sampled.sum() - got.probability.sum()) < 120
+    assert len(got) == 6000 and abs(got.copies.sum() - got.rate.sum()) < 120
+    assert set(got.copies - got.rate.astype(int)) == {0, 1}
+
+
+def test_mixing_equals_plain_proportional_fitting(spark):
+    pick = np.random.default_rng(5)
+    source, topic = pick.choice(4, 3000, p=[0.7, 0.2, 0.09, 0.01]), pick.integers(0, 3, 3000)
+    tokens = pick.integers(0, 50, 3000)
+    rows = list(zip(range(3000), source.tolist(), topic.tolist(), tokens.tolist()))
+    docs = spark.createDataFrame(rows, "doc_id long, source long, topic long, tokens long")
+    got = mix_sources(docs, ["source", "topic"], power=0.5, size=0.4).toPandas().set_index("doc_id").sort_index()
+    cells = np.zeros((4, 3))
+    np.add.at(cells, (source, topic), tokens)
+    weights = cells / cells.sum()
+    for _ in range(200):
+        for axis in (0, 1):
+            target = np.sqrt(cells.sum(1 - axis))
+            factor = target / target.sum() / weights.sum(1 - axis)
+            weights *= factor[:, None] if axis == 0 else factor
+    assert np.allclose(got.rate, (weights / cells * cells.sum() * 0.4)[source, topic], rtol=0.01)
+    assert (got.copies[tokens == 0] == 0).all()
+
+
+def test_a_rare_source_does_not_shrink_the_sample(spark):
+    def kept(rare):
+        rows = [(i, "rare" if i < rare else f"s{i % 3}", 10) for i in range(9000)]
+        docs = spark.createDataFrame(rows, "doc_id long, source string, tokens long")
+        return mix_sources(docs, ["source"]).where("copies > 0").count() / 9000
+
+    assert abs(kept(1) - kept(900)) < 0.05 and kept(1) > 0.9
+
+
+def test_topics_are_widespread_words_of_the_language(spark):
+    texts = [("the same words everywhere " + ("River boats" if i % 8 == 0 else "music" if i % 8 == 1 else f"own{i}"), "en") for i in range(80)]
+    texts += [("música para todos", None)] * 2 + [(None, "en"), ("", "xx")]
+    docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = [r.topic for r in with_topics(docs).orderBy("doc_id").collect()]
+    assert got == [{0: "boats", 1: "music"}.get(i % 8) for i in range(80)] + [None] * 4
+
+
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_two_million_blanks_in_a_row_are_encoded(spark, blank):
+    text = f"before{blank * 2_000_000}after"
+    docs = spark.createDataFrame([(1, text), (2, "short")], "doc_id long, text string")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [0], np.uint32)
+    pieces = sorted((r.start, r.length, r.ids_crc32) for r in pack_documents(docs).where("doc_id = 1").collect())
+    assert pieces == [(s, n, zlib.crc32(ids[s : s + n].tobytes())) for s, n, _ in pieces]
+    assert sum(n for _, n, _ in pieces) == len(ids)
+    counted = count_section_tokens(docs, separator="\0").where("doc_id = 1").first()
+    assert counted.n_tokens == len(ids) - 1
 
 
 def test_empty_tables_give_no_rows(spark, docs):
