@@ -37,7 +37,8 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BYTES)
     named = docs.select(F.struct("doc_id", "lang", "source", "n_chars").alias("doc"), "source", "text")
-    kept = apply_quality_rules(named, id_column="doc").where("kept")
+    # Near copies are still there, and must not make their own lines look shared.
+    kept = apply_quality_rules(named, id_column="doc", near_copies_count_once=True).where("kept")
     return kept.select(
         "doc.doc_id",
         F.col("own_text").alias("text"),
@@ -74,12 +75,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """A sample in which sources, languages and topics have evened-out shares."""
-    return mix_documents(docs, carried=("text", "n_chars")).where("sampled").select(COLUMNS)
+    """A sample, as large as the corpus, in which sources, languages and topics have evened-out shares.
+
+    Documents of rare combinations may occur several times.  Texts without
+    words go; missing sources, languages and topics count as values.
+    """
+    drawn = mix_documents(docs, carried=("text", "n_chars")).where("copies > 0")
+    return drawn.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Places of all documents in sequences of 2048 tokens."""
+    """Places of all documents in sequences of 2048 tokens; missing and empty texts take one end mark."""
     return pack_documents(docs)
 
 
