@@ -321,7 +321,8 @@ def remove_repeats(
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What removing repeated passages leaves of every document."""
+    """What removing repeated passages leaves of every document: counts, a digest and the text."""
     return remove_repeats(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
