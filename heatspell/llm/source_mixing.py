@@ -32,7 +32,8 @@ def with_topics(docs: DataFrame, topics: int = 16, least: float = 0.02, most: fl
     The corpus chooses them: per language the ``topics`` most widespread words
     among those found in a share of ``least`` to ``most`` of its documents,
     which leaves out words that every text needs and those of few texts.
-    Null for documents without any.
+    Topics start with their language; documents without any topic word share
+    the topic ``other``.
     """
     languages = docs.groupBy(F.coalesce("lang", F.lit("")).alias("lang")).agg(F.count("*").alias("documents"))
     spread = (
@@ -49,7 +50,7 @@ def with_topics(docs: DataFrame, topics: int = 16, least: float = 0.02, most: fl
     found = F.array_intersect(F.col("topic_words.word"), _distinct_words(F.col("text")))
     return (
         docs.join(stored(chosen, "topic-words"), F.coalesce("lang", F.lit("")) == F.col("topic_lang"), "left")
-        .select(*docs.columns, F.get(found, F.lit(0)).alias("topic"))
+        .select(*docs.columns, F.concat_ws(": ", "lang", F.coalesce(F.get(found, F.lit(0)), F.lit("other"))).alias("topic"))
     )
 
 
@@ -66,8 +67,19 @@ def tempered_shares(cells: DataFrame, column: str, power: float) -> DataFrame:
     return sums.withColumn("share", F.col("share") / (total or 1.0))
 
 
+def divided_shares(cells: DataFrame, column: str, whole: str, shares: DataFrame, power: float) -> DataFrame:
+    """Target shares of a column whose values divide those of ``whole``, so that they add up to its ``shares``."""
+    sums = cells.groupBy(whole, column).agg(F.pow(F.sum("tokens"), power).alias("part"))
+    within = F.col("part") / F.greatest(F.sum("part").over(Window.partitionBy(whole)), F.lit(1e-300))
+    named = shares.select(F.col(whole).alias("_whole"), "share")
+    return (
+        sums.withColumn("part", within).join(named, F.col(whole).eqNullSafe(F.col("_whole")))
+        .select(column, (F.col("part") * F.col("share")).alias("share"))
+    )
+
+
 def rake(
-    cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, most_rounds: int = 50
+    cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-3, most_rounds: int = 15
 ) -> DataFrame:
     """Adds ``weight`` to ``cells``: its tokens scaled so that each target column has its target shares.
 
@@ -108,6 +120,7 @@ def mix_sources(
     columns: list[str],
     targets: dict[str, DataFrame] | None = None,
     power: float = 0.9,
+    divides: dict[str, str] | None = None,
     size: float = 1.0,
     seed: int = 17,
     id_column: str = "doc_id",
@@ -117,7 +130,9 @@ def mix_sources(
     """Draws documents so that every one of ``columns`` has its target shares of tokens.
 
     Without ``targets`` the shares are those of the corpus raised to
-    ``power``: large sources shrink, small ones grow.  The sample has about
+    ``power``: large sources shrink, small ones grow.  ``divides`` names
+    columns whose values each belong to one value of another column, and that
+    column; their shares then add up to those of the other.  The sample has about
     ``size`` times the tokens of the corpus, however rare its rarest source.
     Returns the id column, ``columns``, the tokens column, rate (how often
     the document is drawn on average), copies (how often it was) and the
@@ -133,6 +148,8 @@ def mix_sources(
     cells = stored(rows.groupBy(*columns).agg(F.sum("tokens").alias("tokens")), "mixing-cells")
     if targets is None:
         targets = {c: tempered_shares(cells, c, power) for c in columns}
+        for part, whole in (divides or {}).items():
+            targets[part] = divided_shares(cells, part, whole, targets[whole], power)
     total = F.sum("tokens").over(Window.partitionBy())
     # One row per combination: a small table, so one task may sum it.
     rate = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens") * total * size).otherwise(0.0)
@@ -158,7 +175,7 @@ def mix_documents(docs: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     )
     # Texts are looked through once for the weights and the draw.
     sized = stored(named, "sized-documents")
-    return mix_sources(sized, ["source", "lang", "topic"], carried=carried)
+    return mix_sources(sized, ["source", "lang", "topic"], divides={"topic": "lang"}, carried=carried)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from heatspell.llm.ngram_join import link_similar
 from heatspell.llm.packing import pack_documents
 from heatspell.llm.quality_rules import QualityRules, apply_quality_rules
 from heatspell.llm.repeated_spans import remove_repeats, window_runs
-from heatspell.llm.source_mixing import mix_sources, with_topics
+from heatspell.llm.source_mixing import mix_documents, mix_sources, with_topics
 from heatspell.llm.token_counts import count_section_tokens, tokens_by_section
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -291,7 +291,19 @@ def test_topics_are_widespread_words_of_the_language(spark):
     texts += [("música para todos", None)] * 2 + [(None, "en"), ("", "xx")]
     docs = spark.createDataFrame([(i, *t) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
     got = [r.topic for r in with_topics(docs).orderBy("doc_id").collect()]
-    assert got == [{0: "boats", 1: "music"}.get(i % 8) for i in range(80)] + [None] * 4
+    assert got == [f"en: {({0: 'boats', 1: 'music'}).get(i % 8, 'other')}" for i in range(80)] + ["other"] * 2 + ["en: other", "xx: other"]
+
+
+def test_documents_are_mixed_by_source_language_and_topic(spark):
+    pick = random.Random(2)
+    texts = [" ".join(pick.choices(["river", "music", "wheat", "stone", *(f"w{i}" for i in range(50))], k=30)) for _ in range(900)]
+    rows = [(i, t, "en" if i % 5 else "fr", f"s{min(i % 7, 3)}") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, (None, None, None, None)], "doc_id long, text string, lang string, source string")
+    got = mix_documents(docs).toPandas()
+    weight = (got.tokens * got.rate).groupby(got.lang).sum()
+    tokens = got.tokens.groupby(got.lang).sum() ** 0.9
+    assert np.allclose(weight / weight.sum(), tokens / tokens.sum(), rtol=0.01)
+    assert abs(weight.sum() / got.tokens.sum() - 1) < 0.01
 
 
 @pytest.mark.parametrize("blank", [" ", "\n"])
