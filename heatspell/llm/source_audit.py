@@ -178,15 +178,22 @@ def source_divergence(documents: DataFrame, min_documents: int = 30, top: int =
         .agg(F.array_sort(F.collect_list(F.struct("source", F.coalesce("total", F.lit(0)).alias("total")))).alias("sources"))
     )
     languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("total"))
-    # One row per word, with its share in every source of the language.
+    # One value with every language and its sources: the result has a row for each pair of these, so it stays small.
+    # Words are looked up in it where they are, and a large language is not left to one task.
+    known = sources.join(languages, "lang").agg(
+        F.map_from_entries(F.collect_list(F.struct("lang", F.struct("terms", "total", "sources"))))
+    )
     shares = (
-        kept.join(languages, "lang").join(sources, "lang")
-        .withColumn("overall", _share(F.col("n"), F.col("total"), F.col("terms")))
-        .withColumn("uses", F.transform("sources", lambda s: F.coalesce(F.element_at("by_source", s["source"]), F.lit(0))))
+        kept.withColumn("language", F.element_at(known.scalar(), F.col("lang")))
+        .withColumn("overall", _share(F.col("n"), F.col("language.total"), F.col("language.terms")))
         .withColumn(
             "shares",
-            F.zip_with("sources", "uses", lambda s, n: F.struct(
-                s["source"].alias("source"), n.alias("n"), _share(n, s["total"], F.col("terms")).alias("share")
+            F.transform("language.sources", lambda s: F.struct(
+                s["source"].alias("source"),
+                F.coalesce(F.element_at("by_source", s["source"]), F.lit(0)).alias("n"),
+                _share(
+                    F.coalesce(F.element_at("by_source", s["source"]), F.lit(0)), s["total"], F.col("language.terms")
+                ).alias("share"),
             )),
         )
         .select("lang", "term", "overall", "shares")
