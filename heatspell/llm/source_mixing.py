@@ -21,24 +21,24 @@ from heatspell.llm.storage import stored
 from heatspell.sources.tables import read_table
 
 
-def _distinct_words(text: Column) -> Column:
-    """The different words of at least four letters, in lower case."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"[^\p{L}]+"), lambda w: F.length(w) > 3))
+def _letter_words(text: Column) -> Column:
+    """The words of a text, in lower case."""
+    return F.split(F.lower(text), r"[^\p{L}]+")
 
 
 def with_topics(docs: DataFrame, topics: int = 16, least: float = 0.02, most: float = 0.2) -> DataFrame:
     """Adds ``topic``: the rarest of its language's topic words that a document contains.
 
     The corpus chooses them: per language the ``topics`` most widespread words
-    among those found in a share of ``least`` to ``most`` of its documents,
+    of four letters or more among those found in a share of ``least`` to ``most`` of its documents,
     which leaves out words that every text needs and those of few texts.
     Topics start with their language; documents without any topic word share
     the topic ``other``.
     """
     languages = docs.groupBy(F.coalesce("lang", F.lit("")).alias("lang")).agg(F.count("*").alias("documents"))
     spread = (
-        docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(_distinct_words(F.col("text"))).alias("word"))
-        .groupBy("lang", "word").agg(F.count("*").alias("n"))
+        docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.explode(F.array_distinct(_letter_words(F.col("text")))).alias("word"))
+        .where(F.length("word") > 3).groupBy("lang", "word").agg(F.count("*").alias("n"))
         .join(languages, "lang").where((F.col("n") >= F.col("documents") * least) & (F.col("n") <= F.col("documents") * most))
     )
     widest = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
@@ -47,7 +47,7 @@ def with_topics(docs: DataFrame, topics: int = 16, least: float = 0.02, most: fl
         .groupBy(F.col("lang").alias("topic_lang"))
         .agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("topic_words"))
     )
-    found = F.array_intersect(F.col("topic_words.word"), _distinct_words(F.col("text")))
+    found = F.array_intersect(F.col("topic_words.word"), _letter_words(F.col("text")))
     return (
         docs.join(stored(chosen, "topic-words"), F.coalesce("lang", F.lit("")) == F.col("topic_lang"), "left")
         .select(*docs.columns, F.concat_ws(": ", "lang", F.coalesce(F.get(found, F.lit(0)), F.lit("other"))).alias("topic"))
