@@ -106,3 +106,46 @@ def fill_missing_days(daily: DataFrame, stations: DataFrame) -> DataFrame:
         .select("station", "obs_date", F.round(F.col("level") + F.col("offset"), 2).alias(T), F.lit(True).alias("filled"))
     )
     return series.select(*DAILY_COLUMNS, F.lit(False).alias("filled")).unionByName(estimated)
+
+
+def station_breaks(daily: DataFrame, stations: DataFrame) -> DataFrame:
+    """When each station's temperatures shifted most against the other stations of its region.
+
+    Monthly means of the daily differences are split, in order, where both
+    parts keep the least squared deviation from their own means; of equal
+    splits the earliest counts.  Returns months, break_month (the first of
+    the later part), shift (later less earlier mean) and share (of the
+    squared deviation that the split explains).  Days on which the region has
+    no other station are skipped, as are stations without a region and those
+    whose monthly differences are all equal.
+
+    Regions enter as sums per day, so stations are never paired.
+    """
+    series = with_region(daily.select(*DAILY_COLUMNS), stations).where(F.col("region").isNotNull())
+    sums = series.groupBy("region", "obs_date").agg(F.sum(T).alias("total"), F.count("*").alias("n")).where("n > 1")
+    others = (F.col("total") - F.col(T)) / (F.col("n") - 1)
+    monthly = (
+        series.join(sums, ["region", "obs_date"])
+        .groupBy("station", F.trunc("obs_date", "month").alias("month")).agg(F.avg(F.col(T) - others).alias("difference"))
+    )
+    station = Window.partitionBy("station")
+    ordered = station.orderBy("month")
+    # Around the station's own mean, both parts have opposite sums, and one of them tells the split's worth.
+    split = (
+        monthly.withColumn("months", F.count("*").over(station))
+        .withColumn("distance", F.col("difference") - F.avg("difference").over(station))
+        .withColumn("whole", F.sum(F.col("distance") * F.col("distance")).over(station))
+        .withColumn("equal", F.max("difference").over(station) == F.min("difference").over(station))
+        .withColumn("earlier", F.row_number().over(ordered))
+        .withColumn("sum", F.sum("distance").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("break_month", F.lead("month").over(ordered))
+        .where(~F.col("equal") & F.col("break_month").isNotNull())
+        .withColumn("later", F.col("months") - F.col("earlier"))
+        .withColumn("explained", F.col("sum") * F.col("sum") * (1 / F.col("earlier") + 1 / F.col("later")))
+    )
+    best = Window.partitionBy("station").orderBy(F.desc("explained"), "break_month")
+    return split.withColumn("nth", F.row_number().over(best)).where("nth = 1").select(
+        "station", "months", "break_month",
+        (-F.col("sum") / F.col("later") - F.col("sum") / F.col("earlier")).alias("shift"),
+        (F.col("explained") / F.col("whole")).alias("share"),
+    )

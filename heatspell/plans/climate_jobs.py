@@ -44,3 +44,10 @@ def heatwave_odds_by_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each monthly delivery of raw files added to, changed in or removed from the archive."""
     return changelog.archive_changelog(read_table(spark, tables_dir, "raw_lines"))
+
+
+def station_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each station's temperatures shifted most against its region, as after a move or a new sensor."""
+    return regions.station_breaks(
+        all_sources_daily_max(spark, tables_dir), read_table(spark, tables_dir, "stations")
+    )
