@@ -1,10 +1,11 @@
-"""Daily maxima judged by a station's own past: warm spells and the odds of a running heatwave."""
+"""Daily maxima judged by the past: warm spells, the odds of a running heatwave and heat to expect."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from heatspell.operators.regions import with_region
 from heatspell.operators.runs import count_tropical_days, mark_warm_days
 from heatspell.operators.series import series_window
 from heatspell.params import DEFAULT_RULE, EpisodeRule
@@ -87,3 +88,55 @@ def heatwave_odds_by_stage(daily: DataFrame, rule: EpisodeRule = DEFAULT_RULE) -
         .agg(F.count("*").alias("runs"), F.count_if("heatwave").alias("heatwaves"))
         .withColumn("share", F.col("heatwaves") / F.col("runs"))
     )
+
+
+def heat_return_levels(
+    daily: DataFrame,
+    stations: DataFrame,
+    return_periods: tuple[int, ...] = (2, 5, 10, 20, 50, 100),
+    min_summer_days: int = 46,
+) -> DataFrame:
+    """Per region, the daily maximum that a station reaches once in so many years.
+
+    The sample holds the highest maximum of each station and year observed on
+    at least ``min_summer_days`` days of June to August.  A Gumbel
+    distribution is fitted by maximum likelihood: its scale is the only root
+    of a rising function between zero and the mean excess over the smallest
+    value, and is halved in on.  Regions with fewer than two different values
+    are left out.
+
+    A region is fitted from its distinct values and their counts, so its size
+    follows the precision of the temperatures and not the number of stations.
+    """
+    yearly = (
+        daily.groupBy("station", F.year("obs_date").alias("year"))
+        .agg(F.max(T).alias("hottest"), F.count_if(F.month("obs_date").between(6, 8)).alias("summer_days"))
+        .where(F.col("summer_days") >= min_summer_days)
+    )
+    samples = (
+        with_region(yearly, stations).where(F.col("region").isNotNull())
+        .groupBy("region", "hottest").agg(F.count("*").alias("n"))
+        .groupBy("region").agg(
+            F.sum("n").alias("station_years"),
+            F.min("hottest").alias("least"),
+            (F.sum(F.col("hottest") * F.col("n")) / F.sum("n")).alias("mean"),
+            F.collect_list(F.struct("hottest", "n")).alias("values"),
+        )
+        .where(F.size("values") > 1)
+    )
+    # Values enter as excesses over the least one, which keeps the exponentials within bounds.
+    sums = """aggregate(values, struct(0D AS weight, 0D AS excess), (total, v) -> struct(
+        total.weight + v.n * exp((least - v.hottest) / {scale}) AS weight,
+        total.excess + v.n * exp((least - v.hottest) / {scale}) * (v.hottest - least) AS excess))"""
+    middle = "((bounds.low + bounds.high) / 2)"
+    halved = f"""aggregate(sequence(1, 60), struct(0D AS low, mean - least AS high), (bounds, step) ->
+        transform(array({sums.format(scale=middle)}), s ->
+            if({middle} + s.excess / s.weight < mean - least,
+               struct({middle} AS low, bounds.high AS high), struct(bounds.low AS low, {middle} AS high)))[0])"""
+    fitted = (
+        samples.withColumn("scale", F.expr(halved)["high"])
+        .withColumn("location", F.expr(f"least - scale * ln({sums.format(scale='scale')}.weight / station_years)"))
+    )
+    period = F.explode(F.array(*map(F.lit, return_periods))).alias("return_period")
+    level = F.col("location") - F.col("scale") * F.log(-F.log(1 - 1 / F.col("return_period")))
+    return fitted.select("*", period).select("region", "return_period", "station_years", level.alias("temperature"))

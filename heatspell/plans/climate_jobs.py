@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatspell.operators import changelog, climate, regions, runs
+from heatspell.operators import changelog, climate, positions, regions, runs
 from heatspell.plans.archive_jobs import all_sources_daily_max, all_sources_records
-from heatspell.sources import fs
+from heatspell.sources import archive_store, fs
 from heatspell.sources.tables import read_table
 
 
@@ -51,3 +51,32 @@ def station_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regions.station_breaks(
         all_sources_daily_max(spark, tables_dir), read_table(spark, tables_dir, "stations")
     )
+
+
+def heat_return_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How hot a day to expect per region once in 2 to 100 years, to plan for heat beyond what was observed."""
+    return climate.heat_return_levels(
+        all_sources_daily_max(spark, tables_dir), read_table(spark, tables_dir, "stations")
+    )
+
+
+def gridded_heatwaves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heatwave records at grid points, so that places without a station get an answer too."""
+    return positions.gridded_heatwaves(
+        all_sources_daily_max(spark, tables_dir), read_table(spark, tables_dir, "stations")
+    )
+
+
+def screen_daily_maxima(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Daily maxima that the nearest stations contradict, since one faulty reading can make or break a heatwave.
+
+    The archive rebuilt without them is written to ``archive_dir``, replacing
+    what was there.
+    """
+    screened = positions.with_expected(
+        all_sources_daily_max(spark, tables_dir), read_table(spark, tables_dir, "stations")
+    ).withColumn("suspect", positions.is_suspect()).checkpoint()
+    archive_store.write_records(
+        runs.heatwave_records(screened.where("NOT suspect")), archive_dir or fs.fresh_dir(spark, "screened-archive")
+    )
+    return screened.where("suspect").drop("suspect")
