@@ -26,14 +26,12 @@ def _letter_words(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}]+")
 
 
-def with_topics(docs: DataFrame, topics: int = 16, least: float = 0.02, most: float = 0.2) -> DataFrame:
-    """Adds ``topic``: the rarest of its language's topic words that a document contains.
+def topic_words(docs: DataFrame, topics: int = 16, least: float = 0.02, most: float = 0.2) -> DataFrame:
+    """The words that name the topics of a corpus, one row per language, the rarest first.
 
-    The corpus chooses them: per language the ``topics`` most widespread words
-    of four letters or more among those found in a share of ``least`` to ``most`` of its documents,
-    which leaves out words that every text needs and those of few texts.
-    Topics start with their language; documents without any topic word share
-    the topic ``other``.
+    Per language they are the ``topics`` most widespread words of four letters
+    or more among those found in a share of ``least`` to ``most`` of its
+    documents, which leaves out words that every text needs and those of few texts.
     """
     languages = docs.groupBy(F.coalesce("lang", F.lit("")).alias("lang")).agg(F.count("*").alias("documents"))
     spread = (
@@ -47,9 +45,20 @@ def with_topics(docs: DataFrame, topics: int = 16, least: float = 0.02, most: fl
         .groupBy(F.col("lang").alias("topic_lang"))
         .agg(F.array_sort(F.collect_list(F.struct("n", "word"))).alias("topic_words"))
     )
+    return stored(chosen, "topic-words")
+
+
+def with_topics(docs: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """Adds ``topic``: the rarest of its language's topic words that a document contains.
+
+    The words are those of ``topic_words``, by default of ``docs`` itself.
+    Topics start with their language; documents without any topic word share
+    the topic ``other``.
+    """
+    chosen = topic_words(docs) if chosen is None else chosen
     found = F.array_intersect(F.col("topic_words.word"), _letter_words(F.col("text")))
     return (
-        docs.join(stored(chosen, "topic-words"), F.coalesce("lang", F.lit("")) == F.col("topic_lang"), "left")
+        docs.join(chosen, F.coalesce("lang", F.lit("")) == F.col("topic_lang"), "left")
         .select(*docs.columns, F.concat_ws(": ", "lang", F.coalesce(F.get(found, F.lit(0)), F.lit("other"))).alias("topic"))
     )
 
