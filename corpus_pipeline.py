@@ -18,6 +18,7 @@ from heatspell.llm.quality_rules import apply_quality_rules
 from heatspell.llm.repeated_spans import remove_repeats
 from heatspell.llm.source_mixing import mix_documents
 from heatspell.llm.storage import stored
+from heatspell.llm.token_report import report_tokens
 from heatspell.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -104,3 +105,12 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
     return docs
+
+
+def token_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens per source, language and topic before the first stage and after each, up to those that get packed."""
+    docs = read_table(spark, tables_dir, "documents")
+    kept = {"documents": docs}
+    for name, stage in STAGES[:-1]:
+        docs = kept[name] = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+    return report_tokens(kept)
