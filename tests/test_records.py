@@ -237,3 +237,20 @@ def test_publishing_quarantines_every_invalid_row_with_its_violations(spark, scr
     assert published.count() == checked.where(F.size("violations") == 0).dropDuplicates().count()
     with pytest.raises(Exception):
         archive_jobs.publish_validated_archive(spark, tables, archive_dir, quarantine_dir)
+
+
+def test_answers_to_a_range_request_lie_side_by_side(spark):
+    start = F.date_add(F.lit(D(2014, 1, 1)), (F.col("id") % 600).cast("int"))
+    recs = spark.range(6000).select(
+        F.concat(F.lit("s"), F.col("id")).alias("station"), start.alias("from_inclusive"),
+        F.date_add(start, 5).alias("to_inclusive"), F.lit(6).cast("long").alias("duration"),
+        F.lit(3).cast("long").alias("number_tropical_days"), F.lit(31.0).alias("max_temperature"),
+    )
+    reqs = spark.range(20).select(
+        F.col("id").alias("request_id"), F.lit(None).cast("string").alias("station"),
+        F.lit("2014-01-01").alias("from_inclusive"), F.lit(None).cast("string").alias("to_inclusive"),
+    )
+    ids = [r.request_id for r in requests.answer_range_requests(reqs, recs).select("request_id").collect()]
+    assert len(ids) == 20 * 6000
+    # One stretch per request and month, instead of one per record: so the stored answers stay small.
+    assert sum(a != b for a, b in zip(ids, ids[1:])) < 20 * 20
