@@ -34,6 +34,17 @@ def relative_path(file_path: Column, root_path: str) -> Column:
 # that are older than that: a backfill or a copy that keeps its times would be lost.
 NEVER_TOO_OLD = "36500d"
 
+#: Bytes of new files that a batch of a stream takes.  Every batch has a cost of its own,
+#: so their number must follow the amount of data, not the number of files it comes in.
+BATCH_BYTES = 256 << 20
+
+
+def batch_limit(max_files_per_trigger: int | None) -> dict[str, int]:
+    """Options of a file stream for the size of its batches: so many files or, without a number, ``BATCH_BYTES``."""
+    if max_files_per_trigger:
+        return {"maxFilesPerTrigger": max_files_per_trigger}
+    return {"maxBytesPerTrigger": BATCH_BYTES}
+
 
 def _without_return(line: Column) -> Column:
     r"""A line without the carriage return of a ``\r\n`` ending; one inside the line stays."""
@@ -62,9 +73,7 @@ def stream_gzip_text(
     query's checkpoint, so a restarted query never reads a file twice.
     """
     reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFileAge", NEVER_TOO_OLD)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = reader.load(f"{root.rstrip('/')}/{pattern}")
+    lines = reader.options(**batch_limit(max_files_per_trigger)).load(f"{root.rstrip('/')}/{pattern}")
     return lines.select(
         relative_path(F.col("_metadata.file_path"), encoded_path(spark, root)).alias("file_path"),
         _without_return(F.col("value")).alias("value"),

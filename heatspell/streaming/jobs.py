@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from heatspell.functions import is_usable_temperature, utc_date
 from heatspell.operators import ingest
 from heatspell.params import DEFAULT_LAYOUT, DEFAULT_RULE, EpisodeRule, FixedWidthLayout
-from heatspell.sources.gzip_text import NEVER_TOO_OLD, OBSERVATION_GLOB, stream_gzip_text
+from heatspell.sources.gzip_text import NEVER_TOO_OLD, OBSERVATION_GLOB, batch_limit, stream_gzip_text
 from heatspell.streaming.station_state import CHANGES, observed, station_changes
 from heatspell.streaming.tables import changes_folder
 
@@ -26,9 +26,7 @@ def stream_readings(
 ) -> DataFrame:
     """Feed rows arriving as Parquet files in ``source_dir``, in arrival order of the files."""
     reader = spark.readStream.schema(schema).format("parquet").option("maxFileAge", NEVER_TOO_OLD)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(source_dir)
+    return reader.options(**batch_limit(max_files_per_trigger)).load(source_dir)
 
 
 def _append(changes: DataFrame, folder: str, checkpoint_dir: str, trigger: dict, name: str) -> StreamingQuery:
