@@ -10,12 +10,13 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from heatspell.llm import repeated_spans
+from heatspell.llm import quality_rules, repeated_spans
 from heatspell.llm.ngram_join import link_similar
 from heatspell.llm.packing import pack_documents
 from heatspell.llm.quality_rules import QualityRules, apply_quality_rules
 from heatspell.llm.repeated_spans import remove_repeats, window_runs
 from heatspell.llm.source_mixing import mix_documents, mix_sources, with_topics
+from heatspell.llm.storage import stored
 from heatspell.llm.token_counts import count_section_tokens, tokens_by_section
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -203,6 +204,19 @@ def test_own_text_has_no_boilerplate_lines(spark):
     assert [got[i].own_text for i in range(8)] == [f"{o}\n\nend {o}" for o in own] + [own[0], None]
 
 
+@pytest.mark.parametrize("sent, moved", [(1 << 19, 0), (1, 6), (0, 12)])
+def test_only_texts_with_lines_too_many_to_send_are_moved(spark, monkeypatch, sent, moved):
+    monkeypatch.setattr(quality_rules, "_SENT_LINES", sent)
+    tables = []
+    monkeypatch.setattr(quality_rules, "stored", lambda df, purpose: tables.append((purpose, stored(df, purpose))) or tables[-1][1])
+    own = [" ".join(f"own{i}x{k}" for k in range(30)) for i in range(12)]
+    # All texts share one line, and six of them another.
+    got = _judged(spark, ["Home | News\n" + "Contact us\n" * (i < 6) + o for i, o in enumerate(own)], max_documents=3)
+    assert [got[i].own_text for i in range(12)] == own
+    # With room for one line, the one in most texts is sent.
+    assert dict(tables)["documents-with-boilerplate"].count() == moved
+
+
 def test_packing_places_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = pack_documents(docs, capacity=64).collect()
