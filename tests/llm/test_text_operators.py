@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -217,6 +218,19 @@ def test_only_texts_with_lines_too_many_to_send_are_moved(spark, monkeypatch, se
     assert dict(tables)["documents-with-boilerplate"].count() == moved
 
 
+def test_merges_hold_little_text_at_once(monkeypatch):
+    merged, merge = [], repeated_spans.repeated_starts
+    monkeypatch.setattr(repeated_spans, "repeated_starts", lambda texts, n: merged.append(sum(map(len, texts))) or merge(texts, n))
+    pick = random.Random(5)
+    # 60 pairs of 5,000 bytes each that share their first 1,000.
+    pairs = [(start + b"a" + pick.randbytes(3999), start + b"b" + pick.randbytes(3999)) for start in (pick.randbytes(1000) for _ in range(60))]
+    rows = [(i, k, text) for i, pair in enumerate(pairs) for k, text in enumerate(pair)]
+    part = pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names=["least", "content", "text"])
+    found = [tuple(r.values()) for got in repeated_spans._merged(iter([part]), 400) for r in got.to_pylist()]
+    assert found == [(i, k, 0, 600) for i in range(60) for k in range(2)]
+    assert sum(merged) == 600_000 and max(merged) < 150_000
+
+
 def test_packing_places_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = pack_documents(docs, capacity=64).collect()
