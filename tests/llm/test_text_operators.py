@@ -12,6 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from heatspell.llm import quality_rules, repeated_spans
+from heatspell.llm.components import connected_components
 from heatspell.llm.ngram_join import link_similar
 from heatspell.llm.packing import pack_documents
 from heatspell.llm.quality_rules import QualityRules, apply_quality_rules
@@ -126,6 +127,29 @@ def test_unrelated_runs_do_not_meet():
     assert not loops.any()
 
 
+def test_runs_alone_with_their_hash_are_left_out_early(spark):
+    columns = "row long, start long, windows long, least long, content long, loops boolean"
+    alone, looping, pair = (1, 0, 9, 5, 50, False), (1, 9, 9, 6, 60, True), [(1, 18, 9, 7, 70, False), (2, 0, 9, 7, 71, False)]
+    runs = spark.createDataFrame([alone, looping, *pair], columns)
+    kept = repeated_spans._shared_runs(runs).select(runs.columns)
+    assert sorted(tuple(r) for r in kept.collect()) == sorted([looping, *pair])
+
+
+def test_components_of_a_small_graph_take_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        # Two paths, of the even and of the odd numbers.
+        found = connected_components(spark.range(100).selectExpr("id a", "id + 2 b"))
+        assert found.rdd.getNumPartitions() < 64
+        assert sorted(tuple(r) for r in found.collect()) == [(i, i % 2) for i in range(2, 102)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_quality_statistics(docs, texts):
     got = {r.doc_id: r for r in apply_quality_rules(docs).collect()}
     for i, text in enumerate(texts):
