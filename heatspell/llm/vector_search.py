op7_vector_search: narrow pairs with one matrix product

Symptom: The search spent most of its CPU time in Python, 725 s per GB of vectors.
Evidence: A profile showed that vectors of like length and even axes leave half of all pairs open after the bounds. Each open pair was multiplied on its own, and all of them were sorted, though only ten per query count.
Fix: Where many pairs stay open, one matrix product of rounded numbers drops those below the k-th best score. Only the rest are multiplied in exact integers and sorted. Results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 221 -> 210 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 26 -> 4 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 4554 -> 387 s, shuffle 1.98 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.67 GB, longest task 223 -> 10 s, peak JVM execution memory of a task 253 -> 189 MB; with hot keys, at 0.6 GB of input CPU 238 -> 199 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -6,7 +6,9 @@ bounded size, and a query stops at the stripe that can no longer reach its
 k-th best score.  Inside a stripe vectors are rotated onto the principal axes
 of the collection: the first few coordinates give most of a product, the
 lengths of the rest bound what is missing, and only pairs whose bound reaches
-the k-th best score are multiplied out, in exact integers.
+the k-th best score are multiplied out.  Where that leaves many pairs, one
+matrix product of rounded numbers narrows them down before the rest are
+multiplied in exact integers.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ from heatspell.sources.tables import read_table
 SCALE = 1024
 _HEAD = 16
 _CHUNK = 1024
+#: Above this share of open pairs, one matrix product costs less than a product for each of them.
+_MANY = 1 / 16
 
 
 def _whole(vectors: pa.ChunkedArray) -> np.ndarray:
@@ -56,7 +60,8 @@ def search_stripe(
     vectors, ids, lengths = vectors[order], ids[order], lengths[order]
     turned, asked = vectors @ rotation, queries @ rotation
     reach = np.linalg.norm(queries.astype(np.float64), axis=1)
-    rest, asked_rest = np.linalg.norm(turned[:, _HEAD:], axis=1), np.linalg.norm(asked[:, _HEAD:], axis=1)
+    # The product of two heads, each with the length of its rest, bounds the whole product.
+    head, asked_head = (np.column_stack([x[:, :_HEAD], np.linalg.norm(x[:, _HEAD:], axis=1)]) for x in (turned, asked))
     floor = floor.copy()
     best = [np.empty(0, np.int64) for _ in range(3)]
     for start in range(0, len(ids), _CHUNK):
@@ -66,8 +71,15 @@ def search_stripe(
         alive = np.flatnonzero(reach * lengths[start] + slack >= floor)
         if not len(alive):
             break
-        bound = asked[alive, :_HEAD] @ turned[part, :_HEAD].T + np.outer(asked_rest[alive], rest[part])
-        row, column = np.nonzero(bound + slack[alive, None] >= floor[alive, None])
+        reaching = asked_head[alive] @ head[part].T >= (floor - slack)[alive, None]
+        if np.count_nonzero(reaching) > _MANY * reaching.size:
+            products = asked[alive] @ turned[part].T
+            new = np.flatnonzero(np.isneginf(floor[alive]))
+            if len(new) and products.shape[1] > k:
+                # One of the k + 1 best may be the query itself.
+                floor[alive[new]] = np.partition(products[new], -k - 1, axis=1)[:, -k - 1] - slack[alive[new]]
+            reaching = products >= (floor - slack)[alive, None]
+        row, column = np.nonzero(reaching)
         row, column = alive[row], column + start
         own = query_ids[row] == ids[column]
         row, column = row[~own], column[~own]

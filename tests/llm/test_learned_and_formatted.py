@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from heatspell.llm import vector_search
 from heatspell.llm.chat import ChatTemplate, conversation_digests, format_conversations
 from heatspell.llm.html_blocks import leaf_blocks
 from heatspell.llm.main_text import extract_main_text, train_block_model
@@ -110,3 +111,27 @@ def test_vector_search_is_exact_for_large_components(spark):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], whole[i])), i) for i in whole if i != q)[:5]
         expected += [(q, rank + 1, i, -score) for rank, (score, i) in enumerate(scores)]
     assert got == expected
+
+
+def test_vector_search_with_repeated_ids_short_vectors_and_few_rows(spark):
+    rows = [(0, [1.0, 2.0]), (0, [1.0, -2.0]), (1, [3.0, 1.0]), (1, [3.0, 1.0]), (2, [9.0]), (3, [1.0, None]), (4, [-1.0, -1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in top_inner_products(df, 5, 2).orderBy("query_id", "rank").collect()]
+    one = 1024 * 1024
+    assert got == [(0, 1, 1, one), (0, 2, 4, one), (4, 1, 0, one), (4, 2, 1, -4 * one)]
+
+
+def test_vector_search_ranks_few_pairs_of_alike_lengths_and_even_axes(monkeypatch):
+    pick = np.random.default_rng(9)
+    vectors = pick.normal(size=(3000, 64))
+    vectors = np.floor(vectors / np.linalg.norm(vectors, axis=1)[:, None] * 1024).astype(int)
+    ranked = []
+    best = vector_search._best
+    monkeypatch.setattr(vector_search, "_best", lambda scores, *more: ranked.append(len(scores)) or best(scores, *more))
+    ids = np.arange(3000)
+    row, found, score = vector_search.search_stripe(vectors[:50], ids[:50], np.full(50, -np.inf), vectors, ids, np.eye(64), 10)
+    scores = vectors[:50] @ vectors.T
+    scores[ids[:50], ids[:50]] = -(2**60)
+    expected = {(q, i, scores[q, i]) for q in range(50) for i in np.lexsort((ids, -scores[q]))[:10]}
+    assert set(zip(row, found, score)) == expected
+    assert max(ranked) < 50 * 1024 / 10
