op7_vector_search: compute lengths once and keep the queries

Symptom: Once the search itself was cheap, most CPU time went into preparing vectors in the JVM.
Evidence: Stage times showed that the lengths were computed twice, since sorting by range reads its input once for the bounds and once for the rows. Each use of the queries, 1 % of the vectors, read all vectors again.
Fix: Lengths are stored with the scaled vectors, and the queries are stored once they are picked. Results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 221 -> 210 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.07 GB, longest task 26 -> 4 s, peak JVM execution memory of a task 177 -> 177 MB; at 6 GB of input CPU 4554 -> 387 s, shuffle 1.98 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.67 GB, longest task 223 -> 10 s, peak JVM execution memory of a task 253 -> 189 MB; with hot keys, at 0.6 GB of input CPU 238 -> 199 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 16 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -145,10 +145,12 @@ def top_inner_products(
     """
     scaled = F.transform(vector_column, lambda x: F.floor(x.cast("double") * SCALE))
     finite = F.forall(vector_column, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     usable = stored(
         vectors.where(F.col(id_column).isNotNull() & (F.size(vector_column) > 0) & finite)
         .groupBy(F.col(id_column).cast("bigint").alias("id"))
-        .agg(F.min(scaled).alias("vector")),
+        .agg(F.min(scaled).alias("vector"))
+        .withColumn("norm", F.sqrt(norm)),
         "scaled-vectors",
     )
     size = usable.agg(F.max(F.size("vector"))).first()[0]
@@ -158,16 +160,18 @@ def top_inner_products(
         return spark.createDataFrame([], columns)
     usable = usable.where(F.size("vector") == size)
     rotation = _rotation(usable, size)
-    norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    ranked = global_position(usable.withColumn("norm", F.sqrt(norm)), [F.desc("norm"), F.asc("id")])
+    ranked = global_position(usable, [F.desc("norm"), F.asc("id")])
     striped = stored(
         ranked.withColumn("stripe", F.floor((F.col("position") - 1) / stripe_rows).cast("int")), "vector-stripes"
     )
     # One number per stripe_rows vectors: the greatest length in each stripe, falling.
     longest = [r[1] for r in striped.groupBy("stripe").agg(F.max("norm")).orderBy("stripe").collect()]
     # New names, since queries and vectors come from one table.
-    queries = striped.where(F.col("id") % every == 0).select(
-        F.col("id").alias("query_id"), F.col("vector").alias("query"), F.col("norm").alias("reach")
+    queries = stored(
+        striped.where(F.col("id") % every == 0).select(
+            F.col("id").alias("query_id"), F.col("vector").alias("query"), F.col("norm").alias("reach")
+        ),
+        "vector-queries",
     )
     blocks = max(1, -(-queries.count() // block_rows))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))

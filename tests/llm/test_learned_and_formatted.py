@@ -135,3 +135,18 @@ def test_vector_search_ranks_few_pairs_of_alike_lengths_and_even_axes(monkeypatc
     expected = {(q, i, scores[q, i]) for q in range(50) for i in np.lexsort((ids, -scores[q]))[:10]}
     assert set(zip(row, found, score)) == expected
     assert max(ranked) < 50 * 1024 / 10
+
+
+def test_vector_search_orders_vectors_by_stored_lengths(spark, monkeypatch):
+    plans = []
+    place = vector_search.global_position
+
+    def placed(df, order):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return place(df, order)
+
+    monkeypatch.setattr(vector_search, "global_position", placed)
+    df = spark.createDataFrame([(i, [float(i), 1.0]) for i in range(4)], "vec_id long, embedding array<double>")
+    assert top_inner_products(df, 1, 2).count() == 2
+    # Sorting by range reads its input twice, so lengths must not be computed there.
+    assert len(plans) == 1 and "norm" in plans[0] and "lambda" not in plans[0]
