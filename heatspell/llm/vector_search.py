@@ -33,8 +33,8 @@ _MANY = 1 / 16
 
 
 def _whole(vectors: pa.ChunkedArray) -> np.ndarray:
-    """Rows of equally long lists as a matrix of whole numbers."""
-    return vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(len(vectors), -1)
+    """Rows of equally long lists of whole numbers as a matrix, which may share their memory."""
+    return vectors.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, query: np.ndarray, k: int) -> np.ndarray:
@@ -86,8 +86,8 @@ def search_stripe(
         scores = np.concatenate(
             [np.empty(0, np.int64)]
             + [
-                np.einsum("ij,ij->i", queries[row[i : i + 65536]], vectors[column[i : i + 65536]])
-                for i in range(0, len(row), 65536)
+                np.einsum("ij,ij->i", queries[row[i : i + _CHUNK]], vectors[column[i : i + _CHUNK]])
+                for i in range(0, len(row), _CHUNK)
             ]
         )
         best = [np.concatenate(x) for x in zip(best, (row, ids[column], scores))]
@@ -127,7 +127,7 @@ def top_inner_products(
     k: int = 10,
     every: int = 100,
     stripe_rows: int = 8192,
-    block_rows: int = 1024,
+    block_rows: int = 8192,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -179,12 +179,17 @@ def top_inner_products(
     def search(key: tuple, asked: pa.Table, found: pa.Table) -> pa.Table:
         if not len(asked) or not len(found):
             return pa.table({c: pa.array([], pa.int64()) for c in ["query_id", "vec_id", "score"]})
-        ids = asked["query_id"].to_numpy()
-        row, vec_id, score = search_stripe(
-            _whole(asked["query"]), ids, asked["floor"].to_numpy(),
-            _whole(found["vector"]), found["id"].to_numpy(), rotation, k,
-        )
-        return pa.table({"query_id": ids[row], "vec_id": vec_id, "score": score})
+        vectors, vector_ids = _whole(found["vector"]), found["id"].to_numpy()
+        best = []
+        # A block holds as many queries as a stripe holds vectors; products are held for a part of them only.
+        for start in range(0, len(asked), _CHUNK):
+            part = asked.slice(start, _CHUNK)
+            ids = part["query_id"].to_numpy()
+            row, vec_id, score = search_stripe(
+                _whole(part["query"]), ids, part["floor"].to_numpy(), vectors, vector_ids, rotation, k
+            )
+            best.append(pa.table({"query_id": ids[row], "vec_id": vec_id, "score": score}))
+        return pa.concat_tables(best)
 
     def searched(asked: DataFrame, found: DataFrame) -> DataFrame:
         """``asked`` has a row for each query and stripe to search; a stripe goes to the blocks of queries that ask for it."""

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import random
+import re
 
 import numpy as np
 
@@ -150,3 +151,16 @@ def test_vector_search_orders_vectors_by_stored_lengths(spark, monkeypatch):
     assert top_inner_products(df, 1, 2).count() == 2
     # Sorting by range reads its input twice, so lengths must not be computed there.
     assert len(plans) == 1 and "norm" in plans[0] and "lambda" not in plans[0]
+
+
+def test_vector_search_sends_each_vector_once_to_a_few_thousand_queries(spark):
+    whole = np.random.default_rng(4).integers(-2000, 2000, size=(2500, 8))
+    df = spark.createDataFrame([(i, (v / 1024).tolist()) for i, v in enumerate(whole)], "vec_id long, embedding array<double>")
+    found = top_inner_products(df, 3, 1, stripe_rows=1500)
+    blocks = re.findall(r"pmod\(xxhash64\(query_id#\d+L, 42\), (\d+)\)", found._jdf.queryExecution().optimizedPlan().toString())
+    assert set(blocks) == {"1"}
+    scores = whole @ whole.T
+    np.fill_diagonal(scores, -(2**60))
+    ids = np.arange(len(whole))
+    expected = {(q, n + 1, i, scores[q, i]) for q in ids for n, i in enumerate(np.lexsort((ids, -scores[q]))[:3])}
+    assert {tuple(r) for r in found.collect()} == expected
